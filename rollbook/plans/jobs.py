@@ -15,7 +15,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.operators import attributes, backfill, reconcile, sync
+from rollbook.operators import (
+    approx,
+    attributes,
+    backfill,
+    hygiene,
+    reconcile,
+    store_reports,
+    summary_reports,
+    sync,
+)
+from rollbook.operators import daily as daily_ops
 from rollbook.plans import refresh as refresh_plan
 from rollbook.plans.refresh import DEFAULT_RUN_TS, RefreshInputs
 from rollbook.sources.tables import Tables, new_location, read_table, single_district, write_snapshot
@@ -252,3 +262,263 @@ def restamped_letter_keys(
     first = refresh_plan.refresh_attendance_letters(spark, tables, run_ts)
     second = refresh_plan.refresh_attendance_letters(spark, tables, second_ts, store=first)
     return refresh_plan.restamped_keys(first, second, second_ts)
+
+
+# --- summary and person reports -------------------------------------------------
+
+
+def summary_block_profile(spark: SparkSession, tables: Tables) -> DataFrame:
+    """How many summary rows carry each combination of primary name, primary id and
+    secondary id."""
+    return summary_reports.summary_block_profile(read_table(spark, tables, "attendance_summary"))
+
+
+def width_overflow_values(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Reconciled integers too wide for their letter field."""
+    return summary_reports.width_overflow_values(_reconciled(spark, tables))
+
+
+def identity_person_mismatch(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Persons whose current identity belongs to another person id."""
+    return summary_reports.identity_person_mismatch(
+        read_table(spark, tables, "person"), read_table(spark, tables, "person_identity")
+    )
+
+
+def orphan_summary_students(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Reconciled students whose letter values cannot be written."""
+    return summary_reports.orphan_summary_students(
+        _reconciled(spark, tables),
+        read_table(spark, tables, "person"),
+        read_table(spark, tables, "person_identity"),
+    )
+
+
+def backfill_gaps(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Students needing a backfill that get none, with the reason."""
+    reconciled = _reconciled(spark, tables)
+    daily = read_table(spark, tables, "daily_attendance")
+    enrollment = read_table(spark, tables, "enrollment")
+    totals = backfill.daily_student_totals(daily)
+    return summary_reports.backfill_gaps(
+        reconciled,
+        daily,
+        backfill.backfill_primary(daily, reconciled, enrollment, totals),
+        backfill.backfill_secondary(daily, reconciled, enrollment, totals),
+    )
+
+
+def summary_daily_discrepancy(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Summary primary absent days against daily records of current primary enrollments."""
+    return daily_ops.summary_daily_discrepancy(
+        _reconciled(spark, tables),
+        read_table(spark, tables, "daily_attendance"),
+        read_table(spark, tables, "enrollment"),
+    )
+
+
+# --- enrollment audits ------------------------------------------------------------
+
+
+def hidden_open_enrollments(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Groups with an open row hidden by a later, ended row."""
+    return backfill.hidden_open_enrollments(read_table(spark, tables, "enrollment"))
+
+
+def tied_current_enrollments(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Groups with several current rows."""
+    return backfill.tied_current_enrollments(read_table(spark, tables, "enrollment"))
+
+
+def enrollment_without_daily(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Current primary and secondary enrollments without daily records."""
+    return daily_ops.enrollment_without_daily(
+        read_table(spark, tables, "enrollment"), read_table(spark, tables, "daily_attendance")
+    )
+
+
+def daily_without_enrollment(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Daily student-calendar pairs without any enrollment row."""
+    return daily_ops.daily_without_enrollment(
+        read_table(spark, tables, "daily_attendance"), read_table(spark, tables, "enrollment")
+    )
+
+
+# --- the daily feed ---------------------------------------------------------------
+
+
+def daily_feed_ingest(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
+    """Copy the remote daily feed, read with its declared schema, into a local table."""
+    return write_snapshot(
+        read_table(spark, tables, "daily_attendance"), output or new_location(spark, "daily")
+    )
+
+
+def daily_corrected_feed(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
+    """One current row per student, calendar and day; written as a new table."""
+    return write_snapshot(
+        daily_ops.corrected_feed(read_table(spark, tables, "daily_attendance")),
+        output or new_location(spark, "daily-corrected"),
+    )
+
+
+def daily_snapshot_as_of(
+    spark: SparkSession, tables: Tables, as_of: dt.datetime = daily_ops.DEFAULT_AS_OF
+) -> DataFrame:
+    """The daily feed as delivered up to ``as_of``."""
+    return daily_ops.snapshot_as_of(read_table(spark, tables, "daily_attendance"), as_of)
+
+
+def daily_duplicate_records(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Daily keys delivered more than once."""
+    return daily_ops.duplicate_records(read_table(spark, tables, "daily_attendance"))
+
+
+def student_absence_totals(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Absence totals and attendance rate per student, calendar and school."""
+    return daily_ops.student_absence_totals(read_table(spark, tables, "daily_attendance"))
+
+
+def school_attendance_rates(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Per-school students, day rows, total absence and attendance rate."""
+    return daily_ops.school_attendance_rates(read_table(spark, tables, "daily_attendance"))
+
+
+def chronic_absence_candidates(
+    spark: SparkSession, tables: Tables, threshold: float = 0.10
+) -> DataFrame:
+    """Students whose absence share in a calendar reaches ``threshold``."""
+    corrected = daily_ops.corrected_feed(read_table(spark, tables, "daily_attendance"))
+    return daily_ops.chronic_absence_candidates(corrected, threshold)
+
+
+def calendar_day_profile(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Per calendar and school: days, dates, students and rows of the daily feed."""
+    return daily_ops.calendar_day_profile(read_table(spark, tables, "daily_attendance"))
+
+
+def approx_students_per_school(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Approximate distinct students per school."""
+    return approx.approx_students_per_school(read_table(spark, tables, "daily_attendance"))
+
+
+def approx_rate_quantiles_by_school(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Approximate attendance-rate percentiles per school."""
+    return approx.approx_rate_quantiles_by_school(read_table(spark, tables, "daily_attendance"))
+
+
+def absence_letter_sample(
+    spark: SparkSession, tables: Tables, fraction: float = 0.01, seed: int = 42
+) -> DataFrame:
+    """A reproducible random sample of (school, student) pairs for manual review."""
+    return approx.sample_pairs(read_table(spark, tables, "daily_attendance"), fraction, seed)
+
+
+# --- the attribute store ----------------------------------------------------------
+
+
+def _store_tables(spark: SparkSession, tables: Tables) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, tables, "custom_student"), read_table(spark, tables, "attribute_catalog")
+
+
+def attributes_in_scope(
+    spark: SparkSession, tables: Tables, screen: str = hygiene.LETTER_SCREEN
+) -> DataFrame:
+    """Stored rows of the letter screen's attributes."""
+    return hygiene.in_scope(*_store_tables(spark, tables), screen)
+
+
+def attribute_duplicate_audit(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Letter keys (person, attribute) holding more than one stored row."""
+    return hygiene.duplicate_keys(*_store_tables(spark, tables))
+
+
+def _details(spark: SparkSession, tables: Tables) -> DataFrame:
+    store, catalog = _store_tables(spark, tables)
+    return hygiene.duplicate_details(
+        store, catalog, read_table(spark, tables, "person"), read_table(spark, tables, "person_identity")
+    )
+
+
+def duplicate_details(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Each stored row of a duplicated letter key, with names and counts."""
+    return _details(spark, tables)
+
+
+def ghost_duplicate_ids(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Ids of later copies of letter rows, each with the id that is kept."""
+    return hygiene.ghost_ids(_details(spark, tables))
+
+
+def ghost_duplicate_removal(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
+    """The store without ghosted copies; writes the cleaned store and the detail listing."""
+    base = output or new_location(spark, "store-deduplicated")
+    details = write_snapshot(_details(spark, tables), f"{base}/duplicate_details")
+    store = read_table(spark, tables, "custom_student")
+    return write_snapshot(hygiene.remove_rows(store, hygiene.ghost_ids(details)), f"{base}/store")
+
+
+def null_attribute_purge(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
+    """The store without NULL letter values; writes the cleaned store."""
+    return write_snapshot(
+        hygiene.purge_null_values(*_store_tables(spark, tables)),
+        output or new_location(spark, "store-purged"),
+    )
+
+
+def attribute_store_cleanup(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
+    """Ghost removal and NULL purge, both judged on the given store; writes the result."""
+    store, catalog = _store_tables(spark, tables)
+    cleaned = hygiene.clean_store(
+        store, catalog, read_table(spark, tables, "person"), read_table(spark, tables, "person_identity")
+    )
+    return write_snapshot(cleaned, output or new_location(spark, "store-cleaned"))
+
+
+def attribute_scope_profile(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Health of the letter screen per in-scope attribute."""
+    return store_reports.attribute_scope_profile(*_store_tables(spark, tables))
+
+
+def district_stamp_anomalies(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Letter rows stamped with a missing or foreign district."""
+    store, catalog = _store_tables(spark, tables)
+    district = single_district(read_table(spark, tables, "district_setting"))
+    return store_reports.district_stamp_anomalies(store, catalog, district)
+
+
+def orphan_store_rows(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Stored rows pointing at no person or at an unknown attribute."""
+    store, catalog = _store_tables(spark, tables)
+    return store_reports.orphan_store_rows(store, read_table(spark, tables, "person"), catalog)
+
+
+def letter_value_format_check(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Stored letter values that break their attribute's format."""
+    return store_reports.letter_value_format_check(read_table(spark, tables, "custom_student"))
+
+
+def top_letter_values(spark: SparkSession, tables: Tables, k: int = 5) -> DataFrame:
+    """The ``k`` most frequent stored values of each letter attribute."""
+    return store_reports.top_letter_values(*_store_tables(spark, tables), k)
+
+
+def letter_values_wide(spark: SparkSession, tables: Tables) -> DataFrame:
+    """One wide row of letter values per person."""
+    return store_reports.letter_values_wide(read_table(spark, tables, "custom_student"))
+
+
+def letter_print_roster(spark: SparkSession, tables: Tables) -> DataFrame:
+    """One line per student to print: current names and letter values."""
+    return store_reports.letter_print_roster(
+        read_table(spark, tables, "custom_student"),
+        read_table(spark, tables, "person"),
+        read_table(spark, tables, "person_identity"),
+    )
+
+
+def stale_letter_values(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Stored letter rows of persons this run gives no values."""
+    return store_reports.stale_letter_values(
+        read_table(spark, tables, "custom_student"), _summary_candidates(spark, tables)
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from rollbook.plans import jobs, summary_sql
+from rollbook.plans import daily_sql, jobs, store_sql, summary_sql
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for, tables_dir
 
@@ -28,6 +28,39 @@ CASES = {
     "current_enrollment": (jobs.current_enrollment, summary_sql.CURRENT_ENROLLMENT),
     "backfill_primary": (jobs.backfill_primary, summary_sql.BACKFILL_PRIMARY),
     "backfill_secondary": (jobs.backfill_secondary, summary_sql.BACKFILL_SECONDARY),
+    "width_overflow_values": (jobs.width_overflow_values, summary_sql.WIDTH_OVERFLOW_VALUES),
+    "attributes_in_scope": (jobs.attributes_in_scope, store_sql.ATTRIBUTES_IN_SCOPE),
+    "attribute_duplicate_audit": (jobs.attribute_duplicate_audit, store_sql.ATTRIBUTE_DUPLICATE_AUDIT),
+    "duplicate_details": (jobs.duplicate_details, store_sql.DUPLICATE_DETAILS),
+    "ghost_duplicate_ids": (jobs.ghost_duplicate_ids, store_sql.GHOST_DUPLICATE_IDS),
+    "ghost_duplicate_removal": (jobs.ghost_duplicate_removal, store_sql.GHOST_DUPLICATE_REMOVAL),
+    "null_attribute_purge": (jobs.null_attribute_purge, store_sql.NULL_ATTRIBUTE_PURGE),
+    "attribute_store_cleanup": (jobs.attribute_store_cleanup, store_sql.ATTRIBUTE_STORE_CLEANUP),
+    "attribute_scope_profile": (jobs.attribute_scope_profile, store_sql.ATTRIBUTE_SCOPE_PROFILE),
+    "district_stamp_anomalies": (jobs.district_stamp_anomalies, store_sql.DISTRICT_STAMP_ANOMALIES),
+    "orphan_store_rows": (jobs.orphan_store_rows, store_sql.ORPHAN_STORE_ROWS),
+    "letter_value_format_check": (jobs.letter_value_format_check, store_sql.LETTER_VALUE_FORMAT_CHECK),
+    "top_letter_values": (jobs.top_letter_values, store_sql.TOP_LETTER_VALUES),
+    "letter_values_wide": (jobs.letter_values_wide, store_sql.LETTER_VALUES_WIDE),
+    "letter_print_roster": (jobs.letter_print_roster, store_sql.LETTER_PRINT_ROSTER),
+    "stale_letter_values": (jobs.stale_letter_values, store_sql.STALE_LETTER_VALUES),
+    "daily_feed_ingest": (jobs.daily_feed_ingest, daily_sql.DAILY_FEED_INGEST),
+    "daily_corrected_feed": (jobs.daily_corrected_feed, daily_sql.DAILY_CORRECTED_FEED),
+    "daily_snapshot_as_of": (jobs.daily_snapshot_as_of, daily_sql.DAILY_SNAPSHOT_AS_OF),
+    "daily_duplicate_records": (jobs.daily_duplicate_records, daily_sql.DAILY_DUPLICATE_RECORDS),
+    "student_absence_totals": (jobs.student_absence_totals, daily_sql.STUDENT_ABSENCE_TOTALS),
+    "school_attendance_rates": (jobs.school_attendance_rates, daily_sql.SCHOOL_ATTENDANCE_RATES),
+    "chronic_absence_candidates": (jobs.chronic_absence_candidates, daily_sql.CHRONIC_ABSENCE_CANDIDATES),
+    "calendar_day_profile": (jobs.calendar_day_profile, daily_sql.CALENDAR_DAY_PROFILE),
+    "daily_without_enrollment": (jobs.daily_without_enrollment, daily_sql.DAILY_WITHOUT_ENROLLMENT),
+    "enrollment_without_daily": (jobs.enrollment_without_daily, daily_sql.ENROLLMENT_WITHOUT_DAILY),
+    "hidden_open_enrollments": (jobs.hidden_open_enrollments, daily_sql.HIDDEN_OPEN_ENROLLMENTS),
+    "tied_current_enrollments": (jobs.tied_current_enrollments, daily_sql.TIED_CURRENT_ENROLLMENTS),
+    "summary_daily_discrepancy": (jobs.summary_daily_discrepancy, daily_sql.SUMMARY_DAILY_DISCREPANCY),
+    "identity_person_mismatch": (jobs.identity_person_mismatch, daily_sql.IDENTITY_PERSON_MISMATCH),
+    "orphan_summary_students": (jobs.orphan_summary_students, daily_sql.ORPHAN_SUMMARY_STUDENTS),
+    "summary_block_profile": (jobs.summary_block_profile, daily_sql.SUMMARY_BLOCK_PROFILE),
+    "backfill_gaps": (jobs.backfill_gaps, daily_sql.BACKFILL_GAPS),
 }
 
 DATASETS = ["sf0.001", "odd"]
