@@ -3,9 +3,10 @@
 New store rows need ids above every existing one. ``monotonically_increasing_id``
 depends on the physical partitioning, so a recomputed task after a lost executor or
 a restarted job could hand out different ids. Instead each row is hashed on its key
-into one of a fixed number of buckets, numbered within its bucket by key order, and
-offset by the sizes of the buckets before it. Only the table of bucket sizes (one row
-per bucket, a fixed bound) is broadcast; the rows themselves stay distributed.
+into one of a fixed number of buckets and numbered within its bucket by key order;
+the id interleaves the buckets: ``start + (position - 1) * buckets + bucket``. Ids
+are unique, depend only on the set of rows, need a single shuffle by bucket and no
+global ordering or offset table. They are not dense, which nothing requires.
 """
 
 from __future__ import annotations
@@ -31,21 +32,19 @@ def assign_ids(
     start: int,
     buckets: int = ID_BUCKETS,
 ) -> DataFrame:
-    """Number the rows of ``df`` from ``start`` upwards, unique and reproducible.
+    """Give every row of ``df`` a unique id of at least ``start``, reproducibly.
 
     ``key_cols`` must identify a row; ids then depend only on the set of rows.
     """
     keys = [F.col(c) for c in key_cols]
-    bucketed = df.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
     within = Window.partitionBy("_bucket").orderBy(*[k.asc_nulls_first() for k in keys])
-    numbered = bucketed.withColumn("_pos", F.row_number().over(within))
-    sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        "_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")
-    )
     return (
-        numbered.join(F.broadcast(offsets), "_bucket")
-        .withColumn(id_col, (F.lit(start) + F.col("_offset") + F.col("_pos") - 1).cast("bigint"))
-        .drop("_bucket", "_pos", "_offset")
+        df.withColumn("_bucket", bucket)
+        .withColumn("_pos", F.row_number().over(within))
+        .withColumn(
+            id_col,
+            (F.lit(start) + (F.col("_pos") - 1) * F.lit(buckets) + F.col("_bucket")).cast("bigint"),
+        )
+        .drop("_bucket", "_pos")
     )

@@ -117,11 +117,16 @@ def insert_missing(
 
 @dataclass
 class SyncResult:
-    """A new store snapshot and the changes that produced it."""
+    """A new store snapshot and the changes that produced it.
+
+    ``updates`` lists overwritten rows with old and new value; ``changed`` holds the
+    full new version of every updated row, and ``inserts`` the added rows.
+    """
 
     store: DataFrame
     updates: DataFrame
     inserts: DataFrame
+    changed: DataFrame
 
 
 def sync_attributes(
@@ -139,14 +144,15 @@ def sync_attributes(
     stamp = ntz_literal(audit_stamp(run_ts))
     judged = _judged(store, candidate_choices(candidates, insert_only))
     changed = F.col("_new").isNotNull()
-    kept = judged.select(
+    new_version = [
         "custom_id",
         "person_id",
         "attribute_id",
         F.when(changed, F.col("_new")).otherwise(F.col("value")).alias("value"),
         F.when(changed, stamp).otherwise(F.col("updated_at")).alias("updated_at"),
         "district_id",
-    )
+    ]
+    kept = judged.select(*new_version)
     updates = judged.where(changed).select(
         "custom_id", "person_id", "attribute_id",
         F.col("value").alias("old_value"), F.col("_new").alias("value"),
@@ -159,6 +165,7 @@ def sync_attributes(
         store=kept.unionByName(new_rows.select(*STORE_COLUMNS)),
         updates=updates,
         inserts=new_rows.select(*STORE_COLUMNS),
+        changed=judged.where(changed).select(*new_version),
     )
 
 

@@ -158,3 +158,14 @@ BACKFILL_GAPS = (
     + "\nUNION ALL\n"
     + _gap("secondary", "r.secondary_school_id IS NULL", "S")
 )
+
+DAILY_ABSENCE_STREAM_TOTALS = """
+SELECT person_id, calendar_id, school, count(*) AS rows,
+       CAST(sum(absence) AS DECIMAL(19,4)) AS absent_total, max(day_no) AS last_day
+FROM daily_attendance GROUP BY person_id, calendar_id, school"""
+
+SCHOOL_DAY_ABSENCE_STREAM = """
+SELECT school, attendance_date, count(*) AS rows,
+       count(*) FILTER (WHERE absence > 0) AS absent_rows,
+       CAST(coalesce(sum(absence), 0) AS DECIMAL(19,4)) AS absent_total
+FROM daily_attendance GROUP BY school, attendance_date"""

@@ -147,9 +147,12 @@ def refresh(
     ]
     run = RefreshRun(store=letters)
     for name, candidates, spec in passes:
+        # Written once: the sync reads its candidates three times (greatest value,
+        # runner-up, missing keys), which would otherwise recompute their whole plan.
+        offered = write_snapshot(candidates(), f"{base}/{name}-candidates")
         result = sync_attributes(
             letters,
-            candidates(),
+            offered,
             run_ts,
             inputs.district_id,
             insert_only=insert_only_ids(spec),
@@ -171,14 +174,16 @@ def single_pass(
 ) -> SyncResult:
     """One upsert pass of ``candidates`` against the input store.
 
-    Returns the whole new store (letter rows synced, other rows untouched) and the
-    pass's changes; nothing is written.
+    The candidates are first written to a fresh checkpoint folder (the sync reads
+    them three times); returns the whole new store (letter rows synced, other rows
+    untouched) and the pass's changes, unwritten.
     """
     in_scope = F.col("attribute_id").isin(list(REFRESH_IDS))
     letters = inputs.store.where(in_scope)
+    offered = write_snapshot(candidates, new_location(spark, f"{label}-candidates"))
     result = sync_attributes(
         letters,
-        candidates,
+        offered,
         run_ts,
         inputs.district_id,
         insert_only=insert_only_ids(spec),
