@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 
 
-def _norm(v):
+def norm(v):
     if isinstance(v, Decimal):
         return ("dec", v.normalize() if v == v else v)
     if isinstance(v, float):
@@ -24,13 +24,13 @@ def _norm(v):
 
 
 def spark_rows(df: DataFrame) -> list[tuple]:
-    return [tuple(_norm(v) for v in r) for r in df.collect()]
+    return [tuple(norm(v) for v in r) for r in df.collect()]
 
 
 def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
     rel = con.execute(sql)
     cols = [d[0] for d in rel.description]
-    return cols, [tuple(_norm(v) for v in r) for r in rel.fetchall()]
+    return cols, [tuple(norm(v) for v in r) for r in rel.fetchall()]
 
 
 def assert_same_rows(df: DataFrame, con, sql: str, ordered: bool = False) -> None:
