@@ -4,14 +4,15 @@ The feed is the largest table and is skewed (one school can hold a large share o
 all rows). Every operator here is an aggregation with map-side partial aggregation
 keyed by student, calendar or day; per-school figures are computed in two levels
 (first per school and student, then per school), so a hot school is spread over
-many tasks before the final, small merge. No operator needs an ordered window.
+many tasks before the final, small merge. The only ordered window picks one row
+per (student, calendar, day), a key no school skew reaches.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import text_key
@@ -23,14 +24,28 @@ DAY_KEY = ["person_id", "calendar_id", "day_no"]
 DEFAULT_AS_OF = dt.datetime(2024, 10, 31, 10, 15, 0)
 
 
+def correction_order() -> list[F.Column]:
+    """Which delivery of a day wins: the latest load, then the largest absence (NULL
+    lowest); the other columns only make the choice among exact ties deterministic."""
+    return [
+        F.col("loaded_at").desc(),
+        F.col("absence").desc_nulls_last(),
+        F.col("student_number").desc_nulls_last(),
+        F.col("school").desc_nulls_last(),
+        F.col("attendance_date").desc_nulls_last(),
+    ]
+
+
 def corrected_feed(daily: DataFrame) -> DataFrame:
     """One current row per (person, calendar, day): greatest ``loaded_at``, then the
-    largest absence (NULL lowest). Exact copies count once. Idempotent."""
-    rest = [c for c in DAILY_COLUMNS if c not in (*DAY_KEY, "loaded_at", "absence")]
-    best = F.max(F.struct("loaded_at", "absence", *rest)).alias("_row")
-    return daily.groupBy(*DAY_KEY).agg(best).select(
-        *[F.col(c) if c in DAY_KEY else F.col(f"_row.{c}").alias(c) for c in DAILY_COLUMNS]
-    )
+    largest absence (NULL lowest). Exact copies count once. Idempotent.
+
+    Re-sends are rare, so a map-side partial aggregate would barely shrink the feed;
+    a top-1 per key after one shuffle (Spark limits the window to one row per key
+    before sorting whole groups) is cheaper than a sort-based struct aggregate.
+    """
+    first = F.row_number().over(Window.partitionBy(*DAY_KEY).orderBy(*correction_order()))
+    return daily.withColumn("_rank", first).where(F.col("_rank") == 1).select(*DAILY_COLUMNS)
 
 
 def snapshot_as_of(daily: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
