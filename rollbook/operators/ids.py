@@ -31,10 +31,14 @@ def assign_ids(
     id_col: str,
     start: int,
     buckets: int = ID_BUCKETS,
+    lanes: int = 1,
+    lane: int = 0,
 ) -> DataFrame:
     """Give every row of ``df`` a unique id of at least ``start``, reproducibly.
 
-    ``key_cols`` must identify a row; ids then depend only on the set of rows.
+    ``key_cols`` must identify a row; ids then depend only on the set of rows. With
+    ``lanes`` > 1 the ids of call ``lane`` are ``lane`` modulo ``lanes`` above
+    ``start``, so several calls sharing one ``start`` never collide.
     """
     keys = [F.col(c) for c in key_cols]
     bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
@@ -44,7 +48,11 @@ def assign_ids(
         .withColumn("_pos", F.row_number().over(within))
         .withColumn(
             id_col,
-            (F.lit(start) + (F.col("_pos") - 1) * F.lit(buckets) + F.col("_bucket")).cast("bigint"),
+            (
+                F.lit(start)
+                + ((F.col("_pos").cast("bigint") - 1) * F.lit(buckets) + F.col("_bucket")) * F.lit(lanes)
+                + F.lit(lane)
+            ).cast("bigint"),
         )
         .drop("_bucket", "_pos")
     )

@@ -136,10 +136,13 @@ def sync_attributes(
     district_id: int,
     insert_only: Sequence[int] = (),
     first_new_id: int | None = None,
+    id_lanes: int = 1,
+    id_lane: int = 0,
 ) -> SyncResult:
     """Apply updates and inserts, both judged against ``store``; returns the new store.
 
-    New rows get ids from ``first_new_id`` (default: one above the largest stored id).
+    New rows get ids from ``first_new_id`` (default: one above the largest stored id);
+    syncs that share a ``first_new_id`` use distinct ``id_lane`` values of ``id_lanes``.
     """
     stamp = ntz_literal(audit_stamp(run_ts))
     judged = _judged(store, candidate_choices(candidates, insert_only))
@@ -160,7 +163,9 @@ def sync_attributes(
     )
     inserts = insert_missing(store, candidates, run_ts, district_id)
     start = next_id(store, "custom_id") if first_new_id is None else first_new_id
-    new_rows = assign_ids(inserts, ["person_id", "attribute_id", "value"], "custom_id", start)
+    new_rows = assign_ids(
+        inserts, ["person_id", "attribute_id", "value"], "custom_id", start, lanes=id_lanes, lane=id_lane
+    )
     return SyncResult(
         store=kept.unionByName(new_rows.select(*STORE_COLUMNS)),
         updates=updates,

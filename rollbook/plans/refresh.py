@@ -146,7 +146,8 @@ def refresh(
             SECONDARY_BACKFILL, inputs.person, inputs.identity), SECONDARY_BACKFILL),
     ]
     run = RefreshRun(store=letters)
-    for name, candidates, spec in passes:
+    # All passes draw new ids above the input's largest id, each in its own lane.
+    for lane, (name, candidates, spec) in enumerate(passes):
         # Written once: the sync reads its candidates three times (greatest value,
         # runner-up, missing keys), which would otherwise recompute their whole plan.
         offered = write_snapshot(candidates(), f"{base}/{name}-candidates")
@@ -156,7 +157,9 @@ def refresh(
             run_ts,
             inputs.district_id,
             insert_only=insert_only_ids(spec),
-            first_new_id=max(start, next_id(letters, "custom_id")),
+            first_new_id=start,
+            id_lanes=len(passes),
+            id_lane=lane,
         )
         run.passes.append(PassResult(name, result))
         letters = write_snapshot(result.store, f"{base}/{name}")
