@@ -10,6 +10,7 @@ from rollbook.sources.schemas import (
     schema_of,
 )
 from rollbook.sources.tables import (
+    Source,
     Tables,
     new_location,
     ntz_literal,
@@ -27,6 +28,7 @@ __all__ = [
     "STORE_COLUMNS",
     "SUMMARY_COLUMNS",
     "TABLE_DDL",
+    "Source",
     "Tables",
     "block",
     "new_location",

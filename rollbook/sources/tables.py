@@ -1,10 +1,15 @@
 """Reading the source tables and writing snapshots.
 
 A job takes the location of its tables either as one folder holding
-``<name>.parquet`` for each table, or as a mapping from table name to path (any
-Spark-readable URI). Writes never go over a location that is being read: every
-snapshot lands in a fresh folder under the session's checkpoint directory, which on
-a cluster is the shared folder named by ``spark.checkpoint.dir``.
+``<name>.parquet`` for each table, or as a mapping from table name to a location: a
+Parquet path (any Spark-readable URI), or a :class:`Source` naming another format
+and its reader options (CSV, JSON, ORC, or JDBC for a table on a database server,
+with ``partitionColumn``/``lowerBound``/``upperBound``/``numPartitions`` for a
+parallel read). Every table is returned with its declared schema.
+
+Writes never go over a location that is being read: every snapshot lands in a fresh
+folder under the session's checkpoint directory, which on a cluster is the shared
+folder named by ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -13,25 +18,50 @@ import datetime as dt
 import tempfile
 import uuid
 from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.sources.schemas import schema_of
 
-Tables = str | Mapping[str, str]
+
+@dataclass(frozen=True)
+class Source:
+    """A table stored in another format than Parquet.
+
+    ``options`` go to the reader unchanged (``path`` for files; ``url``, ``dbtable``
+    and the partitioning options for JDBC). Columns are cast to the declared schema.
+    """
+
+    format: str
+    options: Mapping[str, str] = field(default_factory=dict)
+
+
+Tables = str | Mapping[str, "str | Source"]
 
 
 def table_path(tables: Tables, name: str) -> str:
     """Path of table ``name`` under ``tables`` (a folder or a name-to-path mapping)."""
     if isinstance(tables, Mapping):
-        return tables[name]
+        location = tables[name]
+        if isinstance(location, Source):
+            return location.options["path"]
+        return location
     return f"{str(tables).rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
-    """Read ``name`` with its declared schema (Parquet)."""
-    return spark.read.schema(schema_of(name)).parquet(table_path(tables, name))
+    """Read ``name`` with its declared schema."""
+    schema = schema_of(name)
+    location = tables.get(name) if isinstance(tables, Mapping) else None
+    if isinstance(location, Source):
+        reader = spark.read.format(location.format).options(**location.options)
+        if location.format != "jdbc":
+            reader = reader.schema(schema)
+        raw = reader.load()
+        return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return spark.read.schema(schema).parquet(table_path(tables, name))
 
 
 def read_stream(
