@@ -27,7 +27,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.formats import audit_stamp
@@ -61,14 +61,18 @@ def candidate_choices(candidates: DataFrame, insert_only: Sequence[int] = ()) ->
     return top.join(runner_up, KEY, "left")
 
 
+def chosen_value(value: Column, top: Column, runner_up: Column) -> Column:
+    """The value a stored row takes from its key's choices, NULL when it keeps its own:
+    the greatest candidate unless it equals the stored value (a stored NULL reads as
+    empty), else the greatest candidate that differs."""
+    old = text_key(F.coalesce(value, F.lit("")))
+    return F.when(text_key(top) != old, top).when(text_key(runner_up) != old, runner_up)
+
+
 def _judged(store: DataFrame, choices: DataFrame) -> DataFrame:
     """The store with ``_new``: the value each row would take, NULL when unchanged."""
-    old = text_key(F.coalesce(F.col("value"), F.lit("")))
     return store.join(choices, KEY, "left").withColumn(
-        "_new",
-        F.when(text_key("_top") != old, F.col("_top")).when(
-            text_key("_runner_up") != old, F.col("_runner_up")
-        ),
+        "_new", chosen_value(F.col("value"), F.col("_top"), F.col("_runner_up"))
     )
 
 

@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,9 +40,9 @@ from rollbook.operators.attributes import (
     unpivot_attributes,
 )
 from rollbook.operators.backfill import backfill_primary, backfill_secondary, daily_student_totals
-from rollbook.operators.ids import next_id
+from rollbook.operators.ids import assign_ids, next_id
 from rollbook.operators.reconcile import extract_summary, reconcile_summary
-from rollbook.operators.sync import SyncResult, sync_attributes
+from rollbook.operators.sync import KEY, SyncResult, candidate_choices, chosen_value, sync_attributes
 from rollbook.sources.schemas import STORE_COLUMNS
 from rollbook.sources.tables import (
     Tables,
@@ -86,18 +86,12 @@ class RefreshInputs:
         )
 
 
-@dataclass
-class PassResult:
-    name: str
-    result: SyncResult
-
-
 @dataclass
 class RefreshRun:
-    """The new store and, per pass, the changes judged against that pass's input."""
+    """The new store (lazy) and one row per change: (pass, attribute_id, action)."""
 
     store: DataFrame
-    passes: list[PassResult] = field(default_factory=list)
+    changes: DataFrame
 
 
 def summary_candidates(reconciled: DataFrame, person: DataFrame, identity: DataFrame) -> DataFrame:
@@ -115,56 +109,122 @@ def backfill_candidates(
     return resolve_person(unpivot_attributes(figures, spec), person, identity)
 
 
+def _through_passes(
+    rows: DataFrame, choices: list[DataFrame], stamp, first: int
+) -> tuple[DataFrame, list[F.Column]]:
+    """Apply passes ``first``.. in order to ``rows``; returns the rows after the last
+    pass and, per applied pass, a flag telling whether it changed the row.
+
+    All choice tables are keyed like the store, so the joins share one partitioning
+    of ``rows``: the rows are shuffled once however many passes follow.
+    """
+    flags = []
+    for k in range(first, len(choices)):
+        picked = choices[k].select(
+            *KEY, F.col("_top").alias(f"_top{k}"), F.col("_runner_up").alias(f"_runner{k}")
+        )
+        new = chosen_value(F.col("value"), F.col(f"_top{k}"), F.col(f"_runner{k}"))
+        rows = (
+            rows.join(picked, KEY, "left")
+            .withColumn(f"_changed{k}", new.isNotNull())
+            .withColumn("updated_at", F.when(new.isNotNull(), stamp).otherwise(F.col("updated_at")))
+            .withColumn("value", F.coalesce(new, F.col("value")))
+            .drop(f"_top{k}", f"_runner{k}")
+        )
+        flags.append((k, f"_changed{k}"))
+    return rows, flags
+
+
+def _change_rows(rows: DataFrame, flags, names: list[str]) -> DataFrame | None:
+    parts = [
+        rows.where(F.col(flag)).select(
+            F.lit(names[k]).alias("pass"), "attribute_id", F.lit("update").alias("action")
+        )
+        for k, flag in flags
+    ]
+    return _union(parts)
+
+
+def _union(parts: list[DataFrame]) -> DataFrame | None:
+    out = None
+    for part in parts:
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def refresh(
     spark: SparkSession,
     inputs: RefreshInputs,
     run_ts: dt.datetime = DEFAULT_RUN_TS,
     label: str = "refresh",
 ) -> RefreshRun:
-    """Run the three passes; intermediate tables go to fresh checkpoint folders.
-
-    The returned store is not yet written; :func:`refresh_attendance_letters` writes it.
+    """The three passes over ``inputs.store``; returns the new store, unwritten.
+
+    Reconciled rows, the daily totals and each pass's candidates are written to a
+    fresh checkpoint folder (each is read several times). A stored row's fate in a
+    pass depends only on its value after the previous pass and on the pass's choice
+    for its key, so every pass is applied to the stored rows in one join of the store
+    with the three per-key choice tables. New rows are decided pass by pass on the
+    (small) candidate tables: a pass inserts for keys absent from the input store and
+    from earlier passes' inserts, and later passes may update what earlier ones
+    inserted.
     """
     base = new_location(spark, label)
     reconciled = write_snapshot(
         reconcile_summary(extract_summary(inputs.summary)), f"{base}/reconciled"
     )
-    in_scope = F.col("attribute_id").isin(list(REFRESH_IDS))
-    letters = inputs.store.where(in_scope)
-    others = inputs.store.where(~in_scope)
-    start = next_id(inputs.store, "custom_id")
     totals = write_snapshot(daily_student_totals(inputs.daily), f"{base}/daily_totals")
-
-    passes = [
-        ("summary", lambda: summary_candidates(reconciled, inputs.person, inputs.identity),
-         SUMMARY_LETTER),
-        ("primary", lambda: backfill_candidates(
+    plan = [
+        ("summary", SUMMARY_LETTER,
+         lambda: summary_candidates(reconciled, inputs.person, inputs.identity)),
+        ("primary", PRIMARY_BACKFILL, lambda: backfill_candidates(
             backfill_primary(inputs.daily, reconciled, inputs.enrollment, totals),
-            PRIMARY_BACKFILL, inputs.person, inputs.identity), PRIMARY_BACKFILL),
-        ("secondary", lambda: backfill_candidates(
+            PRIMARY_BACKFILL, inputs.person, inputs.identity)),
+        ("secondary", SECONDARY_BACKFILL, lambda: backfill_candidates(
             backfill_secondary(inputs.daily, reconciled, inputs.enrollment, totals),
-            SECONDARY_BACKFILL, inputs.person, inputs.identity), SECONDARY_BACKFILL),
+            SECONDARY_BACKFILL, inputs.person, inputs.identity)),
     ]
-    run = RefreshRun(store=letters)
-    # All passes draw new ids above the input's largest id, each in its own lane.
-    for lane, (name, candidates, spec) in enumerate(passes):
-        # Written once: the sync reads its candidates three times (greatest value,
-        # runner-up, missing keys), which would otherwise recompute their whole plan.
-        offered = write_snapshot(candidates(), f"{base}/{name}-candidates")
-        result = sync_attributes(
-            letters,
-            offered,
-            run_ts,
-            inputs.district_id,
-            insert_only=insert_only_ids(spec),
-            first_new_id=start,
-            id_lanes=len(passes),
-            id_lane=lane,
-        )
-        run.passes.append(PassResult(name, result))
-        letters = write_snapshot(result.store, f"{base}/{name}")
-    run.store = others.select(*STORE_COLUMNS).unionByName(letters.select(*STORE_COLUMNS))
-    return run
+    names = [name for name, _, _ in plan]
+    offered = [write_snapshot(make(), f"{base}/{name}-candidates") for name, _, make in plan]
+    choices = [candidate_choices(c, insert_only_ids(spec)) for c, (_, spec, _) in zip(offered, plan)]
+    stamp = ntz_literal(audit_stamp(run_ts))
+
+    in_scope = F.col("attribute_id").isin(list(REFRESH_IDS))
+    letters = inputs.store.where(in_scope).select(*STORE_COLUMNS)
+    others = inputs.store.where(~in_scope).select(*STORE_COLUMNS)
+    start = next_id(inputs.store, "custom_id")
+
+    stored, flags = _through_passes(letters, choices, stamp, 0)
+    kept = [stored.select(*STORE_COLUMNS)]
+    changes = [_change_rows(stored, flags, names)]
+
+    tagged = _union([c.withColumn("_pass", F.lit(k)) for k, c in enumerate(offered)])
+    absent = tagged.where(F.col("value").isNotNull()).join(letters.select(*KEY), KEY, "left_anti")
+    earlier: list[DataFrame] = []
+    for k, _ in enumerate(plan):
+        wanted = absent.where(F.col("_pass") == k)
+        for keys in earlier:
+            wanted = wanted.join(keys, KEY, "left_anti")
+        new_rows = assign_ids(
+            wanted.select(F.col("identity_person_id").alias("person_id"), "attribute_id", "value")
+            .distinct()
+            .select(
+                "person_id", "attribute_id", "value", stamp.alias("updated_at"),
+                F.lit(inputs.district_id).cast("int").alias("district_id"),
+            ),
+            ["person_id", "attribute_id", "value"], "custom_id", start, lanes=len(plan), lane=k,
+        ).select(*STORE_COLUMNS)
+        earlier.append(new_rows.select(*KEY).distinct())
+        changes.append(new_rows.select(
+            F.lit(names[k]).alias("pass"), "attribute_id", F.lit("insert").alias("action")))
+        later, later_flags = _through_passes(new_rows, choices, stamp, k + 1)
+        kept.append(later.select(*STORE_COLUMNS))
+        if later_flags:
+            changes.append(_change_rows(later, later_flags, names))
+    return RefreshRun(
+        store=others.unionByName(_union(kept)),
+        changes=_union([c for c in changes if c is not None]),
+    )
 
 
 def single_pass(
@@ -213,23 +273,9 @@ def refresh_attendance_letters(
 
 def change_counts(run: RefreshRun) -> DataFrame:
     """Updates and inserts per pass and attribute of a refresh run."""
-    parts = []
-    for p in run.passes:
-        for action, rows in (("update", p.result.updates), ("insert", p.result.inserts)):
-            parts.append(
-                rows.groupBy("attribute_id")
-                .agg(F.count(F.lit(1)).alias("row_count"))
-                .select(
-                    F.lit(p.name).alias("pass"),
-                    "attribute_id",
-                    F.lit(action).alias("action"),
-                    "row_count",
-                )
-            )
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.where(F.col("row_count") > 0)
+    return run.changes.groupBy("pass", "attribute_id", "action").agg(
+        F.count(F.lit(1)).alias("row_count")
+    )
 
 
 def restamped_keys(first: DataFrame, second: DataFrame, run_ts2: dt.datetime) -> DataFrame:

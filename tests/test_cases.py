@@ -322,3 +322,35 @@ def test_cleanup_is_idempotent(spark):
     assert sorted(once.collect()) == sorted(twice.collect())
     assert sorted(r["custom_id"] for r in once.collect()) == [1, 4, 5, 7, 8]
     assert once.where(F.col("value").isNull()).count() == 0
+
+
+# --- passes in sequence --------------------------------------------------------------
+
+
+def test_backfill_overwrites_what_the_summary_pass_inserted(spark):
+    from rollbook.plans import refresh
+
+    rec_row = {"ps": None, "pid": 100, "pd": day(5), "pr": Decimal("0.500000")}
+    rows = summary(spark, [rec_row]).withColumn("primary_absent_days", F.lit(Decimal("1.0000")).cast("decimal(9,4)")) \
+        .withColumn("primary_scheduled_days", F.lit(40)).withColumn("primary_rate", F.lit(Decimal("0.5")).cast("decimal(9,6)"))
+    inputs = refresh.RefreshInputs(
+        summary=rows,
+        daily=daily_rows(spark, BASE_DAYS),
+        enrollment=enrollments(spark, [OPEN_P]),
+        person=spark.createDataFrame([(1, "S1", 11)], schema_of("person")),
+        identity=spark.createDataFrame([(11, 1, "Doe", "Jane", None)], schema_of("person_identity")),
+        store=spark.createDataFrame([], STORE_DDL),
+        district_id=61,
+    )
+    run = refresh.refresh(spark, inputs, RUN)
+    got = {}
+    for r in run.store.collect():
+        got.setdefault(r["attribute_id"], []).append(r["value"])
+    assert got == {4130: ["100"], 4125: ["09/06/2024"], 4122: ["85.00%"], 4123: ["1.50"],
+                   4124: ["10"], 4132: ["1"], 4134: ["North"]}
+    counts = {(r["pass"], r["attribute_id"], r["action"]): r["row_count"]
+              for r in refresh.change_counts(run).collect()}
+    assert counts[("summary", 4122, "insert")] == 1
+    assert counts[("primary", 4122, "update")] == 1
+    assert counts[("primary", 4134, "insert")] == 1
+    assert ("primary", 4132, "insert") not in counts
