@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from rollbook.plans.summary_sql import _CURRENT, _RULES
+from rollbook.plans.summary_sql import CURRENT_ENROLLMENT_CTE, RECONCILED_CTES
 
 _CORRECTED = """corrected AS (
     SELECT person_id, student_number, calendar_id, school, day_no, attendance_date, absence,
@@ -65,13 +65,13 @@ WHERE NOT EXISTS (SELECT 1 FROM enrollment e
                   WHERE e.person_id = x.person_id AND e.calendar_id = x.calendar_id)
 GROUP BY person_id, calendar_id"""
 
-ENROLLMENT_WITHOUT_DAILY = f"""WITH {_CURRENT}
+ENROLLMENT_WITHOUT_DAILY = f"""WITH {CURRENT_ENROLLMENT_CTE}
 SELECT * FROM current_enr c
 WHERE c.service_type IN ('P', 'S')
   AND NOT EXISTS (SELECT 1 FROM daily_attendance x
                   WHERE x.person_id = c.person_id AND x.calendar_id = c.calendar_id)"""
 
-HIDDEN_OPEN_ENROLLMENTS = f"""WITH {_CURRENT},
+HIDDEN_OPEN_ENROLLMENTS = f"""WITH {CURRENT_ENROLLMENT_CTE},
 g AS (
     SELECT person_id, calendar_id, service_type,
            max(start_date) FILTER (WHERE end_date IS NULL) AS open_start,
@@ -88,13 +88,13 @@ WHERE g.open_start IS NOT NULL
                   WHERE c.person_id = g.person_id AND c.calendar_id = g.calendar_id
                     AND c.service_type = g.service_type)"""
 
-TIED_CURRENT_ENROLLMENTS = f"""WITH {_CURRENT}
+TIED_CURRENT_ENROLLMENTS = f"""WITH {CURRENT_ENROLLMENT_CTE}
 SELECT person_id, calendar_id, service_type, count(*) AS current_rows,
        max(start_date) AS start_date, min(enrollment_id) AS min_enrollment_id,
        max(enrollment_id) AS max_enrollment_id
 FROM current_enr GROUP BY person_id, calendar_id, service_type HAVING count(*) > 1"""
 
-SUMMARY_DAILY_DISCREPANCY = f"""WITH {_RULES}, {_CURRENT},
+SUMMARY_DAILY_DISCREPANCY = f"""WITH {RECONCILED_CTES}, {CURRENT_ENROLLMENT_CTE},
 students AS (
     SELECT student_number, max(primary_absent_days) AS summary_absent_days FROM reconciled
     WHERE student_number IS NOT NULL AND primary_absent_days IS NOT NULL
@@ -116,7 +116,7 @@ SELECT p.person_id, p.student_number, p.current_identity_id, i.person_id AS iden
 FROM person p JOIN person_identity i ON i.identity_id = p.current_identity_id
 WHERE i.person_id <> p.person_id"""
 
-ORPHAN_SUMMARY_STUDENTS = f"""WITH {_RULES},
+ORPHAN_SUMMARY_STUDENTS = f"""WITH {RECONCILED_CTES},
 nums AS (
     SELECT student_number, count(*) AS summary_rows FROM reconciled
     WHERE student_number IS NOT NULL GROUP BY student_number
@@ -153,7 +153,7 @@ WHERE r.student_number IS NOT NULL AND {gate}
 
 
 BACKFILL_GAPS = (
-    f"WITH {_RULES}, {_CURRENT}\n"
+    f"WITH {RECONCILED_CTES}, {CURRENT_ENROLLMENT_CTE}\n"
     + _gap("primary", "r.primary_school IS NULL", "P")
     + "\nUNION ALL\n"
     + _gap("secondary", "r.secondary_school_id IS NULL", "S")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from rollbook.plans.summary_sql import _RESOLVED
+from rollbook.plans.summary_sql import RESOLVED_CTES
 
 _SCOPE = (
     "(SELECT attribute_id FROM attribute_catalog "
@@ -139,7 +139,7 @@ FROM wide w
 JOIN person p ON p.person_id = w.person_id
 JOIN person_identity i ON i.identity_id = p.current_identity_id"""
 
-STALE_LETTER_VALUES = f"""WITH {_RESOLVED}
+STALE_LETTER_VALUES = f"""WITH {RESOLVED_CTES}
 SELECT custom_id, person_id, attribute_id, value, updated_at FROM custom_student
 WHERE attribute_id IN {_LETTER_IDS}
   AND person_id NOT IN (SELECT person_id FROM resolved)"""
