@@ -28,18 +28,23 @@ from rollbook.streaming.changelog import BATCH_COLUMN, read_parts, run_available
 
 
 def current_store(spark: SparkSession, base: DataFrame, changes: str, upto: int | None = None) -> DataFrame:
-    """The base store with the latest changed version of each row applied."""
+    """The base store with the latest changed version of each row applied.
+
+    Only the changelog (rows some batch wrote) is grouped by id; the base store is
+    filtered against the changed ids with an anti-join, so it is not regrouped.
+    """
     parts = read_parts(spark, changes)
     if parts is None:
         return base.select(*STORE_COLUMNS)
     if upto is not None:
         parts = parts.where(F.col(BATCH_COLUMN) <= upto)
-    versions = base.select(*STORE_COLUMNS, F.lit(-1).alias(BATCH_COLUMN)).unionByName(
-        parts.select(*STORE_COLUMNS, BATCH_COLUMN)
-    )
     rest = [c for c in STORE_COLUMNS if c != "custom_id"]
     newest = F.max_by(F.struct(*rest), F.col(BATCH_COLUMN)).alias("_row")
-    return versions.groupBy("custom_id").agg(newest).select("custom_id", *[F.col(f"_row.{c}").alias(c) for c in rest])
+    latest = parts.groupBy("custom_id").agg(newest).select(
+        "custom_id", *[F.col(f"_row.{c}").alias(c) for c in rest]
+    )
+    untouched = base.select(*STORE_COLUMNS).join(latest.select("custom_id"), "custom_id", "left_anti")
+    return untouched.unionByName(latest)
 
 
 def summary_stream_refresh(

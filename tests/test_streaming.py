@@ -71,3 +71,29 @@ def test_summary_stream_in_one_batch_equals_summary_pass(spark):
     out = summary_stream.summary_stream_refresh(spark, tables_dir("sf0.001"))
     batch = jobs.summary_attribute_sync(spark, tables_dir("sf0.001"))
     assert sorted(out.collect()) == sorted(batch.collect())
+
+
+def test_summary_stream_over_batches_matches_batch_pass(spark):
+    folder = tempfile.mkdtemp(prefix="summary-feed-")
+    source = read_table(spark, tables_dir("sf0.001"), "attendance_summary")
+    staging = f"{folder}/staging"
+    # Every student's rows travel in one file, files arrive one per micro-batch.
+    source.repartition(3, "student_number").write.parquet(staging)
+    for i, f in enumerate(sorted(glob.glob(f"{staging}/part-*.parquet"))):
+        os.rename(f, f"{folder}/attendance_summary-{i}.parquet")
+    shutil.rmtree(staging)
+    tables = {name: f"{tables_dir('sf0.001')}/{name}.parquet" for name in (
+        "daily_attendance", "enrollment", "person", "person_identity", "custom_student",
+        "attribute_catalog", "district_setting")}
+    tables["attendance_summary"] = f"{folder}/attendance_summary*.parquet"
+    streamed = summary_stream.summary_stream_refresh(spark, tables)
+    batch = jobs.summary_attribute_sync(spark, tables_dir("sf0.001"))
+    top = read_table(spark, tables_dir("sf0.001"), "custom_student").agg(F.max("custom_id")).first()[0]
+
+    def split(df):
+        rows = df.collect()
+        old = sorted(tuple(r) for r in rows if r["custom_id"] <= top)
+        new = sorted(tuple(r)[1:] for r in rows if r["custom_id"] > top)
+        return old, new
+
+    assert split(streamed) == split(batch)
