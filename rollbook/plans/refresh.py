@@ -9,14 +9,17 @@ One run, with one ``run_ts``:
    summary lacks a primary school name;
 4. **secondary pass**: the same for students lacking a secondary school id.
 
-Each pass reads the store the previous pass wrote, so a later pass wins on a key two
-passes disagree on. Only rows of the letter attributes take part in the passes;
-every other row is carried through untouched and joined back at the end. Each pass's
-output is written under the session's checkpoint folder before the next pass starts
-(lineage stays short and a lost executor recomputes from files), and the final store
-is written as a new snapshot, never over the one being read. New row ids are derived
-from the rows themselves, so a restart with the same inputs and ``run_ts`` writes the
-same rows.
+Each pass sees the store as the previous pass left it, so a later pass wins on a key
+two passes disagree on. A stored row's fate in a pass depends only on its value after
+the previous pass and on the pass's choice for its key, so all passes are applied to
+the stored rows in one join with the three per-key choice tables, which share the
+store's partitioning: the store is shuffled and written once per run. Only rows of the
+letter attributes take part; every other row is carried through untouched. Tables
+read several times (reconciled rows, daily totals, each pass's candidates) are written
+under the session's checkpoint folder, which also keeps lineage short if an executor
+is lost. The final store is written as a new snapshot, never over the one being read.
+New row ids are derived from the rows themselves, so a restart with the same inputs and
+``run_ts`` writes the same rows.
 """
 
 from __future__ import annotations
