@@ -201,25 +201,34 @@ def refresh(
     kept = [stored.select(*STORE_COLUMNS)]
     changes = [_change_rows(stored, flags, names)]
 
+    # Candidates whose key the input store lacks: one pass over the store's keys for
+    # all three passes, written because every later step starts from it.
     tagged = _union([c.withColumn("_pass", F.lit(k)) for k, c in enumerate(offered)])
-    absent = tagged.where(F.col("value").isNotNull()).join(letters.select(*KEY), KEY, "left_anti")
-    earlier: list[DataFrame] = []
-    for k, _ in enumerate(plan):
+    absent = write_snapshot(
+        tagged.where(F.col("value").isNotNull()).join(letters.select(*KEY), KEY, "left_anti"),
+        f"{base}/absent",
+    )
+    earlier: DataFrame | None = None
+    for k, (name, _, _) in enumerate(plan):
         wanted = absent.where(F.col("_pass") == k)
-        for keys in earlier:
-            wanted = wanted.join(keys, KEY, "left_anti")
-        new_rows = assign_ids(
-            wanted.select(F.col("identity_person_id").alias("person_id"), "attribute_id", "value")
-            .distinct()
-            .select(
-                "person_id", "attribute_id", "value", stamp.alias("updated_at"),
-                F.lit(inputs.district_id).cast("int").alias("district_id"),
-            ),
-            ["person_id", "attribute_id", "value"], "custom_id", start, lanes=len(plan), lane=k,
-        ).select(*STORE_COLUMNS)
-        earlier.append(new_rows.select(*KEY).distinct())
+        if earlier is not None:
+            wanted = wanted.join(earlier, KEY, "left_anti")
+        new_rows = write_snapshot(
+            assign_ids(
+                wanted.select(F.col("identity_person_id").alias("person_id"), "attribute_id", "value")
+                .distinct()
+                .select(
+                    "person_id", "attribute_id", "value", stamp.alias("updated_at"),
+                    F.lit(inputs.district_id).cast("int").alias("district_id"),
+                ),
+                ["person_id", "attribute_id", "value"], "custom_id", start, lanes=len(plan), lane=k,
+            ).select(*STORE_COLUMNS),
+            f"{base}/{name}-inserted",
+        )
+        keys = new_rows.select(*KEY)
+        earlier = keys if earlier is None else earlier.unionByName(keys)
         changes.append(new_rows.select(
-            F.lit(names[k]).alias("pass"), "attribute_id", F.lit("insert").alias("action")))
+            F.lit(name).alias("pass"), "attribute_id", F.lit("insert").alias("action")))
         later, later_flags = _through_passes(new_rows, choices, stamp, k + 1)
         kept.append(later.select(*STORE_COLUMNS))
         if later_flags:
