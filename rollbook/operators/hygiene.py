@@ -81,6 +81,8 @@ def duplicate_details(
     dups = duplicate_keys(store, catalog, screen)
     rows = in_scope(store, catalog, screen).join(dups, ["person_id", "attribute_id"])
     names = scope_catalog(catalog, screen).select("attribute_id", F.col("name").alias("attribute"))
+    if scope_ids(catalog, screen) is not None:
+        names = F.broadcast(names)  # at most SCOPE_ID_LIMIT rows
     owners = person.select("person_id", "current_identity_id").where(
         F.col("current_identity_id").isNotNull()
     )

@@ -69,8 +69,14 @@ def conflicting_records(extracted: DataFrame) -> DataFrame:
 
 
 def unique_records(extracted: DataFrame) -> DataFrame:
-    """Extracted rows of students that appear once, plus rows without a number."""
-    return _keyed(extracted).join(conflict_keys(extracted), _SN, "left_anti").drop(_SN)
+    """Extracted rows of students that appear once, plus rows without a number.
+
+    Rows without a number bypass the anti-join: they can never conflict, and NULL
+    join keys would all be sent to a single task.
+    """
+    numbered = _keyed(extracted).where(F.col(_SN).isNotNull())
+    single = numbered.join(conflict_keys(extracted), _SN, "left_anti").drop(_SN)
+    return single.unionByName(extracted.where(F.col("student_number").isNull()).select(*SUMMARY_COLUMNS))
 
 
 def _other_group_extreme(

@@ -70,9 +70,14 @@ def orphan_summary_students(
         .withColumn("_sn", text_key("student_number"))
     )
     idents = identity.select(F.col("identity_id").alias("current_identity_id"), F.lit(True).alias("_ident"))
+    numbered = person.where(F.col("student_number").isNotNull())
+    # Persons without a current identity skip the join (NULL keys would meet in one task).
+    pointing = numbered.where(F.col("current_identity_id").isNotNull()).join(
+        idents, "current_identity_id", "left"
+    )
+    unset = numbered.where(F.col("current_identity_id").isNull()).withColumn("_ident", F.lit(None).cast("boolean"))
     per_number = (
-        person.where(F.col("student_number").isNotNull())
-        .join(idents, "current_identity_id", "left")
+        pointing.unionByName(unset)
         .groupBy(text_key("student_number").alias("_sn"))
         .agg(F.max(F.coalesce(F.col("_ident"), F.lit(False))).alias("_resolvable"))
     )
