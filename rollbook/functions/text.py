@@ -16,8 +16,14 @@ def as_column(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def text_key(col: Column | str) -> Column:
-    """Comparison key of a text value: trailing spaces removed, case kept."""
+def text_key(col: Column | str, collation: str | None = None) -> Column:
+    """Comparison key of a text value: trailing spaces removed, case kept.
+
+    With ``collation`` (a Spark collation name such as ``"UTF8_LCASE_RTRIM"``), the
+    value is compared under that collation instead, e.g. ignoring case as well.
+    """
+    if collation is not None:
+        return F.collate(as_column(col), collation)
     return F.rtrim(as_column(col))
 
 

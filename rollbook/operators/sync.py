@@ -13,7 +13,8 @@ names). Against one store state:
   two rows.
 
 Nothing is deleted, and an incoming NULL changes nothing. Text equality ignores
-trailing spaces; case counts.
+trailing spaces; case counts unless a ``collation`` such as ``"UTF8_LCASE_RTRIM"`` is
+given, under which stored and incoming values are compared instead.
 
 Scale: candidates are reduced to one row per (person, attribute) holding the
 greatest value and the greatest value that differs from it; each stored row then
@@ -39,7 +40,9 @@ from rollbook.sources.tables import ntz_literal
 KEY = ["person_id", "attribute_id"]
 
 
-def candidate_choices(candidates: DataFrame, insert_only: Sequence[int] = ()) -> DataFrame:
+def candidate_choices(
+    candidates: DataFrame, insert_only: Sequence[int] = (), collation: str | None = None
+) -> DataFrame:
     """Per (person_id, attribute_id): the greatest candidate value ``_top`` and the
     greatest one that differs from it ``_runner_up`` (trailing spaces ignored), plus
     the names of the person's current identity."""
@@ -54,25 +57,29 @@ def candidate_choices(candidates: DataFrame, insert_only: Sequence[int] = ()) ->
     runner_up = (
         usable.select(*KEY, "value")
         .join(top.select(*KEY, "_top"), KEY)
-        .where(text_key("value") != text_key("_top"))
+        .where(text_key("value", collation) != text_key("_top", collation))
         .groupBy(*KEY)
         .agg(F.max("value").alias("_runner_up"))
     )
     return top.join(runner_up, KEY, "left")
 
 
-def chosen_value(value: Column, top: Column, runner_up: Column) -> Column:
+def chosen_value(
+    value: Column, top: Column, runner_up: Column, collation: str | None = None
+) -> Column:
     """The value a stored row takes from its key's choices, NULL when it keeps its own:
     the greatest candidate unless it equals the stored value (a stored NULL reads as
     empty), else the greatest candidate that differs."""
-    old = text_key(F.coalesce(value, F.lit("")))
-    return F.when(text_key(top) != old, top).when(text_key(runner_up) != old, runner_up)
+    old = text_key(F.coalesce(value, F.lit("")), collation)
+    return F.when(text_key(top, collation) != old, top).when(
+        text_key(runner_up, collation) != old, runner_up
+    )
 
 
-def _judged(store: DataFrame, choices: DataFrame) -> DataFrame:
+def _judged(store: DataFrame, choices: DataFrame, collation: str | None = None) -> DataFrame:
     """The store with ``_new``: the value each row would take, NULL when unchanged."""
     return store.join(choices, KEY, "left").withColumn(
-        "_new", chosen_value(F.col("value"), F.col("_top"), F.col("_runner_up"))
+        "_new", chosen_value(F.col("value"), F.col("_top"), F.col("_runner_up"), collation)
     )
 
 
@@ -142,6 +149,7 @@ def sync_attributes(
     first_new_id: int | None = None,
     id_lanes: int = 1,
     id_lane: int = 0,
+    collation: str | None = None,
 ) -> SyncResult:
     """Apply updates and inserts, both judged against ``store``; returns the new store.
 
@@ -149,7 +157,7 @@ def sync_attributes(
     syncs that share a ``first_new_id`` use distinct ``id_lane`` values of ``id_lanes``.
     """
     stamp = ntz_literal(audit_stamp(run_ts))
-    judged = _judged(store, candidate_choices(candidates, insert_only))
+    judged = _judged(store, candidate_choices(candidates, insert_only, collation), collation)
     changed = F.col("_new").isNotNull()
     new_version = [
         "custom_id",

@@ -237,10 +237,13 @@ def secondary_backfill_sync(
 
 def refresh_attendance_letters(
     spark: SparkSession, tables: Tables, run_ts: dt.datetime = DEFAULT_RUN_TS,
-    output: str | None = None,
+    output: str | None = None, collation: str | None = None,
 ) -> DataFrame:
-    """Reconcile, summary pass, primary pass, secondary pass; writes the new store."""
-    return refresh_plan.refresh_attendance_letters(spark, tables, run_ts, output)
+    """Reconcile, summary pass, primary pass, secondary pass; writes the new store.
+
+    ``collation="UTF8_LCASE_RTRIM"`` makes value comparisons ignore case as well.
+    """
+    return refresh_plan.refresh_attendance_letters(spark, tables, run_ts, output, collation=collation)
 
 
 def refresh_change_counts(

@@ -113,7 +113,7 @@ def backfill_candidates(
 
 
 def _through_passes(
-    rows: DataFrame, choices: list[DataFrame], stamp, first: int
+    rows: DataFrame, choices: list[DataFrame], stamp, first: int, collation: str | None = None
 ) -> tuple[DataFrame, list[F.Column]]:
     """Apply passes ``first``.. in order to ``rows``; returns the rows after the last
     pass and, per applied pass, a flag telling whether it changed the row.
@@ -126,7 +126,7 @@ def _through_passes(
         picked = choices[k].select(
             *KEY, F.col("_top").alias(f"_top{k}"), F.col("_runner_up").alias(f"_runner{k}")
         )
-        new = chosen_value(F.col("value"), F.col(f"_top{k}"), F.col(f"_runner{k}"))
+        new = chosen_value(F.col("value"), F.col(f"_top{k}"), F.col(f"_runner{k}"), collation)
         rows = (
             rows.join(picked, KEY, "left")
             .withColumn(f"_changed{k}", new.isNotNull())
@@ -160,6 +160,7 @@ def refresh(
     inputs: RefreshInputs,
     run_ts: dt.datetime = DEFAULT_RUN_TS,
     label: str = "refresh",
+    collation: str | None = None,
 ) -> RefreshRun:
     """The three passes over ``inputs.store``; returns the new store, unwritten.
 
@@ -170,7 +171,8 @@ def refresh(
     with the three per-key choice tables. New rows are decided pass by pass on the
     (small) candidate tables: a pass inserts for keys absent from the input store and
     from earlier passes' inserts, and later passes may update what earlier ones
-    inserted.
+    inserted. ``collation`` (e.g. ``"UTF8_LCASE_RTRIM"``) changes how stored and
+    offered values are compared; by default trailing spaces are ignored, case counts.
     """
     base = new_location(spark, label)
     reconciled = write_snapshot(
@@ -189,7 +191,9 @@ def refresh(
     ]
     names = [name for name, _, _ in plan]
     offered = [write_snapshot(make(), f"{base}/{name}-candidates") for name, _, make in plan]
-    choices = [candidate_choices(c, insert_only_ids(spec)) for c, (_, spec, _) in zip(offered, plan)]
+    choices = [
+        candidate_choices(c, insert_only_ids(spec), collation) for c, (_, spec, _) in zip(offered, plan)
+    ]
     stamp = ntz_literal(audit_stamp(run_ts))
 
     in_scope = F.col("attribute_id").isin(list(REFRESH_IDS))
@@ -197,7 +201,7 @@ def refresh(
     others = inputs.store.where(~in_scope).select(*STORE_COLUMNS)
     start = next_id(inputs.store, "custom_id")
 
-    stored, flags = _through_passes(letters, choices, stamp, 0)
+    stored, flags = _through_passes(letters, choices, stamp, 0, collation)
     kept = [stored.select(*STORE_COLUMNS)]
     changes = [_change_rows(stored, flags, names)]
 
@@ -229,7 +233,7 @@ def refresh(
         earlier = keys if earlier is None else earlier.unionByName(keys)
         changes.append(new_rows.select(
             F.lit(name).alias("pass"), "attribute_id", F.lit("insert").alias("action")))
-        later, later_flags = _through_passes(new_rows, choices, stamp, k + 1)
+        later, later_flags = _through_passes(new_rows, choices, stamp, k + 1, collation)
         kept.append(later.select(*STORE_COLUMNS))
         if later_flags:
             changes.append(_change_rows(later, later_flags, names))
@@ -275,11 +279,12 @@ def refresh_attendance_letters(
     run_ts: dt.datetime = DEFAULT_RUN_TS,
     output: str | None = None,
     store: DataFrame | None = None,
+    collation: str | None = None,
 ) -> DataFrame:
     """The whole refresh; writes the new store to ``output`` (default: a new folder
     under the checkpoint directory) and returns it read back from there."""
     inputs = RefreshInputs.load(spark, tables, store)
-    run = refresh(spark, inputs, run_ts)
+    run = refresh(spark, inputs, run_ts, collation=collation)
     return write_snapshot(run.store, output or new_location(spark, "store"))
 
 

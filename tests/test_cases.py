@@ -189,6 +189,16 @@ def test_sync_rules(spark, stored, offered, expected):
     assert synced(spark, stored, offered) == sorted(expected)
 
 
+def test_case_insensitive_collation_keeps_recased_values(spark):
+    result = sync.sync_attributes(
+        store(spark, [(1, 1, 4134, "North"), (2, 1, 4130, "101")]),
+        cands(spark, [(1, 1, 4134, "NORTH  "), (1, 1, 4130, "102")]),
+        RUN, 61, collation="UTF8_LCASE_RTRIM",
+    )
+    got = sorted((r["attribute_id"], r["value"], r["updated_at"] == STAMP) for r in result.store.collect())
+    assert got == [(4130, "102", True), (4134, "North", False)]
+
+
 def test_insert_uses_identity_person_but_checks_the_person(spark):
     offered = [(1, 2, 4134, "x")]
     first = sync.sync_attributes(store(spark, []), cands(spark, offered), RUN, 61)
