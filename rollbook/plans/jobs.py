@@ -246,6 +246,11 @@ def refresh_attendance_letters(
     return refresh_plan.refresh_attendance_letters(spark, tables, run_ts, output, collation=collation)
 
 
+def pass_value_conflicts(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Keys the three refresh passes offer different values for, and the pass that wins."""
+    return refresh_plan.pass_value_conflicts(spark, RefreshInputs.load(spark, tables))
+
+
 def refresh_change_counts(
     spark: SparkSession, tables: Tables, run_ts: dt.datetime = DEFAULT_RUN_TS
 ) -> DataFrame:

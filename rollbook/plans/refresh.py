@@ -25,7 +25,7 @@ New row ids are derived from the rows themselves, so a restart with the same inp
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -155,6 +155,63 @@ def _union(parts: list[DataFrame]) -> DataFrame | None:
     return out
 
 
+def pass_candidates(
+    inputs: RefreshInputs, base: str
+) -> list[tuple[str, Sequence[LetterAttribute], Callable[[], DataFrame]]]:
+    """(name, spec, candidates) of the summary, primary and secondary passes.
+
+    The reconciled summary and the daily totals are written under ``base`` first,
+    since every pass reads them.
+    """
+    reconciled = write_snapshot(
+        reconcile_summary(extract_summary(inputs.summary)), f"{base}/reconciled"
+    )
+    totals = write_snapshot(daily_student_totals(inputs.daily), f"{base}/daily_totals")
+    return [
+        ("summary", SUMMARY_LETTER,
+         lambda: summary_candidates(reconciled, inputs.person, inputs.identity)),
+        ("primary", PRIMARY_BACKFILL, lambda: backfill_candidates(
+            backfill_primary(inputs.daily, reconciled, inputs.enrollment, totals),
+            PRIMARY_BACKFILL, inputs.person, inputs.identity)),
+        ("secondary", SECONDARY_BACKFILL, lambda: backfill_candidates(
+            backfill_secondary(inputs.daily, reconciled, inputs.enrollment, totals),
+            SECONDARY_BACKFILL, inputs.person, inputs.identity)),
+    ]
+
+
+def pass_value_conflicts(spark: SparkSession, inputs: RefreshInputs) -> DataFrame:
+    """Keys (person, attribute) for which the passes offer different values.
+
+    Per pass, the value offered is the greatest non-NULL candidate (insert-only
+    attributes left out); a key is listed when at least two passes offer values that
+    differ ignoring trailing spaces. ``kept_pass`` is the last pass offering a value,
+    whose value the refresh keeps.
+    """
+    base = new_location(spark, "pass-conflicts")
+    offered = None
+    for name, spec, make in pass_candidates(inputs, base):
+        per_key = (
+            make()
+            .where(F.col("value").isNotNull() & ~F.col("attribute_id").isin(insert_only_ids(spec)))
+            .groupBy(*KEY)
+            .agg(F.max("value").alias(f"{name}_value"))
+        )
+        offered = per_key if offered is None else offered.join(per_key, KEY, "full")
+    values = [F.col(f"{n}_value") for n in ("summary", "primary", "secondary")]
+    differ = [
+        a.isNotNull() & b.isNotNull() & (F.rtrim(a) != F.rtrim(b))
+        for i, a in enumerate(values) for b in values[i + 1:]
+    ]
+    kept = (
+        F.when(values[2].isNotNull(), "secondary")
+        .when(values[1].isNotNull(), "primary")
+        .otherwise("summary")
+    )
+    return offered.where(differ[0] | differ[1] | differ[2]).select(
+        *KEY, *values, kept.alias("kept_pass")
+    )
+
+
 def refresh(
     spark: SparkSession,
     inputs: RefreshInputs,
@@ -175,20 +232,7 @@ def refresh(
     offered values are compared; by default trailing spaces are ignored, case counts.
     """
     base = new_location(spark, label)
-    reconciled = write_snapshot(
-        reconcile_summary(extract_summary(inputs.summary)), f"{base}/reconciled"
-    )
-    totals = write_snapshot(daily_student_totals(inputs.daily), f"{base}/daily_totals")
-    plan = [
-        ("summary", SUMMARY_LETTER,
-         lambda: summary_candidates(reconciled, inputs.person, inputs.identity)),
-        ("primary", PRIMARY_BACKFILL, lambda: backfill_candidates(
-            backfill_primary(inputs.daily, reconciled, inputs.enrollment, totals),
-            PRIMARY_BACKFILL, inputs.person, inputs.identity)),
-        ("secondary", SECONDARY_BACKFILL, lambda: backfill_candidates(
-            backfill_secondary(inputs.daily, reconciled, inputs.enrollment, totals),
-            SECONDARY_BACKFILL, inputs.person, inputs.identity)),
-    ]
+    plan = pass_candidates(inputs, base)
     names = [name for name, _, _ in plan]
     offered = [write_snapshot(make(), f"{base}/{name}-candidates") for name, _, make in plan]
     choices = [

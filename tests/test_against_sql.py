@@ -61,6 +61,7 @@ CASES = {
     "orphan_summary_students": (jobs.orphan_summary_students, daily_sql.ORPHAN_SUMMARY_STUDENTS),
     "summary_block_profile": (jobs.summary_block_profile, daily_sql.SUMMARY_BLOCK_PROFILE),
     "backfill_gaps": (jobs.backfill_gaps, daily_sql.BACKFILL_GAPS),
+    "pass_value_conflicts": (jobs.pass_value_conflicts, summary_sql.PASS_VALUE_CONFLICTS),
 }
 
 DATASETS = ["sf0.001", "odd"]
