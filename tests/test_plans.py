@@ -28,7 +28,7 @@ LAZY_JOBS = [
     "attribute_duplicate_audit", "duplicate_details", "ghost_duplicate_ids",
     "attribute_scope_profile", "district_stamp_anomalies", "orphan_store_rows",
     "letter_value_format_check", "top_letter_values", "letter_values_wide", "letter_print_roster",
-    "stale_letter_values",
+    "stale_letter_values", "pass_value_conflicts",
 ]
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
