@@ -114,7 +114,7 @@ def backfill_candidates(
 
 def _through_passes(
     rows: DataFrame, choices: list[DataFrame], stamp, first: int, collation: str | None = None
-) -> tuple[DataFrame, list[F.Column]]:
+) -> tuple[DataFrame, list[tuple[int, str]]]:
     """Apply passes ``first``.. in order to ``rows``; returns the rows after the last
     pass and, per applied pass, a flag telling whether it changed the row.
 
@@ -138,7 +138,7 @@ def _through_passes(
     return rows, flags
 
 
-def _change_rows(rows: DataFrame, flags, names: list[str]) -> DataFrame | None:
+def _change_rows(rows: DataFrame, flags: list[tuple[int, str]], names: list[str]) -> DataFrame | None:
     parts = [
         rows.where(F.col(flag)).select(
             F.lit(names[k]).alias("pass"), "attribute_id", F.lit("update").alias("action")
