@@ -1,8 +1,9 @@
 """Apply summary rows to the attribute store as they arrive, micro-batch by micro-batch.
 
 Reconciliation never looks beyond one student number, so a micro-batch only needs
-the students it touches: it appends its rows to the table of received summary rows,
-re-reconciles every received row of those students, and upserts their letter values
+the students it touches: it appends its rows to the table of received summary rows
+(partitioned by a hash bucket of the student number, so a batch reads only the
+buckets it touches), re-reconciles every received row of those students, and upserts their letter values
 against the current store. Only the rows a batch changes are written, as one
 changelog part per batch (replays overwrite their own part); the current store is
 the base store with, per row id, its latest version from the parts. A student whose
@@ -26,6 +27,8 @@ from rollbook.sources.schemas import STORE_COLUMNS, SUMMARY_COLUMNS
 from rollbook.sources.tables import Tables, new_location, read_stream
 from rollbook.streaming.changelog import BATCH_COLUMN, read_parts, run_available
 
+RECEIVED_BUCKETS = 64  # hash buckets of student numbers in the table of received rows
+
 
 def current_store(spark: SparkSession, base: DataFrame, changes: str, upto: int | None = None) -> DataFrame:
     """The base store with the latest changed version of each row applied.
@@ -63,19 +66,24 @@ def summary_stream_refresh(
     inputs = RefreshInputs.load(spark, tables)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*SUMMARY_COLUMNS).write.mode("overwrite").parquet(
+        keyed = batch.select(*SUMMARY_COLUMNS).withColumn(
+            "bucket", F.pmod(F.xxhash64(text_key("student_number")), F.lit(RECEIVED_BUCKETS))
+        )
+        keyed.write.mode("overwrite").partitionBy("bucket").parquet(
             f"{received}/{BATCH_COLUMN}={batch_id}"
         )
         touched = (
-            batch.where(F.col("student_number").isNotNull())
-            .select(text_key("student_number").alias("_sn"))
+            keyed.where(F.col("student_number").isNotNull())
+            .select(text_key("student_number").alias("_sn"), "bucket")
             .distinct()
         )
+        # At most RECEIVED_BUCKETS values: read only the buckets this batch touches.
+        buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
         known = (
             spark.read.parquet(received)
-            .where(F.col(BATCH_COLUMN) <= batch_id)
+            .where((F.col(BATCH_COLUMN) <= batch_id) & F.col("bucket").isin(buckets))
             .withColumn("_sn", text_key("student_number"))
-            .join(touched, "_sn", "left_semi")
+            .join(touched.select("_sn"), "_sn", "left_semi")
             .select(*SUMMARY_COLUMNS)
         )
         reconciled = reconcile_summary(extract_summary(known))
