@@ -43,9 +43,18 @@ def scope_ids(catalog: DataFrame, screen: str = LETTER_SCREEN) -> list[int] | No
     return sorted(r["attribute_id"] for r in rows)
 
 
-def in_scope(store: DataFrame, catalog: DataFrame, screen: str = LETTER_SCREEN) -> DataFrame:
-    """Store rows whose attribute belongs to ``screen``; columns unchanged."""
-    ids = scope_ids(catalog, screen)
+_UNSET: list[int] = []
+
+
+def in_scope(
+    store: DataFrame, catalog: DataFrame, screen: str = LETTER_SCREEN, ids: list[int] | None = _UNSET
+) -> DataFrame:
+    """Store rows whose attribute belongs to ``screen``; columns unchanged.
+
+    ``ids`` may pass :func:`scope_ids` already collected.
+    """
+    if ids is _UNSET:
+        ids = scope_ids(catalog, screen)
     if ids is not None:
         return store.where(F.col("attribute_id").isin(ids))
     return store.join(
@@ -58,10 +67,12 @@ def in_scope_flag(catalog: DataFrame, screen: str = LETTER_SCREEN) -> Column | N
     return None if ids is None else F.col("attribute_id").isin(ids)
 
 
-def duplicate_keys(store: DataFrame, catalog: DataFrame, screen: str = LETTER_SCREEN) -> DataFrame:
+def duplicate_keys(
+    store: DataFrame, catalog: DataFrame, screen: str = LETTER_SCREEN, ids: list[int] | None = _UNSET
+) -> DataFrame:
     """In-scope (person_id, attribute_id) holding two or more rows, with ``att_count``."""
     return (
-        in_scope(store, catalog, screen)
+        in_scope(store, catalog, screen, ids)
         .groupBy("person_id", "attribute_id")
         .agg(F.count(F.lit(1)).alias("att_count"))
         .where(F.col("att_count") > 1)
@@ -78,10 +89,11 @@ def duplicate_details(
     """Every stored row of a duplicated key, with the current identity's person id and
     names, the attribute name and the key's row count. Persons without a current
     identity are left out."""
-    dups = duplicate_keys(store, catalog, screen)
-    rows = in_scope(store, catalog, screen).join(dups, ["person_id", "attribute_id"])
+    ids = scope_ids(catalog, screen)
+    dups = duplicate_keys(store, catalog, screen, ids)
+    rows = in_scope(store, catalog, screen, ids).join(dups, ["person_id", "attribute_id"])
     names = scope_catalog(catalog, screen).select("attribute_id", F.col("name").alias("attribute"))
-    if scope_ids(catalog, screen) is not None:
+    if ids is not None:
         names = F.broadcast(names)  # at most SCOPE_ID_LIMIT rows
     owners = person.select("person_id", "current_identity_id").where(
         F.col("current_identity_id").isNotNull()
