@@ -34,7 +34,8 @@ def drop_shared_lines(
     Repeated rows of an id count as one document and get equal results.
 
     Only line hashes are shuffled to find shared lines; the texts move once, to meet
-    the positions to drop.
+    the positions to drop. The shared lines are saved first, so that the join with them
+    can split a line that very many documents hold over several tasks.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = F.split(text, "\n", -1)
@@ -46,13 +47,14 @@ def drop_shared_lines(
         .select("key", "pos", F.xxhash64("line_key").alias("h1"), F.xxhash64(F.lit(1), "line_key").alias("h2")),
         "line_hashes",
     )
-    shared = (
+    shared = saved(
         hashed.where("key.id is not null")
         .groupBy("h1", "h2", F.col("key.id").alias("id"))
         .agg(F.lit(1).alias("one"))
         .groupBy("h1", "h2")
         .agg(F.min("id").alias("owner"), F.count("id").alias("n_documents"))
-        .where(F.col("n_documents") >= min_documents)
+        .where(F.col("n_documents") >= min_documents),
+        "shared_lines",
     )
     drops = (
         hashed.join(shared, ["h1", "h2"])
