@@ -6,6 +6,7 @@ import uuid
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,6 +81,12 @@ def in_bitmap(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bitmap[at >> 3] >> (at & 7).astype(np.uint8)) & 1 > 0
 
 
+def maybe_in(bitmap: Broadcast, hashes: Column) -> Column:
+    """False where a hash column surely has none of the values behind the bitmap."""
+    found = lambda values: pa.array(in_bitmap(bitmap.value, values.to_numpy()))
+    return F.arrow_udf(found, "boolean")(hashes)
+
+
 def new_name(prefix: str) -> str:
     """A name no other file or column has."""
     return f"{prefix}-{uuid.uuid4().hex[:12]}"

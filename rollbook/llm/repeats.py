@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm.common import hash_bitmap, in_bitmap, read_documents, row_key, saved
+from rollbook.llm.common import hash_bitmap, in_bitmap, maybe_in, read_documents, row_key, saved
 
 #: Bytes of the gram that names the bucket of a string.
 GRAM = 50
@@ -171,18 +171,26 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     edges = saved(source.mapInArrow(list_strings, f"key {key_type}, start bigint, hash bigint"), "repeat_strings")
     repeated = saved(edges.groupBy("hash").count().where("count > 1").select("hash"), "repeated_strings")
     copied = saved(classes.where("copies > 1").select("bucket", "whole"), "repeated_runs")
-    starts = (
+    # Only strings that may be repeated are moved to meet those that are.
+    again = maybe_in(context.broadcast(hash_bitmap(repeated, BITMAP)), F.col("hash"))
+    starts = saved(
         listed.join(copied, ["bucket", "whole"], "left_semi")
         .select("key", "start", "n")
-        .union(edges.join(repeated, "hash", "left_semi").select("key", "start", F.lit(1).cast("long")))
+        .union(edges.where(again).join(repeated, "hash", "left_semi").select("key", "start", F.lit(1).cast("long")))
         .groupBy("key")
-        .agg(F.collect_set(F.struct("start", "n")).alias("runs"))
+        .agg(F.collect_set(F.struct("start", "n")).alias("runs")),
+        "repeated_starts",
     )
     cut = F.arrow_udf(lambda texts, found: removed(texts, found, length), "struct<kept: binary, n_removed: bigint, n_spans: bigint>")
     text = F.coalesce(F.col("document")[text_col].cast("binary"), F.lit(b""))
+    # Texts that surely hold no repeat stay where they are; the others move to meet theirs.
+    keyed = docs.select(F.struct("*").alias("document"), row_key(id_col, text_col).alias("key"))
+    touched = maybe_in(context.broadcast(hash_bitmap(starts.select(F.xxhash64("key")))), F.xxhash64("key"))
+    none = F.lit(None).cast(starts.schema["runs"].dataType).alias("runs")
     return (
-        docs.select(F.struct("*").alias("document"), row_key(id_col, text_col).alias("key"))
+        keyed.where(touched)
         .join(starts, "key", "left")
+        .union(keyed.where(~touched).select("key", "document", none))
         .select("document", F.octet_length(text).cast("long").alias("n_bytes"), cut(text, "runs").alias("cut"))
         .select("document", "n_bytes", "cut.*")
     )
