@@ -27,19 +27,9 @@ def round_decimal(col: Column | str, scale: int = 2) -> Column:
     return F.round(as_column(col), scale)
 
 
-def format_decimal(col: Column | str, width: int = 10, integer_digits: int = 4) -> Column:
-    """Decimal rounded to two places as text (``0.5`` gives ``'0.50'``).
-
-    A value needing more than ``integer_digits`` digits before the point, or text
-    longer than ``width``, cannot be written and raises an error.
-    """
-    rounded = round_decimal(col, 2)
-    text = rounded.cast("string")
-    too_big = (F.abs(rounded) >= F.lit(10**integer_digits)) | (F.length(text) > width)
-    return F.when(
-        too_big,
-        F.raise_error(F.concat(F.lit("decimal value does not fit its field: "), text)),
-    ).otherwise(text)
+def format_decimal(col: Column | str) -> Column:
+    """Decimal rounded half away from zero to two places as text (``0.5`` gives ``'0.50'``)."""
+    return round_decimal(col, 2).cast("string")
 
 
 def format_percent_points(points: Column | str, width: int = 6) -> Column:

@@ -49,5 +49,7 @@ def sample_pairs(
     same input and seed always give the same sample.
     """
     pairs = daily.select(*keys).distinct()
+    if fraction >= 1:
+        return pairs
     draw = F.pmod(F.xxhash64(F.lit(seed), *[F.col(k) for k in keys]), F.lit(_HASH_RANGE))
     return pairs.where(draw < F.lit(int(fraction * _HASH_RANGE)))

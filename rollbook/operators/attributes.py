@@ -47,13 +47,13 @@ SUMMARY_LETTER: tuple[LetterAttribute, ...] = (
     LetterAttribute(4130, "PrimeSchoolID", lambda: format_int("primary_school_id", 3)),
     LetterAttribute(4125, "NineDatePrimary", lambda: format_date_us("primary_nine_date")),
     LetterAttribute(4122, "ABpercentprime", lambda: format_percent("primary_rate", 6)),
-    LetterAttribute(4123, "AbsentDaysPrime", lambda: format_decimal("primary_absent_days", 10)),
+    LetterAttribute(4123, "AbsentDaysPrime", lambda: format_decimal("primary_absent_days")),
     LetterAttribute(4124, "ScheduleDayPrime", lambda: format_int("primary_scheduled_days", 3)),
     LetterAttribute(4539, "SecondarySchool", _col("secondary_school")),
     LetterAttribute(4131, "SecondSchoolID", lambda: format_int("secondary_school_id", 3)),
     LetterAttribute(4126, "NineDateSecondary", lambda: format_date_us("secondary_nine_date")),
     LetterAttribute(4127, "ABPercentSecond", lambda: format_percent("secondary_rate", 6)),
-    LetterAttribute(4128, "AbsentDaysSecond", lambda: format_decimal("secondary_absent_days", 10)),
+    LetterAttribute(4128, "AbsentDaysSecond", lambda: format_decimal("secondary_absent_days")),
     LetterAttribute(4129, "ScheduleDaySecond", lambda: format_int("secondary_scheduled_days", 20)),
     LetterAttribute(4132, "CurrentTerm", _const("1"), insert_only=True),
 )

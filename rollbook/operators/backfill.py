@@ -146,7 +146,7 @@ def backfill_metrics(
         "last_name",
         "first_name",
         "school",
-        format_decimal(F.col("_s"), 10).alias("absent_days"),
+        format_decimal(F.col("_s")).alias("absent_days"),
         format_int(F.col("_m"), 3).alias("days_scheduled"),
         format_percent_points(F.lit(100) - points, 6).alias("att_rate"),
     ]

@@ -88,13 +88,13 @@ def letter_print_roster(store: DataFrame, person: DataFrame, identity: DataFrame
 def _format_ok(fmt: str) -> F.Column:
     v = F.col("value")
     if fmt == "integer":
-        return v.rlike("^[0-9]+$") | (v == "*")
+        return v.rlike("^[0-9]+\\z") | (v == "*")
     if fmt == "date":
-        return v.rlike("^[0-9]{2}/[0-9]{2}/[0-9]{4}$") & F.try_to_date(v, "MM/dd/yyyy").isNotNull()
+        return v.rlike("^[0-9]{2}/[0-9]{2}/[0-9]{4}\\z") & F.try_to_date(v, "MM/dd/yyyy").isNotNull()
     if fmt == "percent":
-        return v.rlike("^-?[0-9]+\\.[0-9]{2}%$")
+        return v.rlike("^-?[0-9]+\\.[0-9]{2}%\\z")
     if fmt == "decimal":
-        return v.rlike("^-?[0-9]+\\.[0-9]{2}$")
+        return v.rlike("^-?[0-9]+\\.[0-9]{2}\\z")
     return (v != "") & ~v.rlike(f"^{_WHITE}") & ~v.rlike(f"{_WHITE}$")
 
 

@@ -103,13 +103,15 @@ def update_changed(
 
 def missing_values(store: DataFrame, candidates: DataFrame) -> DataFrame:
     """Distinct (identity_person_id, attribute_id, value, names) of non-NULL candidates
-    whose (person_id, attribute_id) has no stored row."""
+    whose (person_id, attribute_id) has no stored row. Where several persons offer a row,
+    both names are those of one of them, the first by last, then first name."""
     stored_keys = store.select(*KEY)
     return (
         candidates.where(F.col("value").isNotNull())
         .join(stored_keys, KEY, "left_anti")
         .groupBy("identity_person_id", "attribute_id", "value")
-        .agg(F.min("last_name").alias("last_name"), F.min("first_name").alias("first_name"))
+        .agg(F.min(F.struct("last_name", "first_name")).alias("names"))
+        .select("identity_person_id", "attribute_id", "value", "names.*")
     )
 
 

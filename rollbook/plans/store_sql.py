@@ -10,46 +10,16 @@ _SCOPE = (
 )
 _LETTER_IDS = "(4122, 4123, 4124, 4125, 4126, 4127, 4128, 4129, 4130, 4131, 4132, 4134, 4539)"
 
-_DUPS = f"""dup AS (
-    SELECT person_id, attribute_id, count(attribute_id) AS att_count
-    FROM custom_student WHERE attribute_id IN {_SCOPE}
-    GROUP BY person_id, attribute_id HAVING count(attribute_id) > 1
-)"""
-
-_DETAILS = f"""{_DUPS},
-details AS (
-    SELECT i.person_id, i.last_name, i.first_name, cs.custom_id, ca.name AS attribute,
-           cs.value, dup.att_count
-    FROM custom_student cs
-    JOIN dup ON dup.person_id = cs.person_id AND dup.attribute_id = cs.attribute_id
-    JOIN attribute_catalog ca ON ca.attribute_id = cs.attribute_id
-    JOIN person p ON p.person_id = cs.person_id
-    JOIN person_identity i ON i.identity_id = p.current_identity_id
-)"""
-
-_GHOSTS = f"""{_DETAILS},
-ghosts AS (
-    SELECT b.custom_id, min(a.custom_id) AS kept_custom_id
-    FROM details a JOIN details b
-      ON b.person_id = a.person_id AND b.attribute = a.attribute
-     AND rtrim(b.value) = rtrim(a.value) AND b.custom_id > a.custom_id
-    GROUP BY b.custom_id
-)"""
-
 ATTRIBUTES_IN_SCOPE = f"SELECT * FROM custom_student WHERE attribute_id IN {_SCOPE}"
-ATTRIBUTE_DUPLICATE_AUDIT = f"WITH {_DUPS} SELECT * FROM dup"
-DUPLICATE_DETAILS = f"WITH {_DETAILS} SELECT * FROM details"
-GHOST_DUPLICATE_IDS = f"WITH {_GHOSTS} SELECT * FROM ghosts"
+#: ``ghost_rows`` holds the later copies of letter rows; whoever runs this makes it.
 GHOST_DUPLICATE_REMOVAL = (
-    f"WITH {_GHOSTS} SELECT * FROM custom_student "
-    "WHERE custom_id NOT IN (SELECT custom_id FROM ghosts)"
+    "SELECT * FROM custom_student WHERE custom_id NOT IN (SELECT custom_id FROM ghost_rows)"
 )
 NULL_ATTRIBUTE_PURGE = (
     f"SELECT * FROM custom_student WHERE NOT (value IS NULL AND attribute_id IN {_SCOPE})"
 )
 ATTRIBUTE_STORE_CLEANUP = (
-    f"WITH {_GHOSTS} SELECT * FROM custom_student "
-    "WHERE custom_id NOT IN (SELECT custom_id FROM ghosts) "
+    f"{GHOST_DUPLICATE_REMOVAL} "
     f"AND NOT (value IS NULL AND attribute_id IN {_SCOPE})"
 )
 

@@ -64,22 +64,34 @@ def read_table(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(tables, name))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path``, on any file system Spark reads, is an existing folder."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(location) and files.getFileStatus(location).isDirectory()
+
+
 def read_stream(
-    spark: SparkSession, tables: Tables, name: str, max_files_per_trigger: int = 1
+    spark: SparkSession, tables: Tables, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Open ``name`` as a file stream with its declared schema.
 
-    The stream source is the folder that holds the table; files matching the table's
-    file name (new deliveries use the same name pattern) are picked up in order.
+    A table stored as a folder is streamed from that folder, part file by part file. For
+    a single file or a name pattern, files of that name in its folder are picked up. A
+    micro-batch takes all files that have arrived unless ``max_files_per_trigger`` is set.
     """
-    path = table_path(tables, name)
-    folder, _, file_name = path.rstrip("/").rpartition("/")
-    return (
-        spark.readStream.schema(schema_of(name))
-        .option("pathGlobFilter", file_name)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(folder)
-    )
+    location = tables.get(name) if isinstance(tables, Mapping) else None
+    form = location.format if isinstance(location, Source) else "parquet"
+    reader = spark.readStream.format(form).schema(schema_of(name))
+    if isinstance(location, Source):
+        reader = reader.options(**{k: v for k, v in location.options.items() if k != "path"})
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    path = table_path(tables, name).rstrip("/")
+    if is_folder(spark, path):
+        return reader.load(path)
+    folder, _, file_name = path.rpartition("/")
+    return reader.option("pathGlobFilter", file_name).load(folder)
 
 
 def work_root(spark: SparkSession) -> str:

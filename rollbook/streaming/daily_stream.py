@@ -42,7 +42,7 @@ def daily_absence_stream_totals(
     tables: Tables,
     checkpoint: str | None = None,
     output: str | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Running totals per (person, calendar, school) while the feed streams in.
 
@@ -65,7 +65,7 @@ def school_day_absence_stream(
     tables: Tables,
     checkpoint: str | None = None,
     output: str | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Running per-school, per-day counts: rows, rows with an absence, absence sum."""
     checkpoint, output = _locations(spark, "stream-school-day", checkpoint, output)
@@ -84,7 +84,7 @@ def daily_correction_stream_merge(
     tables: Tables,
     checkpoint: str | None = None,
     output: str | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Upsert the streamed feed into the corrected table (one row per student,
     calendar and day: greatest ``loaded_at``, then largest absence).

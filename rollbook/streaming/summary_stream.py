@@ -56,7 +56,7 @@ def summary_stream_refresh(
     run_ts: dt.datetime = DEFAULT_RUN_TS,
     checkpoint: str | None = None,
     output: str | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream the summary into the store; returns the store after all available rows."""
     base_dir = None if checkpoint and output else new_location(spark, "stream-summary")

@@ -9,6 +9,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.model import add_models
+
 TABLES = [
     "attendance_summary",
     "daily_attendance",
@@ -51,4 +53,5 @@ def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    add_models(con)
     return con

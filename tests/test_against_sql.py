@@ -1,4 +1,4 @@
-"""Each job against an independent DuckDB statement of its result, on two datasets:
+"""Each job against an independent DuckDB statement or plain model of its result, on two datasets:
 the smallest scale and a copy with NULLs, repeated rows and repeated keys."""
 
 from __future__ import annotations
@@ -13,10 +13,10 @@ CASES = {
     "extract_summary": (jobs.extract_summary, summary_sql.EXTRACT_SUMMARY),
     "conflicting_records": (jobs.conflicting_records, summary_sql.CONFLICTING_RECORDS),
     "unique_records": (jobs.unique_records, summary_sql.UNIQUE_RECORDS),
-    "survive_latest_primary": (jobs.survive_latest_primary, summary_sql.SURVIVE_LATEST_PRIMARY),
-    "survive_lowest_secondary": (jobs.survive_lowest_secondary, summary_sql.SURVIVE_LOWEST_SECONDARY),
-    "promote_secondary": (jobs.promote_secondary, summary_sql.PROMOTE_SECONDARY),
-    "reconcile_summary": (jobs.reconcile_summary, summary_sql.RECONCILE_SUMMARY),
+    "survive_latest_primary": (jobs.survive_latest_primary, "FROM latest_primary"),
+    "survive_lowest_secondary": (jobs.survive_lowest_secondary, "FROM lowest_secondary"),
+    "promote_secondary": (jobs.promote_secondary, "FROM promoted"),
+    "reconcile_summary": (jobs.reconcile_summary, "FROM reconciled_summary"),
     "reconcile_dropped_students": (jobs.reconcile_dropped_students, summary_sql.RECONCILE_DROPPED_STUDENTS),
     "reconcile_rule_matches": (jobs.reconcile_rule_matches, summary_sql.RECONCILE_RULE_MATCHES),
     "summary_attributes": (jobs.summary_attributes, summary_sql.SUMMARY_ATTRIBUTES),
@@ -25,14 +25,14 @@ CASES = {
     "insert_missing": (jobs.insert_missing, summary_sql.INSERT_MISSING),
     "refresh_change_preview": (jobs.refresh_change_preview, summary_sql.REFRESH_CHANGE_PREVIEW),
     "ambiguous_letter_keys": (jobs.ambiguous_letter_keys, summary_sql.AMBIGUOUS_LETTER_KEYS),
-    "current_enrollment": (jobs.current_enrollment, summary_sql.CURRENT_ENROLLMENT),
+    "current_enrollment": (jobs.current_enrollment, "FROM current_enrollments"),
     "backfill_primary": (jobs.backfill_primary, summary_sql.BACKFILL_PRIMARY),
     "backfill_secondary": (jobs.backfill_secondary, summary_sql.BACKFILL_SECONDARY),
     "width_overflow_values": (jobs.width_overflow_values, summary_sql.WIDTH_OVERFLOW_VALUES),
     "attributes_in_scope": (jobs.attributes_in_scope, store_sql.ATTRIBUTES_IN_SCOPE),
-    "attribute_duplicate_audit": (jobs.attribute_duplicate_audit, store_sql.ATTRIBUTE_DUPLICATE_AUDIT),
-    "duplicate_details": (jobs.duplicate_details, store_sql.DUPLICATE_DETAILS),
-    "ghost_duplicate_ids": (jobs.ghost_duplicate_ids, store_sql.GHOST_DUPLICATE_IDS),
+    "attribute_duplicate_audit": (jobs.attribute_duplicate_audit, "FROM duplicate_keys"),
+    "duplicate_details": (jobs.duplicate_details, "FROM duplicate_rows"),
+    "ghost_duplicate_ids": (jobs.ghost_duplicate_ids, "FROM ghost_rows"),
     "ghost_duplicate_removal": (jobs.ghost_duplicate_removal, store_sql.GHOST_DUPLICATE_REMOVAL),
     "null_attribute_purge": (jobs.null_attribute_purge, store_sql.NULL_ATTRIBUTE_PURGE),
     "attribute_store_cleanup": (jobs.attribute_store_cleanup, store_sql.ATTRIBUTE_STORE_CLEANUP),

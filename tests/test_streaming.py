@@ -97,3 +97,13 @@ def test_summary_stream_over_batches_matches_batch_pass(spark):
         return old, new
 
     assert split(streamed) == split(batch)
+
+
+def test_folder_of_part_files_equals_batch(spark):
+    folder = f"{tempfile.mkdtemp(prefix='parts-')}/daily_attendance.parquet"
+    read_table(spark, tables_dir("odd"), "daily_attendance").repartition(5).write.parquet(folder)
+    duck = duck_for(tables_dir("odd"))
+    totals = daily_stream.daily_absence_stream_totals(spark, {"daily_attendance": folder})
+    assert_same_rows(totals, duck, daily_sql.DAILY_ABSENCE_STREAM_TOTALS)
+    merged = daily_stream.daily_correction_stream_merge(spark, {"daily_attendance": folder})
+    assert_same_rows(merged, duck, daily_sql.DAILY_CORRECTED_FEED)
