@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +16,8 @@ from rollbook.llm.common import hash_bitmap, in_bitmap, maybe_in, read_documents
 
 #: Bytes of the gram that names the bucket of a string.
 GRAM = 50
+#: Strings in a part of a run, about the root of the most that a run can have.
+PART = 12
 BASE = 0x9E3779B97F4A7C15 | 1
 BYTES = np.random.default_rng(1).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 #: Bits of the bitmaps that spare rows from a shuffle.
@@ -60,19 +62,46 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
 class Strings:
     """The strings of a fixed length in a text, as runs that share a bucket.
 
-    The bucket of a string is its gram with the smallest hash. Equal strings have equal
-    buckets at equal places, wherever they stand. A run is the starts ``start`` to
-    ``start + n - 1``; ``whole`` is the hash of all bytes that its strings cover.
+    The bucket of a string hashes bytes that equal strings have at equal places, wherever
+    they stand. A run is the starts ``start`` to ``start + n - 1``; ``gram`` is the place
+    of its gram with the smallest hash and ``whole`` the hash of all bytes it covers.
     """
 
     hashes: Hashes
+    length: int
     start: np.ndarray
     n: np.ndarray
+    gram: np.ndarray
     bucket: np.ndarray
-    whole: np.ndarray
+
+    @property
+    def whole(self) -> np.ndarray:
+        return self.hashes.of(self.start, self.start + self.n - 1 + self.length).view(np.int64)
+
+    def where(self, wanted: np.ndarray) -> Strings:
+        kept = (x[wanted] for x in (self.start, self.n, self.gram, self.bucket))
+        return Strings(self.hashes, self.length, *kept)
+
+    def starts(self) -> np.ndarray:
+        """The start of every string."""
+        return np.repeat(self.start - np.cumsum(self.n) + self.n, self.n) + np.arange(self.n.sum())
+
+    def parts(self) -> Strings:
+        """The same strings in shorter runs, cut at fixed distances from the gram.
+
+        A part's bucket is the hash of the bytes that all strings at its distances share.
+        """
+        start, gram = self.starts(), np.repeat(self.gram, self.n)
+        near = (gram - start) // PART * PART
+        first = np.flatnonzero(np.diff(gram, prepend=-1) | np.diff(near, prepend=-1))
+        n = np.diff(np.append(first, len(start)))
+        start, gram, near = start[first], gram[first], near[first]
+        shared = self.hashes.of(gram - near, gram - near - PART + 1 + self.length)
+        return Strings(self.hashes, self.length, start, n, gram, shared.view(np.int64))
 
 
 def strings(text: bytes | None, length: int) -> Strings | None:
+    """All strings of a text, in the buckets of their grams with the smallest hash."""
     if text is None or len(text) < length:
         return None
     hashes = Hashes(text)
@@ -85,9 +114,9 @@ def strings(text: bytes | None, length: int) -> Strings | None:
     if width > span:
         least = np.minimum(least[: span - width], least[width - span :])
     at = (least & np.uint64(0xFFFFFFFFFF)).astype(np.int64)
-    start = np.concatenate(([0], np.flatnonzero(np.diff(at)) + 1))
+    start = np.flatnonzero(np.diff(at, prepend=-1))
     n = np.diff(np.append(start, len(at)))
-    return Strings(hashes, start, n, grams[at[start]].view(np.int64), hashes.of(start, start + n - 1 + length).view(np.int64))
+    return Strings(hashes, length, start, n, at[start], grams[at[start]].view(np.int64))
 
 
 def place_hash(text_hash: int, row: int, start: np.ndarray) -> np.ndarray:
@@ -104,8 +133,9 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     Strings are sorted into buckets by their smallest gram. First the buckets are
     counted; only strings in buckets met twice go on, as runs of neighbours. Runs that
-    repeat as a whole are settled by counting them. What is left, the edges of repeats,
-    is settled string by string, with one copy of each different run.
+    repeat as a whole are settled by counting them. One copy of each different run in a
+    bucket with several is cut into parts, which are settled alike. What is then left,
+    the few strings around the edges of repeats, is settled string by string.
 
     Null and empty texts have nothing to remove. Rows that repeat an id and its text, or
     texts under null ids, repeat each other like any other documents.
@@ -113,13 +143,7 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     id_hash = F.xxhash64(id_col)
     source = docs.select(row_key(id_col, text_col).alias("key"), id_hash.alias("row"), F.col(text_col).cast("binary").alias("text"))
     context = docs.sparkSession.sparkContext
-
-    def runs(text: bytes | None, text_hash: int, row: int, buckets: np.ndarray | None):
-        found = strings(text, length)
-        if found is None:
-            return None
-        chosen = slice(None) if buckets is None else np.flatnonzero(in_bitmap(buckets, found.bucket))
-        return found, chosen, place_hash(text_hash, row, found.start[chosen])
+    key_type = source.schema["key"].dataType.simpleString()
 
     def count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,52 +157,53 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     )
     buckets = context.broadcast(hash_bitmap(met_twice.select("bucket"), BITMAP))
 
-    def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch.column(0)
-            for i, (text_hash, row, text) in enumerate(zip(keys.field(1).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True)):
-                got = runs(text.as_py(), text_hash, row, buckets.value)
-                if got and len(got[2]):
-                    found, chosen, place = got
-                    yield pa.RecordBatch.from_arrays(
-                        [keys.take(pa.array([i] * len(place))), *(pa.array(x[chosen]) for x in (found.start, found.n, found.bucket, found.whole)), pa.array(place)],
-                        ["key", "start", "n", "bucket", "whole", "place"],
-                    )
-
-    key_type = source.schema["key"].dataType.simpleString()
-    listed = saved(source.mapInArrow(list_runs, f"key {key_type}, start bigint, n bigint, bucket bigint, whole bigint, place bigint"), "repeat_runs")
-    classes = saved(listed.groupBy("bucket", "whole").agg(F.count("*").alias("copies"), F.min("place").alias("place")), "run_classes")
-    mixed_buckets = classes.groupBy("bucket").count().where("count > 1").select("bucket")
-    places = context.broadcast(hash_bitmap(classes.join(mixed_buckets, "bucket", "left_semi").select("place"), BITMAP))
-
-    def list_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch.column(0)
-            for i, (text_hash, row, text) in enumerate(zip(keys.field(1).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True)):
-                got = runs(text.as_py(), text_hash, row, buckets.value)
-                if not got or not len(got[2]):
-                    continue
-                found, chosen, place = got
-                open_runs = in_bitmap(places.value, place)
-                start, n = found.start[chosen][open_runs], found.n[chosen][open_runs]
-                if len(start):
-                    at = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
-                    yield pa.RecordBatch.from_arrays(
-                        [keys.take(pa.array([i] * len(at))), pa.array(at), pa.array(found.hashes.of(at, at + length).view(np.int64))],
-                        ["key", "start", "hash"],
-                    )
-
-    edges = saved(source.mapInArrow(list_strings, f"key {key_type}, start bigint, hash bigint"), "repeat_strings")
+    def listed(columns: str, label: str, describe: Callable[[Strings, Callable], dict[str, np.ndarray]]) -> DataFrame:
+        """Save what ``describe`` gives for each text's strings in buckets met twice."""
+
+        def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                keys = batch.column(0)
+                for i, (text_hash, row, text) in enumerate(zip(keys.field(1).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True)):
+                    if (found := strings(text.as_py(), length)) is None:
+                        continue
+                    found = found.where(in_bitmap(buckets.value, found.bucket))
+                    if len(found.start):
+                        out = describe(found, partial(place_hash, text_hash, row))
+                        if n := len(out["start"]):
+                            yield pa.RecordBatch.from_pydict({"key": keys.take(pa.array([i] * n)), **out})
+
+        return saved(source.mapInArrow(rows, f"key {key_type}, {columns}"), label)
+
+    def described(found: Strings, place: Callable) -> dict[str, np.ndarray]:
+        return {"start": found.start, "n": found.n, "bucket": found.bucket, "whole": found.whole, "place": place(found.start)}
+
+    def settled(runs: DataFrame, label: str) -> tuple[DataFrame, Broadcast]:
+        """Runs that repeat as a whole, and where one copy of each still unclear run stands."""
+        classes = saved(runs.groupBy("bucket", "whole").agg(F.count("*").alias("copies"), F.min("place").alias("place")), f"{label}_classes")
+        unclear = classes.groupBy("bucket").count().where("count > 1").select("bucket")
+        places = hash_bitmap(classes.join(unclear, "bucket", "left_semi").select("place"), BITMAP)
+        copied = classes.where("copies > 1").select("bucket", "whole")
+        return runs.join(copied, ["bucket", "whole"], "left_semi").select("key", "start", "n"), context.broadcast(places)
+
+    def unclear_parts(found: Strings, place: Callable) -> Strings:
+        return found.where(in_bitmap(unclear_runs.value, place(found.start))).parts()
+
+    def each_string(found: Strings, place: Callable) -> dict[str, np.ndarray]:
+        parts = unclear_parts(found, place)
+        start = parts.where(in_bitmap(unclear_places.value, place(parts.start))).starts()
+        return {"start": start, "hash": found.hashes.of(start, start + length).view(np.int64)}
+
+    run_columns = "start bigint, n bigint, bucket bigint, whole bigint, place bigint"
+    copied_runs, unclear_runs = settled(listed(run_columns, "repeat_runs", described), "run")
+    parts = listed(run_columns, "repeat_parts", lambda found, place: described(unclear_parts(found, place), place))
+    copied_parts, unclear_places = settled(parts, "part")
+    edges = listed("start bigint, hash bigint", "repeat_strings", each_string)
     repeated = saved(edges.groupBy("hash").count().where("count > 1").select("hash"), "repeated_strings")
-    copied = saved(classes.where("copies > 1").select("bucket", "whole"), "repeated_runs")
     # Only strings that may be repeated are moved to meet those that are.
     again = maybe_in(context.broadcast(hash_bitmap(repeated, BITMAP)), F.col("hash"))
+    copied_strings = edges.where(again).join(repeated, "hash", "left_semi").select("key", "start", F.lit(1).cast("long").alias("n"))
     starts = saved(
-        listed.join(copied, ["bucket", "whole"], "left_semi")
-        .select("key", "start", "n")
-        .union(edges.where(again).join(repeated, "hash", "left_semi").select("key", "start", F.lit(1).cast("long")))
-        .groupBy("key")
-        .agg(F.collect_set(F.struct("start", "n")).alias("runs")),
+        copied_runs.union(copied_parts).union(copied_strings).groupBy("key").agg(F.collect_set(F.struct("start", "n")).alias("runs")),
         "repeated_starts",
     )
     cut = F.arrow_udf(lambda texts, found: removed(texts, found, length), "struct<kept: binary, n_removed: bigint, n_spans: bigint>")
