@@ -161,16 +161,18 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         """Save what ``describe`` gives for each text's strings in buckets met twice."""
 
         def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                keys = batch.column(0)
+            for batch in (whole.slice(at, 512) for whole in batches for at in range(0, len(whole), 512)):
+                keys, found_in, out = batch.column(0), [], []
                 for i, (text_hash, row, text) in enumerate(zip(keys.field(1).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True)):
                     if (found := strings(text.as_py(), length)) is None:
                         continue
                     found = found.where(in_bitmap(buckets.value, found.bucket))
                     if len(found.start):
-                        out = describe(found, partial(place_hash, text_hash, row))
-                        if n := len(out["start"]):
-                            yield pa.RecordBatch.from_pydict({"key": keys.take(pa.array([i] * n)), **out})
+                        out.append(describe(found, partial(place_hash, text_hash, row)))
+                        found_in.append(np.full(len(out[-1]["start"]), i))
+                if out:
+                    together = {name: np.concatenate([one[name] for one in out]) for name in out[0]}
+                    yield pa.RecordBatch.from_pydict({"key": keys.take(pa.array(np.concatenate(found_in))), **together})
 
         return saved(source.mapInArrow(rows, f"key {key_type}, {columns}"), label)
 
