@@ -11,11 +11,24 @@ import re
 from array import array
 from functools import lru_cache
 
+import numpy as np
 from tokenizers import Tokenizer
 
 cut = re.compile(r"\s*\S+|\s+").findall
+#: A space or line end behind other white space, where no text may be cut.
+run_of_spaces = re.compile(r"\s[ \n]").search
 #: White space to Python but not to every tokenizer; a text with it is encoded whole.
 unclear = re.compile("[\x1c-\x1f\x85]").search
+#: A word after one space; such pieces may be encoded together with line ends between them.
+plain = re.compile(r" \S+").fullmatch
+TOGETHER = 64
+
+
+def words(text: str) -> list[str]:
+    """``text`` cut before its spaces and line ends, in the fastest way it allows."""
+    if "\0" in text or run_of_spaces(text):
+        return cut(text)
+    return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
 
 
 class PieceEncoder:
@@ -30,6 +43,9 @@ class PieceEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.with_text = with_text
+        line_end = self.tokenizer.encode("\n", add_special_tokens=False).ids
+        #: The id of a line end, where the vocabulary has one.
+        self.line_end = line_end[0] if len(line_end) == 1 else None
         self.most_pieces = most_pieces
         self.ids: dict[str, bytes] = {}
         self.text: dict[str, str] = {}
@@ -45,6 +61,8 @@ class PieceEncoder:
             now.update((p, before[p]) for p in met if before)
         if not (unmet := list(new - met)):
             return
+        if self.line_end is not None and not self.with_text:
+            unmet = self.learn_together(unmet)
         found = [e.ids for e in self.tokenizer.encode_batch_fast(unmet, add_special_tokens=False)]
         self.ids.update(zip(unmet, (array("I", ids).tobytes() for ids in found), strict=True))
         if self.with_text:
@@ -52,9 +70,26 @@ class PieceEncoder:
             spaced = (t + " " if ids else "" for t, ids in zip(texts, found, strict=True))
             self.text.update(zip(unmet, spaced, strict=True))
 
+    def learn_together(self, pieces: list[str]) -> list[str]:
+        """Encode plain pieces many at a time, which is faster; returns those left to do."""
+        alone = [p for p in pieces if plain(p)]
+        left = [p for p in pieces if not plain(p)]
+        groups = [alone[at : at + TOGETHER] for at in range(0, len(alone), TOGETHER)]
+        encoded = self.tokenizer.encode_batch_fast(["\n".join(g) for g in groups], add_special_tokens=False)
+        for group, encoding in zip(groups, encoded, strict=True):
+            ids = np.array(encoding.ids, dtype="<u4")
+            ends = np.flatnonzero(ids == self.line_end).tolist()
+            if len(ends) != len(group) - 1:  # a token of the vocabulary took a line end in
+                left += group
+                continue
+            data = ids.tobytes()
+            spans = zip([0, *(4 * end + 4 for end in ends)], [*(4 * end for end in ends), len(data)], strict=True)
+            self.ids.update(zip(group, (data[a:b] for a, b in spans), strict=True))
+        return left
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
-        pieces = [[text] if unclear(text) else cut(text) for text in texts]
+        pieces = [[text] if unclear(text) else words(text) for text in texts]
         self.learn(set().union(*pieces))
         return [b"".join(map(self.ids.__getitem__, p)) for p in pieces]
 
