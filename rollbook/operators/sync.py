@@ -76,9 +76,13 @@ def chosen_value(
     )
 
 
-def _judged(store: DataFrame, choices: DataFrame, collation: str | None = None) -> DataFrame:
-    """The store with ``_new``: the value each row would take, NULL when unchanged."""
-    return store.join(choices, KEY, "left").withColumn(
+def _judged(
+    store: DataFrame, choices: DataFrame, collation: str | None = None, how: str = "left"
+) -> DataFrame:
+    """The store with ``_new``: the value each row would take, NULL when unchanged.
+
+    An inner join leaves out the rows that no candidate is offered for."""
+    return store.join(choices, KEY, how).withColumn(
         "_new", chosen_value(F.col("value"), F.col("_top"), F.col("_runner_up"), collation)
     )
 
@@ -90,7 +94,7 @@ def update_changed(
     insert_only: Sequence[int] = (),
 ) -> DataFrame:
     """Stored rows the sync overwrites: custom_id, key, old value, new value, stamp."""
-    judged = _judged(store, candidate_choices(candidates, insert_only))
+    judged = _judged(store, candidate_choices(candidates, insert_only), how="inner")
     return judged.where(F.col("_new").isNotNull()).select(
         "custom_id",
         "person_id",
@@ -196,7 +200,7 @@ def preview_changes(
     Columns: action, custom_id, person_id, attribute_id, last_name, first_name,
     old_value, new_value. The store is not touched.
     """
-    judged = _judged(store, candidate_choices(candidates, insert_only))
+    judged = _judged(store, candidate_choices(candidates, insert_only), how="inner")
     updates = judged.where(F.col("_new").isNotNull()).select(
         F.lit("update").alias("action"),
         "custom_id",

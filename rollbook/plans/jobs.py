@@ -5,7 +5,7 @@ Every job takes ``(spark, tables)`` where ``tables`` is a folder holding
 parameters with the defaults of a normal run. Jobs whose result is a new table
 (a store snapshot, a cleaned feed) write it to a fresh folder under the session's
 checkpoint directory and return it read back from there; report jobs return a lazy
-DataFrame.
+DataFrame, over a reconciled summary written in the same way where they need one.
 """
 
 from __future__ import annotations
@@ -39,8 +39,16 @@ def _conflicts(spark: SparkSession, tables: Tables) -> DataFrame:
     return reconcile.conflicting_records(_extracted(spark, tables))
 
 
-def _reconciled(spark: SparkSession, tables: Tables) -> DataFrame:
-    return reconcile.reconcile_summary(_extracted(spark, tables))
+def _reconciled(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
+    """The reconciled summary, written once so that a job's later steps read few rows."""
+    reconciled = reconcile.reconcile_summary(_extracted(spark, tables))
+    return write_snapshot(reconciled, output or new_location(spark, "reconciled"))
+
+
+def _summary_letter_store(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The stored rows that the summary pass may touch."""
+    letter_ids = [a.attribute_id for a in attributes.SUMMARY_LETTER]
+    return read_table(spark, tables, "custom_student").where(F.col("attribute_id").isin(letter_ids))
 
 
 def _summary_candidates(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -86,7 +94,7 @@ def promote_secondary(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def reconcile_summary(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """The reconciled summary, written so later passes of a run reuse it."""
-    return write_snapshot(_reconciled(spark, tables), output or new_location(spark, "reconciled"))
+    return _reconciled(spark, tables, output)
 
 
 def reconcile_dropped_students(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -97,9 +105,7 @@ def reconcile_dropped_students(spark: SparkSession, tables: Tables) -> DataFrame
 def reconcile_rule_matches(spark: SparkSession, tables: Tables) -> DataFrame:
     """Per conflicting student: which rules keep it and how many rows it ends with."""
     extracted = _extracted(spark, tables)
-    return reconcile.rule_matches(
-        reconcile.conflicting_records(extracted), reconcile.reconcile_summary(extracted)
-    )
+    return reconcile.rule_matches(reconcile.conflicting_records(extracted), _reconciled(spark, tables))
 
 
 def conflict_review_report(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -129,7 +135,7 @@ def update_changed(
 ) -> DataFrame:
     """Stored letter rows the summary pass overwrites, with old and new value."""
     return sync.update_changed(
-        read_table(spark, tables, "custom_student"),
+        _summary_letter_store(spark, tables),
         _summary_candidates(spark, tables),
         run_ts,
         insert_only=attributes.insert_only_ids(attributes.SUMMARY_LETTER),
@@ -142,7 +148,7 @@ def insert_missing(
     """New letter rows the summary pass adds (row ids are assigned when written)."""
     district = single_district(read_table(spark, tables, "district_setting"))
     return sync.insert_missing(
-        read_table(spark, tables, "custom_student"),
+        _summary_letter_store(spark, tables),
         _summary_candidates(spark, tables),
         run_ts,
         district,
@@ -152,7 +158,7 @@ def insert_missing(
 def refresh_change_preview(spark: SparkSession, tables: Tables) -> DataFrame:
     """Dry run of the summary pass; the store is not written."""
     return sync.preview_changes(
-        read_table(spark, tables, "custom_student"),
+        _summary_letter_store(spark, tables),
         _summary_candidates(spark, tables),
         insert_only=attributes.insert_only_ids(attributes.SUMMARY_LETTER),
     )
@@ -161,14 +167,14 @@ def refresh_change_preview(spark: SparkSession, tables: Tables) -> DataFrame:
 def ambiguous_letter_keys(spark: SparkSession, tables: Tables) -> DataFrame:
     """Keys the summary pass offers several different values for."""
     return sync.ambiguous_keys(
-        _summary_candidates(spark, tables), read_table(spark, tables, "custom_student")
+        _summary_candidates(spark, tables), _summary_letter_store(spark, tables)
     )
 
 
 def _pass_job(spark: SparkSession, tables: Tables, which: str, run_ts: dt.datetime,
               output: str | None) -> DataFrame:
     inputs = RefreshInputs.load(spark, tables)
-    reconciled = reconcile.reconcile_summary(reconcile.extract_summary(inputs.summary))
+    reconciled = _reconciled(spark, tables)
     if which == "summary":
         spec = attributes.SUMMARY_LETTER
         candidates = refresh_plan.summary_candidates(reconciled, inputs.person, inputs.identity)

@@ -85,3 +85,11 @@ def test_null_purge_keeps_a_single_scan(spark):
     catalog = read_table(spark, tables_dir("sf0.001"), "attribute_catalog")
     plan = plan_of(hygiene.purge_null_values(store, catalog))
     assert "Exchange" not in plan
+
+
+@pytest.mark.parametrize("name", ["update_changed", "insert_missing", "refresh_change_preview", "ambiguous_letter_keys"])
+def test_sync_reports_read_only_letter_rows_of_the_store(spark, name):
+    plan = plan_of(getattr(jobs, name)(spark, tables_dir("sf0.001")))
+    stores = [part for part in plan.split("Scan parquet")[1:] if "custom_student.parquet" in part]
+    assert stores and all("In(attribute_id, [" in part for part in stores)
+    assert "attendance_summary.parquet" not in plan  # read once, when it was reconciled
