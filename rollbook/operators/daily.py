@@ -180,3 +180,59 @@ def summary_daily_discrepancy(
         .cast("decimal(20,4)")
         .alias("difference"),
     )
+
+
+def absence_streaks(daily: DataFrame) -> DataFrame:
+    """Unbroken runs of full-day absences per person and calendar, single days included.
+
+    A day counts by the delivery that :func:`corrected_feed` keeps; it is absent from an
+    absence of 1 on. A day with less, or without a row, ends the run. Days of a run differ
+    from their place among the person's absent days by the same number, which groups them.
+    """
+    days = daily.groupBy(*DAY_KEY).agg(
+        F.max(F.struct("loaded_at", "absence"))["absence"].alias("_absence"),
+        F.max("attendance_date").alias("_date"),
+    )
+    place = F.row_number().over(Window.partitionBy("person_id", "calendar_id").orderBy("day_no"))
+    return (
+        days.where(F.col("_absence") >= 1)
+        .withColumn("_run", F.col("day_no") - place)
+        .groupBy("person_id", "calendar_id", "_run")
+        .agg(
+            F.min("day_no").alias("first_day"),
+            F.count(F.lit(1)).alias("days"),
+            F.min_by("_date", "day_no").alias("first_date"),
+            F.max_by("_date", "day_no").alias("last_date"),
+        )
+        .drop("_run")
+    )
+
+
+def enrollment_calendar_overlap(daily: DataFrame, enrollment: DataFrame) -> DataFrame:
+    """Students whose current enrollments of one service type span several calendars of a school.
+
+    A backfill sums their absences over all these calendars but divides by the greatest day
+    number of any (``pooled_days``); ``scheduled_days`` adds up each calendar's own.
+    """
+    enrolled = (
+        current_enrollment(enrollment)
+        .where(F.col("service_type").isin("P", "S"))
+        .select("service_type", "person_id", "calendar_id")
+        .distinct()
+    )
+    per_calendar = (
+        daily.where(F.col("student_number").isNotNull())
+        .groupBy("person_id", "student_number", "school", "calendar_id")
+        .agg(F.sum("absence").alias("_absent"), F.max("day_no").alias("_last_day"))
+    )
+    return (
+        per_calendar.join(enrolled, ["person_id", "calendar_id"])
+        .groupBy("service_type", "person_id", "student_number", "school")
+        .agg(
+            F.count(F.lit(1)).alias("calendars"),
+            F.sum("_absent").cast("decimal(19,4)").alias("absent_total"),
+            F.max("_last_day").alias("pooled_days"),
+            F.sum("_last_day").alias("scheduled_days"),
+        )
+        .where(F.col("calendars") > 1)
+    )

@@ -1,9 +1,8 @@
 """Attribute-store hygiene: scope, duplicate audits, ghost removal and NULL purge.
 
-A screen's attributes are the catalog rows of one ``object``. The set of in-scope
-attribute ids is tiny compared with the store, so it is collected once behind a size
-check and applied as an ``attribute_id IN (...)`` filter, which Parquet scans push
-down; a catalog too large for that falls back to a semi-join.
+A screen's attributes are the catalog rows of one ``object``: one id per field that
+people fill in on that screen, whatever the number of students. The ids are collected
+once and applied as an ``attribute_id IN (...)`` filter, which Parquet scans push down.
 
 Ghosted duplicates are later copies of a row that repeats the same person (the
 current identity's), the same attribute *name* (two ids can share a name) and an
@@ -15,13 +14,12 @@ persons without a current identity are left alone. The keep-the-earliest rule is
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import text_key
 
 LETTER_SCREEN = "Attendance Letter Information"  # catalog object of the letter screen
-SCOPE_ID_LIMIT = 10_000  # largest id list applied as a literal filter
 
 
 def scope_catalog(catalog: DataFrame, screen: str = LETTER_SCREEN) -> DataFrame:
@@ -29,46 +27,24 @@ def scope_catalog(catalog: DataFrame, screen: str = LETTER_SCREEN) -> DataFrame:
     return catalog.where(F.col("object") == screen).select("attribute_id", "name")
 
 
-def scope_ids(catalog: DataFrame, screen: str = LETTER_SCREEN) -> list[int] | None:
-    """In-scope attribute ids, or None when there are more than :data:`SCOPE_ID_LIMIT`."""
-    rows = (
-        scope_catalog(catalog, screen)
-        .select("attribute_id")
-        .distinct()
-        .limit(SCOPE_ID_LIMIT + 1)
-        .collect()
-    )
-    if len(rows) > SCOPE_ID_LIMIT:
-        return None
+def scope_ids(catalog: DataFrame, screen: str = LETTER_SCREEN) -> list[int]:
+    """Attribute ids of the screen's fields, ascending."""
+    rows = scope_catalog(catalog, screen).select("attribute_id").distinct().collect()
     return sorted(r["attribute_id"] for r in rows)
 
 
-_UNSET: list[int] = []
-
-
 def in_scope(
-    store: DataFrame, catalog: DataFrame, screen: str = LETTER_SCREEN, ids: list[int] | None = _UNSET
+    store: DataFrame, catalog: DataFrame, screen: str = LETTER_SCREEN, ids: list[int] | None = None
 ) -> DataFrame:
     """Store rows whose attribute belongs to ``screen``; columns unchanged.
 
     ``ids`` may pass :func:`scope_ids` already collected.
     """
-    if ids is _UNSET:
-        ids = scope_ids(catalog, screen)
-    if ids is not None:
-        return store.where(F.col("attribute_id").isin(ids))
-    return store.join(
-        scope_catalog(catalog, screen).select("attribute_id").distinct(), "attribute_id", "left_semi"
-    ).select(*store.columns)
-
-
-def in_scope_flag(catalog: DataFrame, screen: str = LETTER_SCREEN) -> Column | None:
-    ids = scope_ids(catalog, screen)
-    return None if ids is None else F.col("attribute_id").isin(ids)
+    return store.where(F.col("attribute_id").isin(scope_ids(catalog, screen) if ids is None else ids))
 
 
 def duplicate_keys(
-    store: DataFrame, catalog: DataFrame, screen: str = LETTER_SCREEN, ids: list[int] | None = _UNSET
+    store: DataFrame, catalog: DataFrame, screen: str = LETTER_SCREEN, ids: list[int] | None = None
 ) -> DataFrame:
     """In-scope (person_id, attribute_id) holding two or more rows, with ``att_count``."""
     return (
@@ -93,8 +69,6 @@ def duplicate_details(
     dups = duplicate_keys(store, catalog, screen, ids)
     rows = in_scope(store, catalog, screen, ids).join(dups, ["person_id", "attribute_id"])
     names = scope_catalog(catalog, screen).select("attribute_id", F.col("name").alias("attribute"))
-    if ids is not None:
-        names = F.broadcast(names)  # at most SCOPE_ID_LIMIT rows
     owners = person.select("person_id", "current_identity_id").where(
         F.col("current_identity_id").isNotNull()
     )
@@ -137,17 +111,9 @@ def remove_rows(store: DataFrame, doomed: DataFrame) -> DataFrame:
     return store.join(doomed.select("custom_id"), "custom_id", "left_anti").select(*store.columns)
 
 
-def null_value_rows(store: DataFrame, catalog: DataFrame, screen: str = LETTER_SCREEN) -> DataFrame:
-    """In-scope rows with a NULL value (an empty string is not NULL)."""
-    return in_scope(store, catalog, screen).where(F.col("value").isNull())
-
-
 def purge_null_values(store: DataFrame, catalog: DataFrame, screen: str = LETTER_SCREEN) -> DataFrame:
-    """``store`` without in-scope rows whose value is NULL."""
-    flag = in_scope_flag(catalog, screen)
-    if flag is not None:
-        return store.where(~(flag & F.col("value").isNull()))
-    return remove_rows(store, null_value_rows(store, catalog, screen))
+    """``store`` without in-scope rows whose value is NULL (an empty string is not)."""
+    return store.where(~(F.col("attribute_id").isin(scope_ids(catalog, screen)) & F.col("value").isNull()))
 
 
 def clean_store(

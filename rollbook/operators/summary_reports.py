@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import text_key
+from rollbook.operators.attributes import current_persons
+from rollbook.operators.backfill import current_enrollment
 
 # Integer letter fields and the widths of their text.
 INTEGER_FIELDS: tuple[tuple[int, str, int], ...] = (
@@ -93,17 +95,16 @@ def orphan_summary_students(
 
 def backfill_gaps(
     reconciled: DataFrame,
-    daily: DataFrame,
+    totals: DataFrame,
     primary: DataFrame,
     secondary: DataFrame,
 ) -> DataFrame:
     """Students needing a backfill that get none, per block, with the reason.
 
-    ``primary`` and ``secondary`` are the backfill figures of the same run.
+    ``totals`` holds the daily totals per student from which ``primary`` and ``secondary``,
+    the backfill figures of the same run, were made.
     """
-    fed = daily.where(F.col("student_number").isNotNull()).select(
-        text_key("student_number").alias("_sn")
-    ).distinct().withColumn("_fed", F.lit(True))
+    fed = totals.select("_sn").distinct().withColumn("_fed", F.lit(True))
 
     def gaps(needs: F.Column, block: str, figures: DataFrame) -> DataFrame:
         wanted = (
@@ -128,3 +129,33 @@ def backfill_gaps(
     return gaps(F.col("primary_school").isNull(), "primary", primary).unionByName(
         gaps(F.col("secondary_school_id").isNull(), "secondary", secondary)
     )
+
+
+def shared_student_numbers(
+    reconciled: DataFrame, person: DataFrame, identity: DataFrame, enrollment: DataFrame
+) -> DataFrame:
+    """Persons given letter values under a student number that another person also carries.
+
+    ``persons`` counts all who carry the number, with or without a current identity;
+    ``enrolled`` tells whether the person has a current enrollment that letters report on.
+    """
+    carried = person.where(F.col("student_number").isNotNull()).select(
+        "person_id", "student_number", text_key("student_number").alias("_sn")
+    )
+    shared = carried.groupBy("_sn").agg(F.count(F.lit(1)).alias("persons")).where(F.col("persons") > 1)
+    summarised = reconciled.where(F.col("student_number").isNotNull()).select(text_key("student_number").alias("_sn"))
+    enrolled = (
+        current_enrollment(enrollment)
+        .where(F.col("service_type").isin("P", "S"))
+        .select("person_id", F.lit(True).alias("_enrolled"))
+        .distinct()
+    )
+    return (
+        carried.join(shared, "_sn")
+        .join(summarised, "_sn", "left_semi")
+        .join(current_persons(person, identity), "person_id", "left_semi")
+        .join(enrolled, "person_id", "left")
+        .select(
+            "person_id", "student_number", "persons", F.coalesce("_enrolled", F.lit(False)).alias("enrolled")
+        )
+    )

@@ -169,3 +169,45 @@ SELECT school, attendance_date, count(*) AS rows,
        count(*) FILTER (WHERE absence > 0) AS absent_rows,
        CAST(coalesce(sum(absence), 0) AS DECIMAL(19,4)) AS absent_total
 FROM daily_attendance GROUP BY school, attendance_date"""
+
+
+ABSENCE_STREAKS = f"""
+WITH {_CORRECTED},
+marked AS (
+    SELECT person_id, calendar_id, day_no, coalesce(
+               lag(day_no) OVER (PARTITION BY person_id, calendar_id ORDER BY day_no) = day_no - 1, FALSE
+           ) AS follows
+    FROM corrected WHERE absence >= 1
+),
+numbered AS (
+    SELECT *, count(*) FILTER (WHERE NOT follows) OVER (
+        PARTITION BY person_id, calendar_id ORDER BY day_no) AS streak
+    FROM marked
+),
+dates AS (
+    SELECT person_id, calendar_id, day_no, max(attendance_date) AS date FROM daily_attendance GROUP BY ALL
+)
+SELECT person_id, calendar_id, CAST(min(day_no) AS INTEGER) AS first_day, count(*) AS days,
+       min_by(date, day_no) AS first_date, max_by(date, day_no) AS last_date
+FROM numbered JOIN dates USING (person_id, calendar_id, day_no)
+GROUP BY person_id, calendar_id, streak"""
+
+ENROLLMENT_CALENDAR_OVERLAP = """
+WITH enrolled AS (
+    SELECT *, max(start_date) OVER (PARTITION BY person_id, calendar_id, service_type) AS newest
+    FROM (FROM enrollment UNION ALL FROM evening_enrollment)
+),
+records AS (
+    SELECT d.*, t.service_type
+    FROM (FROM daily_attendance UNION ALL FROM evening_attendance) d, (VALUES ('P'), ('S')) t(service_type)
+    WHERE student_number IS NOT NULL AND (person_id, calendar_id, t.service_type) IN (
+        SELECT (person_id, calendar_id, service_type) FROM enrolled WHERE start_date = newest AND end_date IS NULL)
+),
+calendars AS (
+    SELECT service_type, person_id, student_number, school, calendar_id, sum(absence) AS absent, max(day_no) AS days
+    FROM records GROUP BY ALL
+)
+SELECT service_type, person_id, student_number, school, count(*) AS calendars,
+       CAST(sum(absent) AS DECIMAL(19,4)) AS absent_total, max(days) AS pooled_days,
+       CAST(sum(days) AS BIGINT) AS scheduled_days
+FROM calendars GROUP BY ALL HAVING count(*) > 1"""

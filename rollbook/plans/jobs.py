@@ -265,6 +265,12 @@ def refresh_change_counts(
     return refresh_plan.change_counts(run)
 
 
+def backfill_change_preview(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Dry run of the two backfill passes after the summary pass; the store is not written."""
+    inputs = RefreshInputs.load(spark, tables)
+    return refresh_plan.backfill_preview(refresh_plan.refresh(spark, inputs), inputs.person, inputs.identity)
+
+
 def restamped_letter_keys(
     spark: SparkSession,
     tables: Tables,
@@ -308,15 +314,25 @@ def orphan_summary_students(spark: SparkSession, tables: Tables) -> DataFrame:
     )
 
 
+def shared_student_numbers(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Persons given letter values under a student number that others carry too."""
+    return summary_reports.shared_student_numbers(
+        _reconciled(spark, tables),
+        read_table(spark, tables, "person"),
+        read_table(spark, tables, "person_identity"),
+        read_table(spark, tables, "enrollment"),
+    )
+
+
 def backfill_gaps(spark: SparkSession, tables: Tables) -> DataFrame:
     """Students needing a backfill that get none, with the reason."""
     reconciled = _reconciled(spark, tables)
     daily = read_table(spark, tables, "daily_attendance")
     enrollment = read_table(spark, tables, "enrollment")
-    totals = backfill.daily_student_totals(daily)
+    totals = write_snapshot(backfill.daily_student_totals(daily), new_location(spark, "daily-totals"))
     return summary_reports.backfill_gaps(
         reconciled,
-        daily,
+        totals,
         backfill.backfill_primary(daily, reconciled, enrollment, totals),
         backfill.backfill_secondary(daily, reconciled, enrollment, totals),
     )
@@ -344,6 +360,14 @@ def tied_current_enrollments(spark: SparkSession, tables: Tables) -> DataFrame:
     return backfill.tied_current_enrollments(read_table(spark, tables, "enrollment"))
 
 
+def enrollment_calendar_overlap(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Students enrolled in several calendars of a school, day and evening programs together."""
+    return daily_ops.enrollment_calendar_overlap(
+        read_table(spark, tables, "daily_attendance").unionByName(read_table(spark, tables, "evening_attendance")),
+        read_table(spark, tables, "enrollment").unionByName(read_table(spark, tables, "evening_enrollment")),
+    )
+
+
 def enrollment_without_daily(spark: SparkSession, tables: Tables) -> DataFrame:
     """Current primary and secondary enrollments without daily records."""
     return daily_ops.enrollment_without_daily(
@@ -406,6 +430,11 @@ def chronic_absence_candidates(
     return daily_ops.chronic_absence_candidates(corrected, threshold)
 
 
+def absence_streaks(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Unbroken runs of full-day absences per student and calendar."""
+    return daily_ops.absence_streaks(read_table(spark, tables, "daily_attendance"))
+
+
 def calendar_day_profile(spark: SparkSession, tables: Tables) -> DataFrame:
     """Per calendar and school: days, dates, students and rows of the daily feed."""
     return daily_ops.calendar_day_profile(read_table(spark, tables, "daily_attendance"))

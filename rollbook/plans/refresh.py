@@ -28,7 +28,7 @@ import datetime as dt
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.formats import audit_stamp
@@ -91,10 +91,15 @@ class RefreshInputs:
 
 @dataclass
 class RefreshRun:
-    """The new store (lazy) and one row per change: (pass, attribute_id, action)."""
+    """The new store, one row per change, and what each pass offered for absent keys; all lazy.
+
+    ``changes`` has pass, action, custom_id (NULL for rows this run inserted), person_id,
+    attribute_id, old_value and new_value. ``offers`` has the pass and its candidates.
+    """
 
     store: DataFrame
     changes: DataFrame
+    offers: DataFrame
 
 
 def summary_candidates(reconciled: DataFrame, person: DataFrame, identity: DataFrame) -> DataFrame:
@@ -114,14 +119,14 @@ def backfill_candidates(
 
 def _through_passes(
     rows: DataFrame, choices: list[DataFrame], stamp, first: int, collation: str | None = None
-) -> tuple[DataFrame, list[tuple[int, str]]]:
+) -> DataFrame:
     """Apply passes ``first``.. in order to ``rows``; returns the rows after the last
-    pass and, per applied pass, a flag telling whether it changed the row.
+    pass with, per applied pass ``k``, the value before it (``_old<k>``) and the value it
+    gave (``_new<k>``, NULL if it left the row alone).
 
     All choice tables are keyed like the store, so the joins share one partitioning
     of ``rows``: the rows are shuffled once however many passes follow.
     """
-    flags = []
     for k in range(first, len(choices)):
         picked = choices[k].select(
             *KEY, F.col("_top").alias(f"_top{k}"), F.col("_runner_up").alias(f"_runner{k}")
@@ -129,23 +134,28 @@ def _through_passes(
         new = chosen_value(F.col("value"), F.col(f"_top{k}"), F.col(f"_runner{k}"), collation)
         rows = (
             rows.join(picked, KEY, "left")
-            .withColumn(f"_changed{k}", new.isNotNull())
-            .withColumn("updated_at", F.when(new.isNotNull(), stamp).otherwise(F.col("updated_at")))
-            .withColumn("value", F.coalesce(new, F.col("value")))
+            .withColumn(f"_old{k}", F.col("value"))
+            .withColumn(f"_new{k}", new)
+            .withColumn("updated_at", F.when(F.col(f"_new{k}").isNotNull(), stamp).otherwise(F.col("updated_at")))
+            .withColumn("value", F.coalesce(f"_new{k}", "value"))
             .drop(f"_top{k}", f"_runner{k}")
         )
-        flags.append((k, f"_changed{k}"))
-    return rows, flags
+    return rows
 
 
-def _change_rows(rows: DataFrame, flags: list[tuple[int, str]], names: list[str]) -> DataFrame | None:
-    parts = [
-        rows.where(F.col(flag)).select(
-            F.lit(names[k]).alias("pass"), "attribute_id", F.lit("update").alias("action")
+def _updates(rows: DataFrame, names: list[str], first: int, custom_id: Column) -> DataFrame:
+    """One row per value that a pass from ``first`` on changed, read off in one scan of ``rows``."""
+    steps = F.array(
+        *(
+            F.struct(F.lit(name).alias("pass"), F.col(f"_old{k}").alias("old_value"), F.col(f"_new{k}").alias("new_value"))
+            for k, name in list(enumerate(names))[first:]
         )
-        for k, flag in flags
-    ]
-    return _union(parts)
+    )
+    return (
+        rows.select(custom_id.alias("custom_id"), *KEY, F.inline(steps))
+        .where(F.col("new_value").isNotNull())
+        .select("pass", F.lit("update").alias("action"), "custom_id", *KEY, "old_value", "new_value")
+    )
 
 
 def _union(parts: list[DataFrame]) -> DataFrame | None:
@@ -245,9 +255,11 @@ def refresh(
     others = inputs.store.where(~in_scope).select(*STORE_COLUMNS)
     start = next_id(inputs.store, "custom_id")
 
-    stored, flags = _through_passes(letters, choices, stamp, 0, collation)
+    stored = _through_passes(letters, choices, stamp, 0, collation)
     kept = [stored.select(*STORE_COLUMNS)]
-    changes = [_change_rows(stored, flags, names)]
+    changes = [_updates(stored, names, 0, F.col("custom_id"))]
+    offers = []
+    no_id = F.lit(None).cast("bigint")
 
     # Candidates whose key the input store lacks: one pass over the store's keys for
     # all three passes, written because every later step starts from it.
@@ -261,6 +273,7 @@ def refresh(
         wanted = absent.where(F.col("_pass") == k)
         if earlier is not None:
             wanted = wanted.join(earlier, KEY, "left_anti")
+        offers.append(wanted.withColumn("pass", F.lit(name)).drop("_pass"))
         new_rows = write_snapshot(
             assign_ids(
                 wanted.select(F.col("identity_person_id").alias("person_id"), "attribute_id", "value")
@@ -276,15 +289,13 @@ def refresh(
         keys = new_rows.select(*KEY)
         earlier = keys if earlier is None else earlier.unionByName(keys)
         changes.append(new_rows.select(
-            F.lit(name).alias("pass"), "attribute_id", F.lit("insert").alias("action")))
-        later, later_flags = _through_passes(new_rows, choices, stamp, k + 1, collation)
+            F.lit(name).alias("pass"), F.lit("insert").alias("action"), no_id.alias("custom_id"), *KEY,
+            F.lit(None).cast("string").alias("old_value"), F.col("value").alias("new_value")))
+        later = _through_passes(new_rows, choices, stamp, k + 1, collation)
         kept.append(later.select(*STORE_COLUMNS))
-        if later_flags:
-            changes.append(_change_rows(later, later_flags, names))
-    return RefreshRun(
-        store=others.unionByName(_union(kept)),
-        changes=_union([c for c in changes if c is not None]),
-    )
+        if k + 1 < len(plan):
+            changes.append(_updates(later, names, k + 1, no_id))
+    return RefreshRun(store=others.unionByName(_union(kept)), changes=_union(changes), offers=_union(offers))
 
 
 def single_pass(
@@ -339,6 +350,34 @@ def change_counts(run: RefreshRun) -> DataFrame:
     )
 
 
+def backfill_preview(run: RefreshRun, person: DataFrame, identity: DataFrame) -> DataFrame:
+    """Every update and insert of the two backfill passes, with the student's current names.
+
+    Where several persons offer the same new row, the names are those of the lowest identity.
+    """
+    owners = person.select("person_id", F.col("current_identity_id").alias("identity_id"))
+    names = identity.select("identity_id", "last_name", "first_name")
+    backfills = F.col("pass").isin("primary", "secondary")
+    columns = ["pass", "action", "custom_id", *KEY, "last_name", "first_name", "old_value", "new_value"]
+    updates = (
+        run.changes.where(backfills & (F.col("action") == "update"))
+        .join(owners, "person_id")
+        .join(names, "identity_id")
+        .select(*columns)
+    )
+    inserts = (
+        run.offers.where(backfills)
+        .join(owners, "person_id")
+        .groupBy("pass", F.col("identity_person_id").alias("person_id"), "attribute_id", F.col("value").alias("new_value"))
+        .agg(F.min(F.struct("identity_id", "last_name", "first_name")).alias("_names"))
+        .select(
+            "*", "_names.last_name", "_names.first_name", F.lit("insert").alias("action"),
+            F.lit(None).cast("bigint").alias("custom_id"), F.lit(None).cast("string").alias("old_value"),
+        )
+    )
+    return updates.unionByName(inserts.select(*columns))
+
+
 def restamped_keys(first: DataFrame, second: DataFrame, run_ts2: dt.datetime) -> DataFrame:
     """Rows a second refresh writes again: stamped ``run_ts2`` in ``second``.
 

@@ -39,6 +39,9 @@ TABLE_DDL: dict[str, str] = {
     "attribute_catalog": "attribute_id int, name string, object string",
     "district_setting": "district_id int, school_year int, term_label string",
 }
+# Evening programs deliver tables of their own in the same form.
+TABLE_DDL["evening_attendance"] = TABLE_DDL["daily_attendance"]
+TABLE_DDL["evening_enrollment"] = TABLE_DDL["enrollment"]
 
 SUMMARY_COLUMNS: list[str] = [
     "student_number",

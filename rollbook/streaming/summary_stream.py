@@ -1,15 +1,15 @@
-"""Apply summary rows to the attribute store as they arrive, micro-batch by micro-batch.
+"""Apply summary rows to the attribute store as they arrive, in any order and any batches.
 
-Reconciliation never looks beyond one student number, so a micro-batch only needs
-the students it touches: it appends its rows to the table of received summary rows
-(partitioned by a hash bucket of the student number, so a batch reads only the
-buckets it touches), re-reconciles every received row of those students, and upserts their letter values
-against the current store. Only the rows a batch changes are written, as one
-changelog part per batch (replays overwrite their own part); the current store is
-the base store with, per row id, its latest version from the parts. A student whose
-rows are split over batches is written once per batch with the rows known so far,
-so values written from an earlier, incomplete picture stay when a later batch makes
-the student vanish.
+Reconciliation never looks beyond one student number, so a micro-batch only needs the
+students it touches. It appends its rows to the table of received summary rows (split by
+a hash bucket of the student number, so a batch reads only the buckets it touches),
+reconciles all rows received so far of those students, and writes the outcome as one part;
+a replayed batch overwrites its own part. A student's newest outcome replaces all earlier
+ones, also where no rule keeps the student any longer.
+
+The store takes the newest outcomes in one upsert pass after the available rows have been
+read. So each stored row is judged once, against the store as it was given, and the result
+is that of a single run over all rows, however they were split over files and batches.
 """
 
 from __future__ import annotations
@@ -23,31 +23,53 @@ from rollbook.functions.text import text_key
 from rollbook.operators.attributes import SUMMARY_LETTER
 from rollbook.operators.reconcile import extract_summary, reconcile_summary
 from rollbook.plans.refresh import DEFAULT_RUN_TS, RefreshInputs, single_pass, summary_candidates
-from rollbook.sources.schemas import STORE_COLUMNS, SUMMARY_COLUMNS
-from rollbook.sources.tables import Tables, new_location, read_stream
+from rollbook.sources.schemas import SUMMARY_COLUMNS, schema_of
+from rollbook.sources.tables import Tables, new_location, read_stream, write_snapshot
 from rollbook.streaming.changelog import BATCH_COLUMN, read_parts, run_available
 
 RECEIVED_BUCKETS = 64  # hash buckets of student numbers in the table of received rows
 
 
-def current_store(spark: SparkSession, base: DataFrame, changes: str, upto: int | None = None) -> DataFrame:
-    """The base store with the latest changed version of each row applied.
+def reconcile_batch(spark: SparkSession, batch: DataFrame, batch_id: int, received: str, outcomes: str) -> None:
+    """Save the batch's rows, and what becomes of its students given all rows up to now.
 
-    Only the changelog (rows some batch wrote) is grouped by id; the base store is
-    filtered against the changed ids with an anti-join, so it is not regrouped.
+    Rows without a student number reach no person's letters and are left out.
     """
-    parts = read_parts(spark, changes)
-    if parts is None:
-        return base.select(*STORE_COLUMNS)
-    if upto is not None:
-        parts = parts.where(F.col(BATCH_COLUMN) <= upto)
-    rest = [c for c in STORE_COLUMNS if c != "custom_id"]
-    newest = F.max_by(F.struct(*rest), F.col(BATCH_COLUMN)).alias("_row")
-    latest = parts.groupBy("custom_id").agg(newest).select(
-        "custom_id", *[F.col(f"_row.{c}").alias(c) for c in rest]
+    keyed = (
+        batch.select(*SUMMARY_COLUMNS)
+        .where(F.col("student_number").isNotNull())
+        .withColumn("student", text_key("student_number"))
+        .withColumn("bucket", F.pmod(F.xxhash64("student"), F.lit(RECEIVED_BUCKETS)))
+    )
+    part = f"{received}/{BATCH_COLUMN}={batch_id}"
+    keyed.write.mode("overwrite").partitionBy("bucket").parquet(part)
+    touched = keyed.select("student", "bucket").distinct()
+    # At most RECEIVED_BUCKETS values: read only the buckets this batch touches.
+    buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
+    if not buckets:
+        return
+    known = (
+        spark.read.parquet(received)
+        .where((F.col(BATCH_COLUMN) <= batch_id) & F.col("bucket").isin(buckets))
+        .join(touched, "student", "left_semi")
+        .select(*SUMMARY_COLUMNS)
+    )
+    kept = reconcile_summary(extract_summary(known)).select(
+        text_key("student_number").alias("student"), F.struct(*SUMMARY_COLUMNS).alias("summary")
     )
-    untouched = base.select(*STORE_COLUMNS).join(latest.select("custom_id"), "custom_id", "left_anti")
-    return untouched.unionByName(latest)
+    touched.select("student").join(kept, "student", "left").write.mode("overwrite").parquet(
+        f"{outcomes}/{BATCH_COLUMN}={batch_id}"
+    )
+
+
+def newest_outcomes(spark: SparkSession, outcomes: str) -> DataFrame:
+    """The reconciled summary as of the last batch."""
+    parts = read_parts(spark, outcomes)
+    if parts is None:
+        return spark.createDataFrame([], schema_of("attendance_summary"))
+    last = parts.groupBy("student").agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
+    newest = parts.join(last, ["student", BATCH_COLUMN], "left_semi")
+    return newest.where(F.col("summary").isNotNull()).select("summary.*")
 
 
 def summary_stream_refresh(
@@ -58,51 +80,22 @@ def summary_stream_refresh(
     output: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the summary into the store; returns the store after all available rows."""
-    base_dir = None if checkpoint and output else new_location(spark, "stream-summary")
+    """Stream the summary into the store; returns the store after all available rows.
+
+    A later call with the same ``checkpoint`` and ``output`` goes on where this one ended.
+    """
+    base_dir = new_location(spark, "stream-summary")
     checkpoint = checkpoint or f"{base_dir}/checkpoint"
     output = output or f"{base_dir}/table"
-    received, changes = f"{output}/received", f"{output}/changes"
-    inputs = RefreshInputs.load(spark, tables)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.select(*SUMMARY_COLUMNS).withColumn(
-            "bucket", F.pmod(F.xxhash64(text_key("student_number")), F.lit(RECEIVED_BUCKETS))
-        )
-        keyed.write.mode("overwrite").partitionBy("bucket").parquet(
-            f"{received}/{BATCH_COLUMN}={batch_id}"
-        )
-        touched = (
-            keyed.where(F.col("student_number").isNotNull())
-            .select(text_key("student_number").alias("_sn"), "bucket")
-            .distinct()
-        )
-        # At most RECEIVED_BUCKETS values: read only the buckets this batch touches.
-        buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
-        known = (
-            spark.read.parquet(received)
-            .where((F.col(BATCH_COLUMN) <= batch_id) & F.col("bucket").isin(buckets))
-            .withColumn("_sn", text_key("student_number"))
-            .join(touched.select("_sn"), "_sn", "left_semi")
-            .select(*SUMMARY_COLUMNS)
-        )
-        reconciled = reconcile_summary(extract_summary(known))
-        store = current_store(spark, inputs.store, changes, upto=batch_id - 1)
-        state = RefreshInputs(
-            summary=known, daily=inputs.daily, enrollment=inputs.enrollment, person=inputs.person,
-            identity=inputs.identity, store=store, district_id=inputs.district_id,
-        )
-        candidates = summary_candidates(reconciled, inputs.person, inputs.identity)
-        result = single_pass(spark, state, candidates, SUMMARY_LETTER, run_ts)
-        result.changed.unionByName(result.inserts).select(*STORE_COLUMNS).write.mode(
-            "overwrite"
-        ).parquet(f"{changes}/{BATCH_COLUMN}={batch_id}")
-
+    received, outcomes = f"{output}/received", f"{output}/outcomes"
     feed = read_stream(spark, tables, "attendance_summary", max_files_per_trigger)
     run_available(
         lambda: feed.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(apply)
+        .foreachBatch(lambda batch, batch_id: reconcile_batch(spark, batch, batch_id, received, outcomes))
         .trigger(availableNow=True)
         .start()
     )
-    return current_store(spark, inputs.store, changes)
+    inputs = RefreshInputs.load(spark, tables)
+    candidates = summary_candidates(newest_outcomes(spark, outcomes), inputs.person, inputs.identity)
+    result = single_pass(spark, inputs, candidates, SUMMARY_LETTER, run_ts)
+    return write_snapshot(result.store, f"{base_dir}/store")

@@ -20,6 +20,8 @@ TABLES = [
     "custom_student",
     "attribute_catalog",
     "district_setting",
+    "evening_attendance",
+    "evening_enrollment",
 ]
 
 

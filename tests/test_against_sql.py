@@ -61,6 +61,9 @@ CASES = {
     "orphan_summary_students": (jobs.orphan_summary_students, daily_sql.ORPHAN_SUMMARY_STUDENTS),
     "summary_block_profile": (jobs.summary_block_profile, daily_sql.SUMMARY_BLOCK_PROFILE),
     "backfill_gaps": (jobs.backfill_gaps, daily_sql.BACKFILL_GAPS),
+    "absence_streaks": (jobs.absence_streaks, daily_sql.ABSENCE_STREAKS),
+    "enrollment_calendar_overlap": (jobs.enrollment_calendar_overlap, daily_sql.ENROLLMENT_CALENDAR_OVERLAP),
+    "shared_student_numbers": (jobs.shared_student_numbers, summary_sql.SHARED_STUDENT_NUMBERS),
     "pass_value_conflicts": (jobs.pass_value_conflicts, summary_sql.PASS_VALUE_CONFLICTS),
 }
 
@@ -77,3 +80,10 @@ def ducks():
 def test_job_matches_sql(spark, ducks, name, dataset):
     job, sql = CASES[name]
     assert_same_rows(job(spark, tables_dir(dataset)), ducks[dataset], sql)
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_review_listing_is_in_name_order(spark, dataset):
+    names = [(r.last_name, r.first_name, r.student_number) for r in
+             jobs.conflict_review_report(spark, tables_dir(dataset)).collect()]
+    assert names == sorted(names, key=lambda row: [(text is not None, text or "") for text in row])

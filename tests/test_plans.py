@@ -23,7 +23,8 @@ LAZY_JOBS = [
     "summary_daily_discrepancy", "hidden_open_enrollments", "tied_current_enrollments",
     "enrollment_without_daily", "daily_without_enrollment", "daily_snapshot_as_of",
     "daily_duplicate_records", "student_absence_totals", "school_attendance_rates",
-    "chronic_absence_candidates", "calendar_day_profile", "approx_students_per_school",
+    "chronic_absence_candidates", "calendar_day_profile", "absence_streaks",
+    "enrollment_calendar_overlap", "shared_student_numbers", "approx_students_per_school",
     "approx_rate_quantiles_by_school", "absence_letter_sample", "attributes_in_scope",
     "attribute_duplicate_audit", "duplicate_details", "ghost_duplicate_ids",
     "attribute_scope_profile", "district_stamp_anomalies", "orphan_store_rows",
@@ -65,6 +66,11 @@ def test_scope_filter_is_pushed_to_the_scan(spark):
     assert "PushedFilters: [In(attribute_id, [4122,4123,4124," in plan
 
 
+def test_gaps_read_the_daily_feed_only_for_its_totals(spark):
+    plan = plan_of(jobs.backfill_gaps(spark, tables_dir("sf0.001")))
+    assert "daily_attendance.parquet" not in plan  # read once, when the totals were written
+
+
 def test_cutoff_is_pushed_to_the_scan(spark):
     plan = plan_of(jobs.daily_snapshot_as_of(spark, tables_dir("sf0.001")))
     assert "LessThanOrEqual(loaded_at" in plan

@@ -73,6 +73,17 @@ def test_summary_stream_in_one_batch_equals_summary_pass(spark):
     assert sorted(out.collect()) == sorted(batch.collect())
 
 
+def test_summary_stream_gives_the_batch_result_for_students_split_over_batches(spark):
+    folder = f"{tempfile.mkdtemp(prefix='summary-')}/attendance_summary.parquet"
+    # Rows are dealt out one by one, so a student's rows arrive in different micro-batches.
+    read_table(spark, tables_dir("odd"), "attendance_summary").repartition(3).write.parquet(folder)
+    names = ("daily_attendance", "enrollment", "person", "person_identity", "custom_student", "district_setting")
+    tables = {name: f"{tables_dir('odd')}/{name}.parquet" for name in names} | {"attendance_summary": folder}
+    streamed = summary_stream.summary_stream_refresh(spark, tables, max_files_per_trigger=1)
+    batch = jobs.summary_attribute_sync(spark, tables_dir("odd"))
+    assert sorted(map(str, streamed.collect())) == sorted(map(str, batch.collect()))
+
+
 def test_summary_stream_over_batches_matches_batch_pass(spark):
     folder = tempfile.mkdtemp(prefix="summary-feed-")
     source = read_table(spark, tables_dir("sf0.001"), "attendance_summary")
