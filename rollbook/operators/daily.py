@@ -236,3 +236,48 @@ def enrollment_calendar_overlap(daily: DataFrame, enrollment: DataFrame) -> Data
         )
         .where(F.col("calendars") > 1)
     )
+
+
+def letter_summary_rebuild(daily: DataFrame, enrollment: DataFrame, person: DataFrame) -> DataFrame:
+    """Letter figures of every enrolled student from daily records alone, one row per person.
+
+    The primary block is the calendar of the latest current ``P`` enrollment. The secondary
+    block is the ``S`` calendar with the lowest rate; a person with several of them attends
+    ``Central``, and without a ``P`` calendar the one with the highest rate is the primary block.
+    """
+    absent = F.sum(F.coalesce("absence", F.lit(0))).cast("decimal(19,4)")
+    figures = (
+        corrected_feed(daily)
+        .groupBy("person_id", "calendar_id")
+        .agg(absent.alias("absent_days"), F.max("day_no").alias("scheduled_days"), F.max("school").alias("school"))
+        .withColumn("rate", _rate(F.col("absent_days"), F.col("scheduled_days")))
+    )
+    enrolled = (
+        current_enrollment(enrollment)
+        .where(F.col("service_type").isin("P", "S"))
+        .select("person_id", "calendar_id", "service_type", "start_date")
+        .distinct()
+    )
+    fields = ["school", "rate", "absent_days", "scheduled_days"]
+    is_primary, is_secondary = F.col("service_type") == "P", F.col("service_type") == "S"
+    newest = F.when(is_primary, F.struct("start_date", -F.col("calendar_id")))
+    by_rate = F.when(is_secondary, F.struct("rate", -F.col("calendar_id")))
+    blocks = (
+        enrolled.join(figures, ["person_id", "calendar_id"])
+        .withColumn("block", F.struct(*fields))
+        .groupBy("person_id")
+        .agg(
+            F.max_by("block", newest).alias("primary"),
+            F.min_by("block", by_rate).alias("secondary"),
+            F.max_by("block", by_rate).alias("highest"),
+            F.count_if(is_secondary).alias("programs"),
+        )
+    )
+    several = F.col("programs") > 1
+    central = {name: F.when(several, F.col(name).withField("school", F.lit("Central"))) for name in ("secondary", "highest")}
+    named = blocks.withColumn("primary", F.coalesce("primary", central["highest"])).withColumn(
+        "secondary", F.coalesce(central["secondary"], "secondary")
+    )
+    return named.join(person.select("person_id", "student_number"), "person_id", "left").select(
+        "person_id", "student_number", *(F.col(f"{b}.{f}").alias(f"{b}_{f}") for b in ("primary", "secondary") for f in fields)
+    )

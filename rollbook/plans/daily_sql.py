@@ -211,3 +211,41 @@ SELECT service_type, person_id, student_number, school, count(*) AS calendars,
        CAST(sum(absent) AS DECIMAL(19,4)) AS absent_total, max(days) AS pooled_days,
        CAST(sum(days) AS BIGINT) AS scheduled_days
 FROM calendars GROUP BY ALL HAVING count(*) > 1"""
+
+LETTER_SUMMARY_REBUILD = f"""
+WITH {_CORRECTED},
+figures AS (
+    SELECT person_id, calendar_id, CAST(sum(coalesce(absence, 0)) AS DECIMAL(19,4)) AS absent, max(day_no) AS days,
+           CASE WHEN max(day_no) <> 0 THEN 1 - CAST(sum(coalesce(absence, 0)) AS DOUBLE) / max(day_no) END AS rate,
+           max(school) AS school
+    FROM corrected GROUP BY person_id, calendar_id
+),
+enrolled AS (
+    SELECT *, max(start_date) OVER (PARTITION BY person_id, calendar_id, service_type) AS newest FROM enrollment
+),
+calendars AS (
+    SELECT DISTINCT person_id, calendar_id, service_type, start_date FROM enrolled
+    WHERE start_date = newest AND end_date IS NULL AND service_type IN ('P', 'S')
+),
+ranked AS (
+    SELECT *, count(*) OVER (PARTITION BY person_id, service_type) AS n, row_number() OVER (
+               PARTITION BY person_id, service_type
+               ORDER BY CASE service_type WHEN 'P' THEN start_date END DESC,
+                        CASE service_type WHEN 'P' THEN calendar_id END, rate NULLS FIRST, calendar_id DESC) AS place
+    FROM calendars JOIN figures USING (person_id, calendar_id)
+),
+firsts AS (
+    SELECT * FROM ranked WHERE service_type = 'P' AND place = 1
+    UNION ALL
+    SELECT * FROM ranked WHERE service_type = 'S' AND n > 1 AND place = n
+       AND person_id NOT IN (SELECT person_id FROM ranked WHERE service_type = 'P')
+)
+SELECT k.person_id, p.student_number,
+       CASE a.service_type WHEN 'S' THEN 'Central' ELSE a.school END AS primary_school, a.rate AS primary_rate,
+       a.absent AS primary_absent_days, a.days AS primary_scheduled_days,
+       CASE WHEN b.n > 1 THEN 'Central' ELSE b.school END AS secondary_school, b.rate AS secondary_rate,
+       b.absent AS secondary_absent_days, b.days AS secondary_scheduled_days
+FROM (SELECT DISTINCT person_id FROM ranked) k
+LEFT JOIN person p USING (person_id)
+LEFT JOIN firsts a ON a.person_id = k.person_id
+LEFT JOIN ranked b ON b.person_id = k.person_id AND b.service_type = 'S' AND b.place = 1"""

@@ -435,6 +435,12 @@ def absence_streaks(spark: SparkSession, tables: Tables) -> DataFrame:
     return daily_ops.absence_streaks(read_table(spark, tables, "daily_attendance"))
 
 
+def letter_summary_rebuild(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Letter figures from daily records alone, for nights without a summary."""
+    names = ("daily_attendance", "enrollment", "person")
+    return daily_ops.letter_summary_rebuild(*(read_table(spark, tables, name) for name in names))
+
+
 def calendar_day_profile(spark: SparkSession, tables: Tables) -> DataFrame:
     """Per calendar and school: days, dates, students and rows of the daily feed."""
     return daily_ops.calendar_day_profile(read_table(spark, tables, "daily_attendance"))

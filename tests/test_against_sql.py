@@ -61,6 +61,7 @@ CASES = {
     "orphan_summary_students": (jobs.orphan_summary_students, daily_sql.ORPHAN_SUMMARY_STUDENTS),
     "summary_block_profile": (jobs.summary_block_profile, daily_sql.SUMMARY_BLOCK_PROFILE),
     "backfill_gaps": (jobs.backfill_gaps, daily_sql.BACKFILL_GAPS),
+    "letter_summary_rebuild": (jobs.letter_summary_rebuild, daily_sql.LETTER_SUMMARY_REBUILD),
     "absence_streaks": (jobs.absence_streaks, daily_sql.ABSENCE_STREAKS),
     "enrollment_calendar_overlap": (jobs.enrollment_calendar_overlap, daily_sql.ENROLLMENT_CALENDAR_OVERLAP),
     "shared_student_numbers": (jobs.shared_student_numbers, summary_sql.SHARED_STUDENT_NUMBERS),
