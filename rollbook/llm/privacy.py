@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 TERM = re.compile(r"[^\W\d_]{3,}")
 SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
+HASHES = pa.list_(pa.int64())
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 
@@ -60,41 +62,78 @@ def signed_hash(text: str) -> int:
     return xxh64_intdigest(text) - (1 << 63)
 
 
-def context_terms(text: str, start: int, end: int, n_terms: int, reach: int = 200) -> list[str]:
-    """The ``n_terms`` words before and after a span, no further than ``reach`` characters."""
-    before = TERM.findall(text, max(0, start - reach), start)[-n_terms:]
-    return [w.lower() for w in before + TERM.findall(text, end, end + reach)[:n_terms]]
+def free_terms(text: str) -> Iterator[re.Match]:
+    """The words that are not part of an email address; other personal data has no letters."""
+    addresses, start, end = emails(text), 0, 0
+    for word in TERM.finditer(text):
+        while end < word.end():
+            start, end = next(addresses, (len(text), len(text)))
+        if word.start() < start:
+            yield word
 
 
-def scan(batches: Iterator[pa.RecordBatch], n_terms: int) -> Iterator[pa.RecordBatch]:
-    pair = pa.list_(pa.struct([("entity", pa.int64()), ("term", pa.int64())]))
+def entity_hashes(text: str, spans: list[tuple[str, int, int]]) -> list[int]:
+    return list({signed_hash(kind + text[start:end].lower()) for kind, start, end in spans})
+
+
+def term_hashes(text: str) -> list[int]:
+    return [signed_hash(w) for w in {w.lower() for w in set(TERM.findall(text))}]
+
+
+def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        spans, pairs = [], []
+        spans, entities = [], []
         for text in batch.column(1):
             text = text.as_py() or ""
             found = base_spans(text)
             spans.append([{"kind": k, "start": s, "end": e} for k, s, e in found])
-            near = {
-                (signed_hash(kind + text[s:e].lower()), signed_hash(term))
-                for kind, s, e in found
-                for term in context_terms(text, s, e, n_terms)
-            }
-            pairs.append([{"entity": e, "term": t} for e, t in near])
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, pa.list_(SPAN)), pa.array(pairs, pair)], ["key", "base", "pairs"])
+            entities.append(entity_hashes(text, found))
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, pa.list_(SPAN)), pa.array(entities, HASHES)], ["key", "base", "entities"])
 
 
-def disclosing_terms(docs: DataFrame, scanned: DataFrame, text_col: str, min_texts: int, disclosure: float) -> DataFrame:
-    """Terms that give an entity away: ``term`` (hash) and ``share``, the greatest found.
+def chosen(lists: pa.ListArray, bitmap: np.ndarray) -> pa.ListArray:
+    """Lists of hashes without those that are surely not in the bitmap."""
+    values, offsets = lists.flatten(), lists.offsets.to_numpy()
+    kept = in_bitmap(bitmap, values.to_numpy())
+    ends = np.concatenate([[0], np.cumsum(kept)])[offsets - offsets[0]]
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values.filter(pa.array(kept)))
 
-    The share is the pointwise mutual information of term and entity over the information
-    the entity holds: 1 if the term never stands in a document without it. Counts cover all
-    documents. Pairs met in fewer than ``min_texts`` different texts tell too little.
-    """
-    pairs = scanned.select("key", F.inline("pairs")).groupBy("entity", "term").agg(
-        F.count("*").alias("together"), F.approx_count_distinct("key.text_hash", 0.01).alias("n_texts")
+
+def repeated_entities(scanned: DataFrame, n_docs: int, min_texts: int) -> DataFrame:
+    """Entities of ``min_texts`` or more different texts, with ``entity_docs`` and its magnitude ``band``."""
+    return (
+        scanned.select("key.text_hash", F.explode("entities").alias("entity"))
+        .groupBy("entity", "text_hash")
+        .agg(F.count("*").alias("n"))
+        .groupBy("entity")
+        .agg(F.sum("n").alias("entity_docs"), F.count("*").alias("n_texts"))
+        .where((F.col("n_texts") >= min_texts) & (F.col("entity_docs") < n_docs))
+        .select("entity", "entity_docs", F.floor(F.log(32.0, "entity_docs")).cast("int").alias("band"))
     )
-    pairs = saved(pairs.where(F.col("n_texts") >= min_texts), "entity_terms")
-    wanted = docs.sparkSession.sparkContext.broadcast(hash_bitmap(pairs.select("term")))
+
+
+def texts_with(docs: DataFrame, scanned: DataFrame, entities: DataFrame, text_col: str) -> DataFrame:
+    """Hashes of the ``entities`` and of all words of each document that has one of them."""
+    send = docs.sparkSession.sparkContext.broadcast
+    own = send(hash_bitmap(entities.select("entity")))
+    has_own = F.arrow_udf(lambda lists: pa.array(np.diff(chosen(lists, own.value).offsets.to_numpy()) > 0), "boolean")
+    wanted = send(hash_bitmap(scanned.where(F.size("entities") > 0).where(has_own("entities")).select("key.text_hash")))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pa.array(in_bitmap(wanted.value, batch.column(0).to_numpy())))
+            for i, text in enumerate(batch.column(1)):
+                text = text.as_py() or ""
+                found = chosen(pa.array([entity_hashes(text, base_spans(text))], HASHES), own.value)
+                if len(found.flatten()):
+                    yield pa.RecordBatch.from_arrays([batch.column(0)[i : i + 1], found, pa.array([term_hashes(text)], HASHES)], ["text_hash", "entities", "terms"])
+
+    return docs.select(F.xxhash64(text_col), text_col).mapInArrow(read, "text_hash bigint, entities array<bigint>, terms array<bigint>")
+
+
+def term_counts(docs: DataFrame, wanted_terms: DataFrame, text_col: str) -> DataFrame:
+    """``term_docs``, the number of documents that have it, for each of the wanted terms at least."""
+    wanted = docs.sparkSession.sparkContext.broadcast(hash_bitmap(wanted_terms))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,20 +142,56 @@ def disclosing_terms(docs: DataFrame, scanned: DataFrame, text_col: str, min_tex
                 words.update({w.lower() for w in set(TERM.findall(text.as_py() or ""))})
             hashes = pa.array(map(signed_hash, words), pa.int64())
             if len(hashes):
-                chosen = pa.array(in_bitmap(wanted.value, hashes.to_numpy()))
-                yield pa.RecordBatch.from_arrays([hashes, pa.array(words.values(), pa.int64())], ["term", "n"]).filter(chosen)
+                found = pa.array(in_bitmap(wanted.value, hashes.to_numpy()))
+                yield pa.RecordBatch.from_arrays([hashes, pa.array(words.values(), pa.int64())], ["term", "n"]).filter(found)
 
-    terms = docs.select(text_col).mapInArrow(count, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("term_docs"))
-    entities = (
-        scanned.select("key", F.explode(F.array_distinct("pairs.entity")).alias("entity")).groupBy("entity").agg(F.count("*").alias("entity_docs"))
-    )
+    return docs.select(text_col).mapInArrow(count, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("term_docs"))
+
+
+def disclosing_terms(docs: DataFrame, scanned: DataFrame, text_col: str, min_texts: int, disclosure: float) -> DataFrame:
+    """Terms that give an entity away: ``term`` (hash) and ``share``, the greatest found.
+
+    The share is the pointwise mutual information of term and entity over the information
+    the entity holds: 1 if the term never stands in a document without it. Counts cover all
+    documents, and a term meets an entity wherever in the document the two stand. Pairs met
+    in fewer than ``min_texts`` different texts tell too little.
+
+    Only pairs that cannot reach ``disclosure`` are left out before they are counted: even if
+    a term stands in every document of an entity, its share is too low once it is in more than
+    ``entity_docs * (n_docs / entity_docs) ** (1 - disclosure)`` documents. Entities of like
+    frequency (a band) have the limit of their most frequent one.
+    """
     n_docs = scanned.count()
+    entities = saved(repeated_entities(scanned, n_docs, min_texts), "repeated_entities")
+    texts = saved(texts_with(docs, scanned, entities, text_col), "entity_texts")
+    terms = term_counts(docs, texts.select(F.explode("terms").alias("term")), text_col)
+    terms = saved(terms.where(F.col("term_docs") >= min_texts), "term_counts")
+    bands = []
+    for band, most in entities.groupBy("band").agg(F.max("entity_docs")).collect():
+        limit = most * (n_docs / most) ** (1 - disclosure) * (1 + 1e-9)
+        own, near = entities.where(F.col("band") == band).select("entity"), terms.where(F.col("term_docs") <= limit).select("term")
+        bands.append((band, hash_bitmap(own), hash_bitmap(near)))
+    wanted = docs.sparkSession.sparkContext.broadcast(bands)
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for band, own, near in wanted.value:
+                columns = [pa.array([band] * len(batch), pa.int32()), batch.column(0), chosen(batch.column(1), own), chosen(batch.column(2), near)]
+                yield pa.RecordBatch.from_arrays(columns, ["band", "text_hash", "entities", "terms"])
+
+    pairs = (
+        texts.mapInArrow(select, "band int, text_hash bigint, entities array<bigint>, terms array<bigint>")
+        .select("band", "text_hash", "terms", F.explode("entities").alias("entity"))
+        .select("band", "text_hash", "entity", F.explode("terms").alias("term"))
+        .groupBy("band", "entity", "term")
+        .agg(F.count("*").alias("together"), F.approx_count_distinct("text_hash", 0.01).alias("n_texts"))
+        .where(F.col("n_texts") >= min_texts)
+    )
     held = F.log(F.lit(n_docs) / F.col("entity_docs"))
     shared = F.log(F.col("together") * n_docs / (F.col("term_docs") * F.col("entity_docs")))
     return (
-        pairs.join(entities, "entity")
+        pairs.join(entities, ["band", "entity"])
         .join(terms, "term")
-        .where(F.col("entity_docs") < n_docs)
         .groupBy("term")
         .agg(F.max(shared / held).alias("share"))
         .where(F.col("share") >= disclosure)
@@ -127,7 +202,6 @@ def find_private(
     docs: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
-    n_terms: int = 5,
     min_texts: int = 3,
     disclosure: float = 0.9,
     removal: float = 0.99,
@@ -137,8 +211,9 @@ def find_private(
     Returns ``key`` (the row's :func:`~rollbook.llm.common.row_key`), ``base`` (email, ip,
     card and phone spans) and ``terms`` (spans of kind ``general`` or ``removed``), all in
     code points with exclusive ends. A word is disclosing if, over the whole corpus, its
-    presence near an entity carries ``disclosure`` or more of the entity's information; from
-    ``removal`` on it is to be removed, below that generalised. See :func:`sanitised`.
+    presence in a document carries ``disclosure`` or more of an entity's information; from
+    ``removal`` on it is to be removed, below that generalised. Words inside an email address
+    go with the address and have no spans of their own. See :func:`sanitised`.
 
     Null and empty texts have no spans. Repeated rows count as documents and get equal
     results. Columns other than the two named ones are not read.
@@ -146,9 +221,7 @@ def find_private(
     key = row_key(id_col, text_col).alias("key")
     key_type = docs.select(key).schema["key"].dataType.simpleString()
     scanned = saved(
-        docs.select(key, text_col).mapInArrow(
-            lambda batches: scan(batches, n_terms), f"key {key_type}, base {SPANS}, pairs array<struct<entity: bigint, term: bigint>>"
-        ),
+        docs.select(key, text_col).mapInArrow(scan, f"key {key_type}, base {SPANS}, entities array<bigint>"),
         "personal_data",
     )
     terms = saved(disclosing_terms(docs, scanned, text_col, min_texts, disclosure), "disclosing_terms")
@@ -161,9 +234,9 @@ def find_private(
                 text = text.as_py() or ""
                 words = list(set(TERM.findall(text)))
                 hashes = pa.array([signed_hash(w.lower()) for w in words], pa.int64())
-                chosen = {words[j]: hashes[j].as_py() for j in in_bitmap(wanted.value, hashes.to_numpy()).nonzero()[0]}
-                if chosen:
-                    spans = [(chosen[m[0]], *m.span()) for m in TERM.finditer(text) if m[0] in chosen]
+                disclosing = {words[j]: hashes[j].as_py() for j in in_bitmap(wanted.value, hashes.to_numpy()).nonzero()[0]}
+                if disclosing:
+                    spans = [(disclosing[m[0]], *m.span()) for m in free_terms(text) if m[0] in disclosing]
                     found += spans
                     rows += [i] * len(spans)
             if found:

@@ -61,3 +61,18 @@ def test_disclosing_terms(make_docs):
     for row in clean.select(sanitised(F.col("text"), F.col("base"), F.col("terms")).alias("t")).collect():
         assert "ann@" not in (row.t or "") and "ebrafish" not in (row.t or "")
     assert find_private(docs.limit(0)).count() == 0
+
+
+def test_terms_disclose_from_anywhere_in_the_document(make_docs):
+    # The made-up name heads each text; the made-up address stands at its foot, but for two next to the name.
+    rng = random.Random(2)
+    words = lambda n: " ".join(rng.choice(["the", "of", "mail", "with", "that"]) for _ in range(n))
+    texts = [words(30) for _ in range(200)] + [f"Quillfeather {words(300)} quill@example.com" for _ in range(6)]
+    texts += [f"{words(9)} quillfeather quill@example.com {words(9)}" for _ in range(2)] + [f"{words(9)} Quill"]
+    # This made-up address is in most texts, so its limit for common words is another.
+    texts = [f"{t} all@example.com" if i % 4 else t for i, t in enumerate(texts)]
+    rows = {r.key.id: r for r in find_private(make_docs(texts)).collect()}
+    for i, text in enumerate(texts):
+        marked = {(text[t.start : t.end].lower(), t.kind) for t in rows[i].terms}
+        named = {("quillfeather", "removed")} if "quillfeather" in text.lower() else set()
+        assert marked == (named if i < 208 else {("quill", "general")}), text
