@@ -113,7 +113,7 @@ def repeated_entities(scanned: DataFrame, n_docs: int, min_texts: int) -> DataFr
 
 
 def texts_with(docs: DataFrame, scanned: DataFrame, entities: DataFrame, text_col: str) -> DataFrame:
-    """Hashes of the ``entities`` and of all words of each document that has one of them."""
+    """Hashes of the ``entities`` and of all words of each different text that has one of them, and its number of ``copies``."""
     send = docs.sparkSession.sparkContext.broadcast
     own = send(hash_bitmap(entities.select("entity")))
     has_own = F.arrow_udf(lambda lists: pa.array(np.diff(chosen(lists, own.value).offsets.to_numpy()) > 0), "boolean")
@@ -128,7 +128,13 @@ def texts_with(docs: DataFrame, scanned: DataFrame, entities: DataFrame, text_co
                 if len(found.flatten()):
                     yield pa.RecordBatch.from_arrays([batch.column(0)[i : i + 1], found, pa.array([term_hashes(text)], HASHES)], ["text_hash", "entities", "terms"])
 
-    return docs.select(F.xxhash64(text_col), text_col).mapInArrow(read, "text_hash bigint, entities array<bigint>, terms array<bigint>")
+    return (
+        docs.select(F.xxhash64(text_col), text_col)
+        .mapInArrow(read, "text_hash bigint, entities array<bigint>, terms array<bigint>")
+        .groupBy("text_hash")
+        .agg(F.first("entities").alias("entities"), F.first("terms").alias("terms"), F.count("*").alias("copies"))
+        .select("copies", "entities", "terms")
+    )
 
 
 def term_counts(docs: DataFrame, wanted_terms: DataFrame, text_col: str) -> DataFrame:
@@ -177,14 +183,14 @@ def disclosing_terms(docs: DataFrame, scanned: DataFrame, text_col: str, min_tex
         for batch in batches:
             for band, own, near in wanted.value:
                 columns = [pa.array([band] * len(batch), pa.int32()), batch.column(0), chosen(batch.column(1), own), chosen(batch.column(2), near)]
-                yield pa.RecordBatch.from_arrays(columns, ["band", "text_hash", "entities", "terms"])
+                yield pa.RecordBatch.from_arrays(columns, ["band", "copies", "entities", "terms"])
 
     pairs = (
-        texts.mapInArrow(select, "band int, text_hash bigint, entities array<bigint>, terms array<bigint>")
-        .select("band", "text_hash", "terms", F.explode("entities").alias("entity"))
-        .select("band", "text_hash", "entity", F.explode("terms").alias("term"))
+        texts.mapInArrow(select, "band int, copies bigint, entities array<bigint>, terms array<bigint>")
+        .select("band", "copies", "terms", F.explode("entities").alias("entity"))
+        .select("band", "copies", "entity", F.explode("terms").alias("term"))
         .groupBy("band", "entity", "term")
-        .agg(F.count("*").alias("together"), F.approx_count_distinct("text_hash", 0.01).alias("n_texts"))
+        .agg(F.sum("copies").alias("together"), F.count("*").alias("n_texts"))
         .where(F.col("n_texts") >= min_texts)
     )
     held = F.log(F.lit(n_docs) / F.col("entity_docs"))

@@ -76,3 +76,16 @@ def test_terms_disclose_from_anywhere_in_the_document(make_docs):
         marked = {(text[t.start : t.end].lower(), t.kind) for t in rows[i].terms}
         named = {("quillfeather", "removed")} if "quillfeather" in text.lower() else set()
         assert marked == (named if i < 208 else {("quill", "general")}), text
+
+
+def test_texts_of_a_pair_are_counted_exactly(spark, make_docs):
+    # Made-up name and address. A sketch of 2 ** 14 registers takes the first two texts for one.
+    text = F.concat(F.lit("Marrowfat ann@example.com "), F.col("id").cast("string"))
+    hashed = spark.range(2000).select(text.alias("text"), F.shiftrightunsigned(F.xxhash64(F.xxhash64(text)), 50).alias("register"))
+    alike = {}
+    for row in hashed.collect():
+        alike.setdefault(row.register, []).append(row.text)
+    texts = next(t[:2] for t in alike.values() if len(t) > 1) + next(t for t in alike.values() if len(t) == 1)
+    rows = find_private(make_docs([*texts, *["the mail of that"] * 60])).where(F.size("terms") > 0).collect()
+    assert {texts[r.key.id][t.start : t.end] for r in rows for t in r.terms} == {"Marrowfat"}
+    assert len(rows) == 3
