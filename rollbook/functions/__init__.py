@@ -8,9 +8,8 @@ from rollbook.functions.formats import (
     format_percent,
     format_percent_points,
     round_decimal,
-    round_to_minute,
 )
-from rollbook.functions.text import as_column, same_text, text_in, text_key
+from rollbook.functions.text import as_column, text_key
 
 __all__ = [
     "as_column",
@@ -21,8 +20,5 @@ __all__ = [
     "format_percent",
     "format_percent_points",
     "round_decimal",
-    "round_to_minute",
-    "same_text",
-    "text_in",
     "text_key",
 ]

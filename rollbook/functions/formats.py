@@ -61,9 +61,3 @@ def audit_stamp(run_ts: dt.datetime) -> dt.datetime:
     if run_ts - floor >= dt.timedelta(seconds=30):
         return floor + dt.timedelta(minutes=1)
     return floor
-
-
-def round_to_minute(col: Column | str) -> Column:
-    """Column form of :func:`audit_stamp` for TIMESTAMP_NTZ columns."""
-    shifted = as_column(col) + F.expr("INTERVAL 30 SECONDS")
-    return F.date_trunc("minute", shifted).cast("timestamp_ntz")

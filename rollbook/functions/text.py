@@ -25,13 +25,3 @@ def text_key(col: Column | str, collation: str | None = None) -> Column:
     if collation is not None:
         return F.collate(as_column(col), collation)
     return F.rtrim(as_column(col))
-
-
-def same_text(a: Column | str, b: Column | str) -> Column:
-    """``a = b`` ignoring trailing spaces; NULL when either side is NULL."""
-    return text_key(a) == text_key(b)
-
-
-def text_in(col: Column | str, values: list[str]) -> Column:
-    """Membership in a literal list, ignoring trailing spaces on the column."""
-    return text_key(col).isin([v.rstrip(" ") for v in values])

@@ -29,7 +29,7 @@ GRAM = 16
 #: Cells in each of the sketch's two rows; both rows are broadcast as 16 MB of bits.
 CELLS = 1 << 26
 #: Bytes of text that are hashed together.
-TOGETHER = 1 << 20
+TOGETHER = 1 << 18
 FACTOR = 0x9E3779B97F4A7C15
 LETTERS = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 SPACES = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])

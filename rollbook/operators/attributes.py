@@ -27,7 +27,6 @@ class LetterAttribute:
     """
 
     attribute_id: int
-    label: str
     value: Callable[[], Column]
     insert_only: bool = False
 
@@ -40,40 +39,40 @@ def _const(text: str) -> Callable[[], Column]:
     return lambda: F.lit(text)
 
 
-# Attribute ids and labels of the attendance letter screen, in screen order; the
+# Attribute ids of the attendance letter screen, in screen order; the
 # last one is the term marker, which is inserted as '1' and never updated.
 SUMMARY_LETTER: tuple[LetterAttribute, ...] = (
-    LetterAttribute(4134, "PrimarySchool", _col("primary_school")),
-    LetterAttribute(4130, "PrimeSchoolID", lambda: format_int("primary_school_id", 3)),
-    LetterAttribute(4125, "NineDatePrimary", lambda: format_date_us("primary_nine_date")),
-    LetterAttribute(4122, "ABpercentprime", lambda: format_percent("primary_rate", 6)),
-    LetterAttribute(4123, "AbsentDaysPrime", lambda: format_decimal("primary_absent_days")),
-    LetterAttribute(4124, "ScheduleDayPrime", lambda: format_int("primary_scheduled_days", 3)),
-    LetterAttribute(4539, "SecondarySchool", _col("secondary_school")),
-    LetterAttribute(4131, "SecondSchoolID", lambda: format_int("secondary_school_id", 3)),
-    LetterAttribute(4126, "NineDateSecondary", lambda: format_date_us("secondary_nine_date")),
-    LetterAttribute(4127, "ABPercentSecond", lambda: format_percent("secondary_rate", 6)),
-    LetterAttribute(4128, "AbsentDaysSecond", lambda: format_decimal("secondary_absent_days")),
-    LetterAttribute(4129, "ScheduleDaySecond", lambda: format_int("secondary_scheduled_days", 20)),
-    LetterAttribute(4132, "CurrentTerm", _const("1"), insert_only=True),
+    LetterAttribute(4134, _col("primary_school")),
+    LetterAttribute(4130, lambda: format_int("primary_school_id", 3)),
+    LetterAttribute(4125, lambda: format_date_us("primary_nine_date")),
+    LetterAttribute(4122, lambda: format_percent("primary_rate", 6)),
+    LetterAttribute(4123, lambda: format_decimal("primary_absent_days")),
+    LetterAttribute(4124, lambda: format_int("primary_scheduled_days", 3)),
+    LetterAttribute(4539, _col("secondary_school")),
+    LetterAttribute(4131, lambda: format_int("secondary_school_id", 3)),
+    LetterAttribute(4126, lambda: format_date_us("secondary_nine_date")),
+    LetterAttribute(4127, lambda: format_percent("secondary_rate", 6)),
+    LetterAttribute(4128, lambda: format_decimal("secondary_absent_days")),
+    LetterAttribute(4129, lambda: format_int("secondary_scheduled_days", 20)),
+    LetterAttribute(4132, _const("1"), insert_only=True),
 )
 
 # Figures computed from daily records for a missing primary block.
 PRIMARY_BACKFILL: tuple[LetterAttribute, ...] = (
-    LetterAttribute(4134, "PrimarySchool", _col("school")),
-    LetterAttribute(4122, "ABpercentprime", _col("att_rate")),
-    LetterAttribute(4123, "AbsentDaysPrime", _col("absent_days")),
-    LetterAttribute(4124, "ScheduleDayPrime", _col("days_scheduled")),
-    LetterAttribute(4132, "CurrentTerm", _const("1"), insert_only=True),
+    LetterAttribute(4134, _col("school")),
+    LetterAttribute(4122, _col("att_rate")),
+    LetterAttribute(4123, _col("absent_days")),
+    LetterAttribute(4124, _col("days_scheduled")),
+    LetterAttribute(4132, _const("1"), insert_only=True),
 )
 
 # Figures computed from daily records for a missing secondary block.
 SECONDARY_BACKFILL: tuple[LetterAttribute, ...] = (
-    LetterAttribute(4539, "SecondarySchool", _col("school")),
-    LetterAttribute(4127, "ABPercentSecond", _col("att_rate")),
-    LetterAttribute(4128, "AbsentDaysSecond", _col("absent_days")),
-    LetterAttribute(4129, "ScheduleDaySecond", _col("days_scheduled")),
-    LetterAttribute(4132, "CurrentTerm", _const("1"), insert_only=True),
+    LetterAttribute(4539, _col("school")),
+    LetterAttribute(4127, _col("att_rate")),
+    LetterAttribute(4128, _col("absent_days")),
+    LetterAttribute(4129, _col("days_scheduled")),
+    LetterAttribute(4132, _const("1"), insert_only=True),
 )
 
 LETTER_IDS: tuple[int, ...] = tuple(a.attribute_id for a in SUMMARY_LETTER)

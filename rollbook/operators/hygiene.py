@@ -61,11 +61,12 @@ def duplicate_details(
     person: DataFrame,
     identity: DataFrame,
     screen: str = LETTER_SCREEN,
+    ids: list[int] | None = None,
 ) -> DataFrame:
     """Every stored row of a duplicated key, with the current identity's person id and
     names, the attribute name and the key's row count. Persons without a current
     identity are left out."""
-    ids = scope_ids(catalog, screen)
+    ids = scope_ids(catalog, screen) if ids is None else ids
     dups = duplicate_keys(store, catalog, screen, ids)
     rows = in_scope(store, catalog, screen, ids).join(dups, ["person_id", "attribute_id"])
     names = scope_catalog(catalog, screen).select("attribute_id", F.col("name").alias("attribute"))
@@ -94,10 +95,16 @@ def duplicate_details(
     )
 
 
-def ghost_ids(details: DataFrame) -> DataFrame:
-    """(custom_id, kept_custom_id) of every ghosted copy among ``details`` rows."""
-    valued = details.where(F.col("value").isNotNull()).withColumn("_v", text_key("value"))
-    group = ["person_id", "attribute", "_v"]
+def ghost_ids(details: DataFrame, collation: str | None = None) -> DataFrame:
+    """(custom_id, kept_custom_id) of every ghosted copy among ``details`` rows.
+
+    Attribute names and values are compared under ``collation``, by default with case.
+    """
+    name = F.col("attribute") if collation is None else text_key("attribute", collation)
+    valued = details.where(F.col("value").isNotNull()).select(
+        "custom_id", "person_id", name.alias("_name"), text_key("value", collation).alias("_v")
+    )
+    group = ["person_id", "_name", "_v"]
     kept = valued.groupBy(*group).agg(F.min("custom_id").alias("kept_custom_id"))
     return (
         valued.join(kept, group)
@@ -111,9 +118,12 @@ def remove_rows(store: DataFrame, doomed: DataFrame) -> DataFrame:
     return store.join(doomed.select("custom_id"), "custom_id", "left_anti").select(*store.columns)
 
 
-def purge_null_values(store: DataFrame, catalog: DataFrame, screen: str = LETTER_SCREEN) -> DataFrame:
+def purge_null_values(
+    store: DataFrame, catalog: DataFrame, screen: str = LETTER_SCREEN, ids: list[int] | None = None
+) -> DataFrame:
     """``store`` without in-scope rows whose value is NULL (an empty string is not)."""
-    return store.where(~(F.col("attribute_id").isin(scope_ids(catalog, screen)) & F.col("value").isNull()))
+    scope = F.col("attribute_id").isin(scope_ids(catalog, screen) if ids is None else ids)
+    return store.where(~(scope & F.col("value").isNull()))
 
 
 def clean_store(
@@ -122,7 +132,9 @@ def clean_store(
     person: DataFrame,
     identity: DataFrame,
     screen: str = LETTER_SCREEN,
+    collation: str | None = None,
 ) -> DataFrame:
     """Remove ghosted duplicates and in-scope NULL values, both judged on ``store``."""
-    ghosts = ghost_ids(duplicate_details(store, catalog, person, identity, screen))
-    return purge_null_values(remove_rows(store, ghosts), catalog, screen)
+    ids = scope_ids(catalog, screen)
+    ghosts = ghost_ids(duplicate_details(store, catalog, person, identity, screen, ids), collation)
+    return purge_null_values(remove_rows(store, ghosts), catalog, screen, ids)

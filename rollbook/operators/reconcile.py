@@ -68,14 +68,17 @@ def conflicting_records(extracted: DataFrame) -> DataFrame:
     return _keyed(extracted).join(conflict_keys(extracted), _SN, "left_semi").drop(_SN)
 
 
-def unique_records(extracted: DataFrame) -> DataFrame:
+def unique_records(extracted: DataFrame, conflicts: DataFrame | None = None) -> DataFrame:
     """Extracted rows of students that appear once, plus rows without a number.
 
+    ``conflicts`` may pass :func:`conflicting_records` already written.
+
     Rows without a number bypass the anti-join: they can never conflict, and NULL
     join keys would all be sent to a single task.
     """
     numbered = _keyed(extracted).where(F.col(_SN).isNotNull())
-    single = numbered.join(conflict_keys(extracted), _SN, "left_anti").drop(_SN)
+    keys = conflict_keys(extracted) if conflicts is None else _keyed(conflicts).select(_SN).distinct()
+    single = numbered.join(keys, _SN, "left_anti").drop(_SN)
     return single.unionByName(extracted.where(F.col("student_number").isNull()).select(*SUMMARY_COLUMNS))
 
 
@@ -104,16 +107,17 @@ def _other_group_extreme(
     )
 
 
-def survive_latest_primary(conflicts: DataFrame) -> DataFrame:
+def survive_latest_primary(conflicts: DataFrame, collation: str | None = None) -> DataFrame:
     """Rule A: distinct rows dated later than some sibling at a different primary school.
 
     Comparisons with NULL are false: rows with a NULL school or date neither survive
     nor help another row survive. Three schools on three dates keep the two later rows.
+    School names are compared under ``collation``, by default with case.
     """
     school = "_school"
     dated = (
         _keyed(conflicts)
-        .withColumn(school, text_key("primary_school"))
+        .withColumn(school, text_key("primary_school", collation))
         .where(F.col(school).isNotNull() & F.col("primary_nine_date").isNotNull())
     )
     earliest_elsewhere = _other_group_extreme(dated, school, "primary_nine_date", smallest=True)
@@ -125,12 +129,14 @@ def survive_latest_primary(conflicts: DataFrame) -> DataFrame:
     )
 
 
-def _listed_programs(conflicts: DataFrame, programs: Sequence[str]) -> DataFrame:
-    listed = [p.rstrip(" ") for p in programs]
+def _listed_programs(conflicts: DataFrame, programs: Sequence[str], collation: str | None = None) -> DataFrame:
+    """Rows at one of ``programs``; ``_program`` is its listed name, however the row spells it."""
+    school = text_key("secondary_school", collation)
+    listed = [F.when(school == text_key(F.lit(p), collation), F.lit(p.rstrip(" "))) for p in programs]
     return (
         _keyed(conflicts)
-        .withColumn("_program", text_key("secondary_school"))
-        .where(F.col("_program").isin(listed) & F.col("secondary_rate").isNotNull())
+        .withColumn("_program", F.coalesce(*listed))
+        .where(F.col("_program").isNotNull() & F.col("secondary_rate").isNotNull())
     )
 
 
@@ -138,13 +144,14 @@ def survive_lowest_secondary(
     conflicts: DataFrame,
     programs: Sequence[str] = PROGRAMS,
     merged_name: str = MERGED_NAME,
+    collation: str | None = None,
 ) -> DataFrame:
     """Rule B: rows with a primary school whose listed program has a sibling at another
     listed program with a higher secondary rate; the program is renamed ``merged_name``.
 
     The sibling's primary block is not examined. Equal or NULL rates keep nothing.
     """
-    listed = _listed_programs(conflicts, programs)
+    listed = _listed_programs(conflicts, programs, collation)
     highest_elsewhere = _other_group_extreme(listed, "_program", "secondary_rate", smallest=False)
     return (
         listed.where(F.col("primary_school").isNotNull())
@@ -160,12 +167,13 @@ def promote_secondary(
     conflicts: DataFrame,
     programs: Sequence[str] = PROGRAMS,
     merged_name: str = MERGED_NAME,
+    collation: str | None = None,
 ) -> DataFrame:
     """Rule C: pair a row without a primary school with each sibling at another listed
     program and a lower rate. The row's secondary block becomes the primary block,
     the sibling's block stays secondary, and both schools are named ``merged_name``.
     """
-    listed = _listed_programs(conflicts, programs)
+    listed = _listed_programs(conflicts, programs, collation)
     secondary = block("secondary")
     names = [p.rstrip(" ") for p in programs]
     # Each upper row looks for partners only at the other programs: an equi-join on
@@ -198,12 +206,13 @@ def survivors(
     conflicts: DataFrame,
     programs: Sequence[str] = PROGRAMS,
     merged_name: str = MERGED_NAME,
+    collation: str | None = None,
 ) -> DataFrame:
     """Distinct union of the rows the three rules return."""
     return (
-        survive_latest_primary(conflicts)
-        .unionByName(survive_lowest_secondary(conflicts, programs, merged_name))
-        .unionByName(promote_secondary(conflicts, programs, merged_name))
+        survive_latest_primary(conflicts, collation)
+        .unionByName(survive_lowest_secondary(conflicts, programs, merged_name, collation))
+        .unionByName(promote_secondary(conflicts, programs, merged_name, collation))
         .distinct()
     )
 
@@ -212,12 +221,16 @@ def reconcile_summary(
     extracted: DataFrame,
     programs: Sequence[str] = PROGRAMS,
     merged_name: str = MERGED_NAME,
+    collation: str | None = None,
+    conflicts: DataFrame | None = None,
 ) -> DataFrame:
-    """Unique rows as they are, plus what the rules return for conflicting students."""
-    conflicts = conflicting_records(extracted)
-    return unique_records(extracted).unionByName(
-        survivors(conflicts, programs, merged_name)
-    )
+    """Unique rows as they are, plus what the rules return for conflicting students.
+
+    The conflicting rows are few and each rule reads them; ``conflicts`` may pass them
+    already written.
+    """
+    found = conflicting_records(extracted) if conflicts is None else conflicts
+    return unique_records(extracted, conflicts).unionByName(survivors(found, programs, merged_name, collation))
 
 
 def rule_matches(

@@ -77,7 +77,7 @@ def letter_print_roster(store: DataFrame, person: DataFrame, identity: DataFrame
         .join(names, "current_identity_id")
         .select(
             "person_id",
-            "student_number",
+            F.rtrim("student_number").alias("student_number"),
             "last_name",
             "first_name",
             *[name for name, _ in LETTER_COLUMNS],

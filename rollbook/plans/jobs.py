@@ -26,6 +26,7 @@ from rollbook.operators import (
     sync,
 )
 from rollbook.operators import daily as daily_ops
+from rollbook.plans import nightly
 from rollbook.plans import refresh as refresh_plan
 from rollbook.plans.refresh import DEFAULT_RUN_TS, RefreshInputs
 from rollbook.sources.tables import Tables, new_location, read_table, single_district, write_snapshot
@@ -41,8 +42,12 @@ def _conflicts(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def _reconciled(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """The reconciled summary, written once so that a job's later steps read few rows."""
-    reconciled = reconcile.reconcile_summary(_extracted(spark, tables))
-    return write_snapshot(reconciled, output or new_location(spark, "reconciled"))
+    return write_snapshot(_reconciled_rows(spark, tables), output or new_location(spark, "reconciled"))
+
+
+def _reconciled_rows(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The reconciled summary for a job that reads it once."""
+    return refresh_plan.reconcile_once(read_table(spark, tables, "attendance_summary"), new_location(spark, "conflicts"))
 
 
 def _summary_letter_store(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -174,11 +179,11 @@ def ambiguous_letter_keys(spark: SparkSession, tables: Tables) -> DataFrame:
 def _pass_job(spark: SparkSession, tables: Tables, which: str, run_ts: dt.datetime,
               output: str | None) -> DataFrame:
     inputs = RefreshInputs.load(spark, tables)
-    reconciled = _reconciled(spark, tables)
     if which == "summary":
         spec = attributes.SUMMARY_LETTER
-        candidates = refresh_plan.summary_candidates(reconciled, inputs.person, inputs.identity)
+        candidates = refresh_plan.summary_candidates(_reconciled_rows(spark, tables), inputs.person, inputs.identity)
     else:
+        reconciled = _reconciled(spark, tables)
         spec = attributes.PRIMARY_BACKFILL if which == "primary" else attributes.SECONDARY_BACKFILL
         compute = backfill.backfill_primary if which == "primary" else backfill.backfill_secondary
         candidates = refresh_plan.backfill_candidates(
@@ -571,3 +576,18 @@ def stale_letter_values(spark: SparkSession, tables: Tables) -> DataFrame:
     return store_reports.stale_letter_values(
         read_table(spark, tables, "custom_student"), _summary_candidates(spark, tables)
     )
+
+
+# --- the whole night ----------------------------------------------------------------
+
+
+def nightly_letter_run(
+    spark: SparkSession, tables: Tables, run_ts: dt.datetime = DEFAULT_RUN_TS, output: str | None = None
+) -> DataFrame:
+    """Clean and refresh the store; returns the letters that must be printed again."""
+    return nightly.nightly_letter_run(spark, tables, run_ts, output)
+
+
+def case_comparison_impact(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Stored values that come out differently if text comparison ignores case."""
+    return nightly.case_comparison_impact(spark, tables)

@@ -44,7 +44,7 @@ from rollbook.operators.attributes import (
 )
 from rollbook.operators.backfill import backfill_primary, backfill_secondary, daily_student_totals
 from rollbook.operators.ids import assign_ids, next_id
-from rollbook.operators.reconcile import extract_summary, reconcile_summary
+from rollbook.operators.reconcile import conflicting_records, extract_summary, reconcile_summary
 from rollbook.operators.sync import KEY, SyncResult, candidate_choices, chosen_value, sync_attributes
 from rollbook.sources.schemas import STORE_COLUMNS
 from rollbook.sources.tables import (
@@ -75,6 +75,8 @@ class RefreshInputs:
     identity: DataFrame
     store: DataFrame
     district_id: int
+    #: ``daily_student_totals`` already written, for several runs over the same feed.
+    daily_totals: DataFrame | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, tables: Tables, store: DataFrame | None = None) -> RefreshInputs:
@@ -165,18 +167,25 @@ def _union(parts: list[DataFrame]) -> DataFrame | None:
     return out
 
 
+def reconcile_once(summary: DataFrame, base: str, collation: str | None = None) -> DataFrame:
+    """The reconciled ``summary``; the conflicting rows are written under ``base``, since each rule reads them."""
+    extracted = extract_summary(summary)
+    conflicts = write_snapshot(conflicting_records(extracted), f"{base}/conflicts")
+    return reconcile_summary(extracted, collation=collation, conflicts=conflicts)
+
+
 def pass_candidates(
-    inputs: RefreshInputs, base: str
+    inputs: RefreshInputs, base: str, collation: str | None = None
 ) -> list[tuple[str, Sequence[LetterAttribute], Callable[[], DataFrame]]]:
     """(name, spec, candidates) of the summary, primary and secondary passes.
 
     The reconciled summary and the daily totals are written under ``base`` first,
     since every pass reads them.
     """
-    reconciled = write_snapshot(
-        reconcile_summary(extract_summary(inputs.summary)), f"{base}/reconciled"
-    )
-    totals = write_snapshot(daily_student_totals(inputs.daily), f"{base}/daily_totals")
+    reconciled = write_snapshot(reconcile_once(inputs.summary, base, collation), f"{base}/reconciled")
+    totals = inputs.daily_totals
+    if totals is None:
+        totals = write_snapshot(daily_student_totals(inputs.daily), f"{base}/daily_totals")
     return [
         ("summary", SUMMARY_LETTER,
          lambda: summary_candidates(reconciled, inputs.person, inputs.identity)),
@@ -239,14 +248,17 @@ def refresh(
     (small) candidate tables: a pass inserts for keys absent from the input store and
     from earlier passes' inserts, and later passes may update what earlier ones
     inserted. ``collation`` (e.g. ``"UTF8_LCASE_RTRIM"``) changes how stored and
-    offered values are compared; by default trailing spaces are ignored, case counts.
+    offered values and the school names in the rules are compared; by default trailing
+    spaces are ignored, case counts.
     """
     base = new_location(spark, label)
-    plan = pass_candidates(inputs, base)
+    plan = pass_candidates(inputs, base, collation)
     names = [name for name, _, _ in plan]
     offered = [write_snapshot(make(), f"{base}/{name}-candidates") for name, _, make in plan]
+    # Written, because both the stored and the inserted rows are judged by them.
     choices = [
-        candidate_choices(c, insert_only_ids(spec), collation) for c, (_, spec, _) in zip(offered, plan)
+        write_snapshot(candidate_choices(c, insert_only_ids(spec), collation), f"{base}/{name}-choices")
+        for c, (name, spec, _) in zip(offered, plan)
     ]
     stamp = ntz_literal(audit_stamp(run_ts))
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from rollbook.plans.summary_sql import RESOLVED_CTES
-
 _SCOPE = (
     "(SELECT attribute_id FROM attribute_catalog "
     "WHERE object = 'Attendance Letter Information')"
@@ -109,7 +107,8 @@ FROM wide w
 JOIN person p ON p.person_id = w.person_id
 JOIN person_identity i ON i.identity_id = p.current_identity_id"""
 
-STALE_LETTER_VALUES = f"""WITH {RESOLVED_CTES}
+#: ``offered_values`` holds the letter values of the summary pass; whoever runs this makes it.
+STALE_LETTER_VALUES = f"""
 SELECT custom_id, person_id, attribute_id, value, updated_at FROM custom_student
 WHERE attribute_id IN {_LETTER_IDS}
-  AND person_id NOT IN (SELECT person_id FROM resolved)"""
+  AND person_id NOT IN (SELECT person_id FROM offered_values)"""

@@ -8,7 +8,10 @@ from __future__ import annotations
 
 from collections import defaultdict, namedtuple
 
+import pyarrow as pa
+
 from rollbook.plans.summary_sql import SUMMARY_COLUMNS
+from tests import letters as letter_model
 
 PROGRAMS = {"Academy", "Campus"}
 Summary = namedtuple("Summary", SUMMARY_COLUMNS)
@@ -24,12 +27,17 @@ def less(a, b):
     return a is not None and b is not None and a < b
 
 
-def other_program(row, sibling):
-    mine, theirs = bare(row.secondary_school), bare(sibling.secondary_school)
-    return mine in PROGRAMS and theirs in PROGRAMS and mine != theirs
+def any_case(text):
+    return None if text is None else bare(text).lower()
+
+
+def other_program(row, sibling, same):
+    mine, theirs = same(row.secondary_school), same(sibling.secondary_school)
+    programs = {same(p) for p in PROGRAMS}
+    return mine in programs and theirs in programs and mine != theirs
 
 
-def summary_rules(rows):
+def summary_rules(rows, same=bare):
     """Rows by what becomes of them: unique, latest_primary, lowest_secondary, promoted."""
     students = defaultdict(list)
     for i, row in enumerate(rows):
@@ -41,10 +49,10 @@ def summary_rules(rows):
             out["unique"] += group
             continue
         for row in group:
-            schools = {bare(s.primary_school) for s in group if less(s.primary_nine_date, row.primary_nine_date)}
-            if row.primary_school is not None and schools - {None, bare(row.primary_school)}:
+            schools = {same(s.primary_school) for s in group if less(s.primary_nine_date, row.primary_nine_date)}
+            if row.primary_school is not None and schools - {None, same(row.primary_school)}:
                 out["latest_primary"].add(row)
-            for sibling in (s for s in group if other_program(row, s)):
+            for sibling in (s for s in group if other_program(row, s, same)):
                 if row.primary_school is not None and less(row.secondary_rate, sibling.secondary_rate):
                     out["lowest_secondary"].add(row._replace(secondary_school="Central"))
                 if row.primary_school is None and less(sibling.secondary_rate, row.secondary_rate):
@@ -67,7 +75,7 @@ def current_enrollments(rows):
     return [r for group in spans.values() for r in group if r[5] is None and r[4] == max(g[4] for g in group)]
 
 
-def duplicates(store, letters, identities):
+def duplicates(store, letters, identities, same=bare):
     """Keys stored more than once, their rows, and later copies with the row each repeats."""
     keys = defaultdict(list)
     for custom_id, person, attribute, value in store:
@@ -81,7 +89,7 @@ def duplicates(store, letters, identities):
                 owner, last, first = identities[person]
                 rows.append((owner, last, first, custom_id, letters[attribute], value, len(stored)))
                 if value is not None:
-                    copies[owner, letters[attribute], bare(value)].append(custom_id)
+                    copies[owner, letters[attribute] if same is bare else same(letters[attribute]), same(value)].append(custom_id)
     ghosts = [(i, min(ids)) for ids in copies.values() for i in ids if i != min(ids)]
     return [(*k, len(v)) for k, v in keys.items()], rows, ghosts
 
@@ -107,6 +115,7 @@ def add_models(con):
     names = {identity: rest for identity, *rest in names}
     people = con.execute("SELECT person_id, current_identity_id FROM person").fetchall()
     store = con.execute("SELECT custom_id, person_id, attribute_id, value FROM custom_student").fetchall()
+    add_letter_models(con)
     keys, rows, ghosts = duplicates(store, dict(letters), {p: names[i] for p, i in people if i in names})
     add_table(con, "duplicate_keys", "SELECT person_id, attribute_id, 1::BIGINT AS att_count FROM custom_student", keys)
     details = "person_id, '' AS last_name, '' AS first_name, custom_id, '' AS attribute, value, 1::BIGINT AS att_count"
@@ -114,7 +123,17 @@ def add_models(con):
     add_table(con, "ghost_rows", "SELECT custom_id, custom_id AS kept_custom_id FROM custom_student", ghosts)
 
 
+def add_letter_models(con):
+    """Tables of letter values, backfill figures and what a refresh pass does with them."""
+    tables = letter_model.Tables(con, con.execute("FROM reconciled_summary").fetchall(), con.execute("FROM current_enrollments").fetchall())
+    for name, (columns, rows) in letter_model.results(tables).items():
+        add_table(con, name, f"SELECT {columns}", rows)
+
+
 def add_table(con, name, like, rows):
     con.execute(f"CREATE TABLE {name} AS {like} LIMIT 0")
     if rows:
-        con.executemany(f"INSERT INTO {name} VALUES ({', '.join('?' * len(rows[0]))})", [tuple(r) for r in rows])
+        given = pa.table({f"c{i}": list(column) for i, column in enumerate(zip(*rows, strict=True))})
+        con.register("given", given)
+        con.execute(f"INSERT INTO {name} FROM given")
+        con.unregister("given")

@@ -19,15 +19,15 @@ CASES = {
     "reconcile_summary": (jobs.reconcile_summary, "FROM reconciled_summary"),
     "reconcile_dropped_students": (jobs.reconcile_dropped_students, summary_sql.RECONCILE_DROPPED_STUDENTS),
     "reconcile_rule_matches": (jobs.reconcile_rule_matches, summary_sql.RECONCILE_RULE_MATCHES),
-    "summary_attributes": (jobs.summary_attributes, summary_sql.SUMMARY_ATTRIBUTES),
-    "resolve_person": (jobs.resolve_person, summary_sql.RESOLVE_PERSON),
-    "update_changed": (jobs.update_changed, summary_sql.UPDATE_CHANGED),
-    "insert_missing": (jobs.insert_missing, summary_sql.INSERT_MISSING),
-    "refresh_change_preview": (jobs.refresh_change_preview, summary_sql.REFRESH_CHANGE_PREVIEW),
-    "ambiguous_letter_keys": (jobs.ambiguous_letter_keys, summary_sql.AMBIGUOUS_LETTER_KEYS),
+    "summary_attributes": (jobs.summary_attributes, "FROM letter_values"),
+    "resolve_person": (jobs.resolve_person, "FROM offered_values"),
+    "update_changed": (jobs.update_changed, "FROM changed_rows"),
+    "insert_missing": (jobs.insert_missing, "FROM added_rows"),
+    "refresh_change_preview": (jobs.refresh_change_preview, "FROM previewed_changes"),
+    "ambiguous_letter_keys": (jobs.ambiguous_letter_keys, "FROM ambiguous_keys"),
     "current_enrollment": (jobs.current_enrollment, "FROM current_enrollments"),
-    "backfill_primary": (jobs.backfill_primary, summary_sql.BACKFILL_PRIMARY),
-    "backfill_secondary": (jobs.backfill_secondary, summary_sql.BACKFILL_SECONDARY),
+    "backfill_primary": (jobs.backfill_primary, "FROM primary_figures"),
+    "backfill_secondary": (jobs.backfill_secondary, "FROM secondary_figures"),
     "width_overflow_values": (jobs.width_overflow_values, summary_sql.WIDTH_OVERFLOW_VALUES),
     "attributes_in_scope": (jobs.attributes_in_scope, store_sql.ATTRIBUTES_IN_SCOPE),
     "attribute_duplicate_audit": (jobs.attribute_duplicate_audit, "FROM duplicate_keys"),
@@ -65,7 +65,7 @@ CASES = {
     "absence_streaks": (jobs.absence_streaks, daily_sql.ABSENCE_STREAKS),
     "enrollment_calendar_overlap": (jobs.enrollment_calendar_overlap, daily_sql.ENROLLMENT_CALENDAR_OVERLAP),
     "shared_student_numbers": (jobs.shared_student_numbers, summary_sql.SHARED_STUDENT_NUMBERS),
-    "pass_value_conflicts": (jobs.pass_value_conflicts, summary_sql.PASS_VALUE_CONFLICTS),
+    "pass_value_conflicts": (jobs.pass_value_conflicts, "FROM pass_conflicts"),
 }
 
 DATASETS = ["sf0.001", "odd"]

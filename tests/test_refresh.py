@@ -1,4 +1,4 @@
-"""The store-writing jobs against a DuckDB model of the passes.
+"""The store-writing jobs against a plain model of the passes.
 
 New rows get ids the model cannot predict, so rows that existed before are compared
 whole, and new rows are compared without their id; new ids must be unique and above
@@ -12,72 +12,15 @@ from collections import Counter
 
 import pytest
 
-from rollbook.plans import jobs, refresh, summary_sql
+from rollbook.plans import jobs, refresh
+from tests import letters
 from tests.compare import norm, spark_rows
 from tests.conftest import duck_for, tables_dir
 
-STAMP = "TIMESTAMP '2024-10-31 10:15:00'"
-
-
-def _backfill_candidates(con, name: str, sql: str, spec: list[tuple[int, str]]) -> None:
-    con.execute(f"CREATE OR REPLACE TEMP TABLE {name}_rows AS {sql}")
-    branches = " UNION ".join(
-        f"SELECT student_number, {attr} AS attribute_id, {expr} AS value FROM {name}_rows"
-        for attr, expr in spec
-    )
-    con.execute(
-        f"""CREATE OR REPLACE TEMP TABLE {name} AS
-        SELECT x.student_number, p.person_id, i.person_id AS identity_person_id,
-               x.attribute_id, x.value
-        FROM ({branches}) x
-        JOIN person p ON rtrim(p.student_number) = rtrim(x.student_number)
-        JOIN person_identity i ON i.identity_id = p.current_identity_id"""
-    )
-
-
-def _apply_pass(con, prev: str, cand: str, out: str) -> None:
-    con.execute(
-        f"""CREATE OR REPLACE TEMP TABLE {out} AS
-        WITH upd AS (
-            SELECT s.rid, max(c.value) AS v FROM {prev} s
-            JOIN {cand} c ON c.person_id = s.person_id AND c.attribute_id = s.attribute_id
-            WHERE c.attribute_id <> 4132 AND c.value IS NOT NULL
-              AND rtrim(c.value) <> rtrim(coalesce(s.value, ''))
-            GROUP BY s.rid
-        ),
-        ins AS (
-            SELECT DISTINCT c.identity_person_id AS person_id, c.attribute_id, c.value FROM {cand} c
-            WHERE c.value IS NOT NULL AND NOT EXISTS (
-                SELECT 1 FROM {prev} s WHERE s.person_id = c.person_id AND s.attribute_id = c.attribute_id)
-        )
-        SELECT s.rid, s.custom_id, s.person_id, s.attribute_id, coalesce(u.v, s.value) AS value,
-               CASE WHEN u.v IS NOT NULL THEN {STAMP} ELSE s.updated_at END AS updated_at,
-               s.district_id
-        FROM {prev} s LEFT JOIN upd u ON u.rid = s.rid
-        UNION ALL
-        SELECT (SELECT max(rid) FROM {prev}) + row_number() OVER (), NULL, person_id, attribute_id,
-               value, {STAMP}, (SELECT district_id FROM district_setting)
-        FROM ins"""
-    )
-
-
 def _model(dataset: str, passes: list[str]):
     con = duck_for(tables_dir(dataset))
-    con.execute("CREATE TEMP TABLE s0 AS SELECT custom_id AS rid, * FROM custom_student")
-    con.execute(f"CREATE TEMP TABLE c_summary AS {summary_sql.RESOLVE_PERSON}")
-    _backfill_candidates(con, "c_primary", summary_sql.BACKFILL_PRIMARY, [
-        (4134, "school"), (4122, "att_rate"), (4123, "absent_days"), (4124, "days_scheduled"), (4132, "'1'")])
-    _backfill_candidates(con, "c_secondary", summary_sql.BACKFILL_SECONDARY, [
-        (4539, "school"), (4127, "att_rate"), (4128, "absent_days"), (4129, "days_scheduled"), (4132, "'1'")])
-    prev = "s0"
-    for i, name in enumerate(passes, start=1):
-        _apply_pass(con, prev, f"c_{name}", f"s{i}")
-        prev = f"s{i}"
-    rows = con.execute(
-        f"SELECT custom_id, person_id, attribute_id, value, updated_at, district_id FROM {prev}"
-    ).fetchall()
-    top = con.execute("SELECT max(custom_id) FROM custom_student").fetchone()[0]
-    return rows, top
+    tables = letters.Tables(con, con.execute("FROM reconciled_summary").fetchall(), con.execute("FROM current_enrollments").fetchall())
+    return letters.after_passes(tables, passes), max(row[0] for row in tables.store)
 
 
 def _assert_store_matches(df, dataset: str, passes: list[str]) -> None:
