@@ -16,10 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators import (
+    absence,
     approx,
     attributes,
     backfill,
+    groups,
     hygiene,
+    names,
     reconcile,
     store_reports,
     summary_reports,
@@ -31,6 +34,8 @@ from rollbook.plans import refresh as refresh_plan
 from rollbook.plans.refresh import DEFAULT_RUN_TS, RefreshInputs
 from rollbook.sources.tables import Tables, new_location, read_table, single_district, write_snapshot
 
+SCHOOL_NAME_IDS = [4134, 4539]  # letter attributes that hold a school's name
+
 
 def _extracted(spark: SparkSession, tables: Tables) -> DataFrame:
     return reconcile.extract_summary(read_table(spark, tables, "attendance_summary"))
@@ -468,6 +473,69 @@ def absence_letter_sample(
     return approx.sample_pairs(read_table(spark, tables, "daily_attendance"), fraction, seed)
 
 
+def _both_feeds(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Daily records of day and evening calendars."""
+    return read_table(spark, tables, "daily_attendance").unionByName(read_table(spark, tables, "evening_attendance"))
+
+
+def absence_by_enrollment(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Absences per enrollment period, each day under the enrollment then in force."""
+    enrollment = read_table(spark, tables, "enrollment").unionByName(read_table(spark, tables, "evening_enrollment"))
+    return absence.absence_by_enrollment(_both_feeds(spark, tables), enrollment)
+
+
+def absence_totals_update(
+    spark: SparkSession, tables: Tables, last_run: dt.datetime = DEFAULT_RUN_TS - dt.timedelta(days=1),
+    run_ts: dt.datetime = DEFAULT_RUN_TS, stored: str | None = None, output: str | None = None,
+) -> DataFrame:
+    """Stored absence totals, brought up to date from the rows loaded since they were written.
+
+    ``stored`` is the ``output`` of the run before, which knows its own time; without it, totals
+    as of ``last_run`` are made and stored first. The new totals go to ``output`` (default: a new
+    folder), never over the old ones, so a run that stopped can be started again.
+    """
+    daily = read_table(spark, tables, "daily_attendance")
+    if stored is None:
+        totals = write_snapshot(absence.absence_totals(daily, last_run), new_location(spark, "absence-totals"))
+    else:
+        totals = spark.read.parquet(stored)
+        last_run = totals.agg(F.max("as_of")).first()[0] or last_run
+    updated = absence.updated_totals(totals, daily, last_run, run_ts)
+    return write_snapshot(updated, output or new_location(spark, "absence-totals")).drop("as_of")
+
+
+def absence_threshold_crossings(
+    spark: SparkSession, tables: Tables, threshold: float = 0.10, window: int = 20
+) -> DataFrame:
+    """The first day on which each student's running absence share reaches the letter threshold."""
+    return absence.threshold_crossings(read_table(spark, tables, "daily_attendance"), threshold, window)
+
+
+def attendance_rollup(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Attendance of the district, each school, calendar and month, with the number of students."""
+    return absence.attendance_rollup(_both_feeds(spark, tables))
+
+
+def linked_person_groups(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Persons tied together by student numbers or identities, directly or through others."""
+    feeds = [read_table(spark, tables, name) for name in ("daily_attendance", "evening_attendance")]
+    person, identity = read_table(spark, tables, "person"), read_table(spark, tables, "person_identity")
+    return groups.tied_groups(groups.person_ties(person, identity, feeds))
+
+
+def school_name_variants(spark: SparkSession, tables: Tables, max_distance: int = 2) -> DataFrame:
+    """School names of summary, daily feeds and letters that are spelled nearly alike."""
+    letters = read_table(spark, tables, "custom_student").where(F.col("attribute_id").isin(SCHOOL_NAME_IDS))
+    return names.near_names(
+        names.name_counts([
+            (read_table(spark, tables, "attendance_summary"), ["primary_school", "secondary_school"]),
+            (_both_feeds(spark, tables), ["school"]),
+            (letters, ["value"]),
+        ]),
+        max_distance,
+    )
+
+
 # --- the attribute store ----------------------------------------------------------
 
 
