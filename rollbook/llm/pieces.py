@@ -34,7 +34,7 @@ def words(text: str) -> list[str]:
 class PieceEncoder:
     """Token ids, as little-endian unsigned 32-bit integers, and decoded text of texts.
 
-    ``most_pieces`` bounds the pieces kept. Once half as many are new, those not met since
+    ``most_pieces`` bounds the pieces kept, each with about 250 bytes, or 370 with its text. Once half as many are new, those not met since
     the last such time are forgotten; results never depend on it.
     """
 
@@ -97,4 +97,4 @@ class PieceEncoder:
 @lru_cache(maxsize=2)
 def encoder(path: str, with_text: bool = False) -> PieceEncoder:
     """This Python worker's encoder for the tokenizer file ``path``."""
-    return PieceEncoder(path, with_text)
+    return PieceEncoder(path, with_text, 600_000 if with_text else 1_200_000)
