@@ -85,27 +85,39 @@ def base_failed(limits: Limits) -> Column:
     return too_short | (100 * F.col("n_repeat_words") > limits.repeated_percent * F.col("n_words"))
 
 
+def beta_prior(n_hosts: int, n_docs: int, n_failed: int, squares: float, spread: float) -> tuple[float, float | None]:
+    """Mean of the hosts' failure rates and its weight in documents, None if they don't differ.
+
+    ``squares`` sums the hosts' squared sizes, ``spread`` their failures times their rates.
+    """
+    mean = n_failed / n_docs if n_docs else 0.0
+    beyond_one_host = n_docs - squares / n_docs - (n_hosts - 1) if n_docs else 0.0
+    if not 0 < mean < 1 or beyond_one_host <= 1e-9 * n_docs:
+        return mean, None
+    differing = (spread - n_docs * mean**2) / (mean * (1 - mean)) - (n_hosts - 1)
+    share = differing / beyond_one_host  # correlation of two documents of one host
+    return (mean, max(1 / share - 1, 0.0)) if share > 1e-9 else (mean, None)
+
+
 def host_verdicts(judged: DataFrame, limits: Limits) -> DataFrame:
     """Per host: documents, failures, the shrunk failure rate and whether it is rejected.
 
-    ``judged`` has host and failed. The rates of all hosts give a beta distribution by its
-    moments; each host's rate is the mean after its own documents are added, so hosts with
-    few documents stay near the overall rate. Hosts that all have one rate leave no
-    variance: every host then takes the overall rate.
+    ``judged`` has host and failed. The hosts' counts give a beta distribution by its moments;
+    each host's rate is the mean after its own documents are added, so hosts with few
+    documents stay near the overall rate. Rates of small hosts differ by chance alone: only
+    what they differ beyond that counts for the distribution. If nothing is left, as with one
+    document a host, every host takes the overall rate.
     """
     hosts = judged.groupBy("host").agg(
         F.count("*").alias("n_docs"), F.sum(F.col("failed").cast("long")).alias("n_failed")
     )
-    rate = F.col("n_failed") / F.col("n_docs")
-    prior = hosts.agg(
-        (F.sum("n_failed") / F.sum("n_docs")).alias("mean"), F.var_pop(rate).alias("variance")
-    ).first()
-    mean, variance = prior["mean"] or 0.0, prior["variance"] or 0.0
-    if variance > 0 and 0 < mean < 1:
-        weight = max(mean * (1 - mean) / variance - 1, 0.0)
-        shrunk = (F.col("n_failed") + mean * weight) / (F.col("n_docs") + weight)
+    size = F.col("n_docs").cast("double")
+    counts = hosts.agg(F.count("*"), F.sum("n_docs"), F.sum("n_failed"), F.sum(size * size), F.sum(F.col("n_failed") * F.col("n_failed") / size)).first()
+    mean, weight = beta_prior(*(number or 0 for number in counts))
+    if weight is None:
+        shrunk = F.lit(mean)
     else:
-        shrunk = F.lit(float(mean))
+        shrunk = (F.col("n_failed") + mean * weight) / (F.col("n_docs") + weight)
     return hosts.withColumn("failure_rate", shrunk).withColumn(
         "host_rejected", F.col("failure_rate") > limits.host_failure_rate
     )

@@ -3,7 +3,7 @@ from __future__ import annotations
 import random
 import re
 
-from rollbook.llm.quality import judge_documents, measure
+from rollbook.llm.quality import Limits, host_verdicts, judge_documents, measure
 
 
 def expected(text):
@@ -39,3 +39,29 @@ def test_host_verdicts(spark):
     for doc, text, host in rows:
         assert got[doc] == (text == clean or (text == symbols and host == "good")), doc
     assert judge_documents(docs.limit(0)).count() == 0
+
+
+def plain_verdicts(hosts, limit=0.5):
+    """Hosts (documents, failures) that are rejected, by the same moments in plain numbers."""
+    n, x = sum(h[0] for h in hosts), sum(h[1] for h in hosts)
+    mean = x / n
+    differ = sum(size * (failed / size - mean) ** 2 for size, failed in hosts) / (mean * (1 - mean)) - (len(hosts) - 1)
+    room = n - sum(size**2 for size, _ in hosts) / n - (len(hosts) - 1)
+    share = differ / room if room > 1e-9 * n else 0
+    if share <= 1e-9:
+        return [mean > limit] * len(hosts)
+    weight = max(1 / share - 1, 0)
+    return [(failed + mean * weight) / (size + weight) > limit for size, failed in hosts]
+
+
+def test_hosts_with_few_documents_are_not_judged_by_them(spark):
+    rng = random.Random(12)
+    small = [(1, int(i % 10 == 0)) for i in range(200)]
+    mixed = small + [(5, rng.randint(0, 2)) for _ in range(40)] + [(1000, rng.randint(50, 150)) for _ in range(20)] + [(1000, 950)]
+    for hosts in (small, mixed, [(3, 3), (3, 0)]):
+        rows = [(f"h{i}", k < failed) for i, (size, failed) in enumerate(hosts) for k in range(size)]
+        found = {r.host: r.host_rejected for r in host_verdicts(spark.createDataFrame(rows, "host string, failed boolean"), Limits()).collect()}
+        assert [found[f"h{i}"] for i in range(len(hosts))] == plain_verdicts(hosts)
+    assert not any(plain_verdicts(small))
+    verdicts = plain_verdicts(mixed)
+    assert verdicts[-1] and not any(verdicts[:-1])
