@@ -19,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -156,7 +157,8 @@ def drop_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             yield pa.RecordBatch.from_arrays([*rows.columns, *map(pa.array, found.values())], ["key", "place", *found])
 
     every_run = saved(source.mapInArrow(find_runs, f"key {key_type}, place bigint, start bigint, n bigint, name bigint, whole bigint"), "passage_runs")
-    runs = every_run.where(counted_twice(every_run, "name"))
+    sketch = broadcast_sketch(every_run.select("name"))
+    runs = every_run.where(counted_twice(sketch, F.col("name")))
 
     # Whole runs: all their windows are repeated if an earlier document has the same run.
     group = ["name", "whole"]
@@ -168,8 +170,9 @@ def drop_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     unclear = classes.groupBy("name").agg(F.count("*").alias("runs")).where("runs > 1").select("name")
     apart = classes.join(unclear, "name", "left_semi").select(*group, F.col("first").alias("place"))
     open_runs = runs.join(apart, [*group, "place"], "left_semi").groupBy("key").agg(F.collect_set(F.struct("start", "n", "name")).alias("runs"))
+    open_texts, touched = meeting(source, saved(open_runs, "passage_open_runs"))
     windows = saved(
-        meeting(source, saved(open_runs, "passage_open_runs")).where("runs IS NOT NULL").select("key", "place", "text", "runs")
+        open_texts.where("runs IS NOT NULL").select("key", "place", "text", "runs")
         .mapInArrow(window_hashes(length), f"key {key_type}, place bigint, start bigint, name bigint, hash bigint"),
         "passage_windows",
     )
@@ -177,30 +180,41 @@ def drop_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     single = windows.join(again, ["name", "hash"]).where("place > first").select("key", "start", F.lit(1).cast("long").alias("n"))
 
     gone = saved(copied.union(single).groupBy("key").agg(F.collect_set(F.struct("start", "n")).alias("runs")), "passage_starts")
+    for bits in (sketch, touched):  # all they were for is saved; Python workers would keep them
+        bits.destroy()
     keyed = docs.select(F.struct("*").alias("document"), row_key(id_col, text_col).alias("key"), text.alias("text"))
     cut = F.arrow_udf(lambda texts, runs: without_passages(texts, runs, length), "struct<n_words: bigint, n_removed: bigint, kept: binary>")
-    return meeting(keyed, gone).select("document", cut("text", "runs").alias("cut")).select(
+    return meeting(keyed, gone)[0].select("document", cut("text", "runs").alias("cut")).select(
         "document", "cut.n_words", "cut.n_removed", F.col("cut.kept").cast("string").alias("kept")
     )
 
 
-def counted_twice(rows: DataFrame, column: str) -> Column:
-    """False where a count-min sketch of the hashes in ``column`` shows that one is there only once."""
-    cells = F.pmod(column, F.lit(CELLS)), F.pmod(F.shiftright(column, 32), F.lit(CELLS)) + CELLS
-    sketch = rows.select(F.explode(F.array(*cells)).alias("cell")).groupBy("cell").count().where("count > 1")
-    bits = rows.sparkSession.sparkContext.broadcast(hash_bitmap(sketch.select("cell"), 2 * CELLS))
-    return maybe_in(bits, cells[0]) & maybe_in(bits, cells[1])
+def cells(hashes: Column) -> list[Column]:
+    """A hash's cell in each row of the sketch."""
+    return [F.pmod(hashes, F.lit(CELLS)), F.pmod(F.shiftright(hashes, 32), F.lit(CELLS)) + CELLS]
 
 
-def meeting(rows: DataFrame, found: DataFrame) -> DataFrame:
+def broadcast_sketch(hashes: DataFrame) -> Broadcast:
+    """The cells of a count-min sketch of the one column of ``hashes`` that count two or more."""
+    counts = hashes.select(F.explode(F.array(*cells(F.col(hashes.columns[0])))).alias("cell")).groupBy("cell").count()
+    return hashes.sparkSession.sparkContext.broadcast(hash_bitmap(counts.where("count > 1").select("cell"), 2 * CELLS))
+
+
+def counted_twice(sketch: Broadcast, hashes: Column) -> Column:
+    """False where the sketch shows that a hash is there only once."""
+    first, second = cells(hashes)
+    return maybe_in(sketch, first) & maybe_in(sketch, second)
+
+
+def meeting(rows: DataFrame, found: DataFrame) -> tuple[DataFrame, Broadcast]:
     """``rows`` with the ``runs`` found for their ``key``, null without any.
 
-    Only rows that may have some are moved to meet them.
+    Only rows that may have some, by the broadcast bits, are moved to meet them.
     """
     bits = rows.sparkSession.sparkContext.broadcast(hash_bitmap(found.select(F.xxhash64("key"))))
     touched = maybe_in(bits, F.xxhash64("key"))
     none = F.lit(None).cast(found.schema["runs"].dataType).alias("runs")
-    return rows.where(touched).join(found, "key", "left").select(*rows.columns, "runs").union(rows.where(~touched).select("*", none))
+    return rows.where(touched).join(found, "key", "left").select(*rows.columns, "runs").union(rows.where(~touched).select("*", none)), bits
 
 
 def window_hashes(length: int) -> Callable:
