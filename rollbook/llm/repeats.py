@@ -155,7 +155,13 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     met_twice = (
         source.select("text").mapInArrow(count_buckets, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).where("n > 1")
     )
-    buckets = context.broadcast(hash_bitmap(met_twice.select("bucket"), BITMAP))
+    sent: list[Broadcast] = []
+
+    def broadcast(hashes: DataFrame) -> Broadcast:
+        sent.append(context.broadcast(hash_bitmap(hashes, BITMAP)))
+        return sent[-1]
+
+    buckets = broadcast(met_twice.select("bucket"))
 
     def listed(columns: str, label: str, describe: Callable[[Strings, Callable], dict[str, np.ndarray]]) -> DataFrame:
         """Save what ``describe`` gives for each text's strings in buckets met twice."""
@@ -183,9 +189,9 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         """Runs that repeat as a whole, and where one copy of each still unclear run stands."""
         classes = saved(runs.groupBy("bucket", "whole").agg(F.count("*").alias("copies"), F.min("place").alias("place")), f"{label}_classes")
         unclear = classes.groupBy("bucket").count().where("count > 1").select("bucket")
-        places = hash_bitmap(classes.join(unclear, "bucket", "left_semi").select("place"), BITMAP)
+        places = broadcast(classes.join(unclear, "bucket", "left_semi").select("place"))
         copied = classes.where("copies > 1").select("bucket", "whole")
-        return runs.join(copied, ["bucket", "whole"], "left_semi").select("key", "start", "n"), context.broadcast(places)
+        return runs.join(copied, ["bucket", "whole"], "left_semi").select("key", "start", "n"), places
 
     def unclear_parts(found: Strings, place: Callable) -> Strings:
         return found.where(in_bitmap(unclear_runs.value, place(found.start))).parts()
@@ -202,12 +208,14 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     edges = listed("start bigint, hash bigint", "repeat_strings", each_string)
     repeated = saved(edges.groupBy("hash").count().where("count > 1").select("hash"), "repeated_strings")
     # Only strings that may be repeated are moved to meet those that are.
-    again = maybe_in(context.broadcast(hash_bitmap(repeated, BITMAP)), F.col("hash"))
+    again = maybe_in(broadcast(repeated), F.col("hash"))
     copied_strings = edges.where(again).join(repeated, "hash", "left_semi").select("key", "start", F.lit(1).cast("long").alias("n"))
     starts = saved(
         copied_runs.union(copied_parts).union(copied_strings).groupBy("key").agg(F.collect_set(F.struct("start", "n")).alias("runs")),
         "repeated_starts",
     )
+    for bitmap in sent:  # all they were for is saved; Python workers would keep them
+        bitmap.destroy()
     cut = F.arrow_udf(lambda texts, found: removed(texts, found, length), "struct<kept: binary, n_removed: bigint, n_spans: bigint>")
     text = F.coalesce(F.col("document")[text_col].cast("binary"), F.lit(b""))
     # Texts that surely hold no repeat stay where they are; the others move to meet theirs.
