@@ -32,15 +32,20 @@ def format_decimal(col: Column | str) -> Column:
     return round_decimal(col, 2).cast("string")
 
 
+def percent_too_wide(points: Column | str, width: int = 6) -> Column:
+    """Whether percentage points have more than ``width`` characters as text with two places."""
+    return F.length(format_decimal(points)) > width
+
+
 def format_percent_points(points: Column | str, width: int = 6) -> Column:
     """Percentage points rounded to two places with a ``'%'`` suffix (``'87.13%'``).
 
     Text longer than ``width`` before the ``'%'`` raises an error, so the figure must
     lie between -99.99 and 999.99. NULL stays NULL.
     """
-    text = round_decimal(points, 2).cast("string")
+    text = format_decimal(points)
     return F.when(
-        F.length(text) > width,
+        percent_too_wide(points, width),
         F.raise_error(F.concat(F.lit("percentage does not fit its field: "), text)),
     ).otherwise(F.concat(text, F.lit("%")))
 

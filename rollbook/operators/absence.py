@@ -154,6 +154,74 @@ def threshold_crossings(daily: DataFrame, threshold: float = 0.10, window: int =
     return shares.where("crosses").groupBy(*PAIR).agg(first).select(*PAIR, "first.*")
 
 
+def shares_around(daily: DataFrame, forecast_from: dt.date) -> DataFrame:
+    """Known and later absence of each (person, calendar) with a row known before ``forecast_from``.
+
+    A row is known if its date and its load lie before that day, and later if its date
+    doesn't. Either set is corrected on its own. Gives ``n`` and ``total`` of the known days,
+    their sum of ``squares``, and ``later_n`` and ``later_total``.
+    """
+    later = F.col("attendance_date") >= F.lit(forecast_from)
+    known = ~later & (F.col("loaded_at") < F.lit(forecast_from).cast("timestamp_ntz"))
+    days = (
+        daily.where(known | later)
+        .select(*DAY, "loaded_at", "absence", later.alias("later"))
+        .repartition(*PAIR)
+        .groupBy(*DAY, "later")
+        .agg(latest_absence()["absence"].alias("absence"))
+        .withColumn("absence", absent())
+    )
+    early = F.when(~F.col("later"), F.col("absence"))
+    return (
+        days.groupBy(*PAIR)
+        .agg(
+            F.count(early).alias("n"),
+            F.sum(early).cast("double").alias("total"),
+            F.sum(early * early).cast("double").alias("squares"),
+            F.count_if("later").alias("later_n"),
+            F.sum(F.when(F.col("later"), F.col("absence"))).cast("double").alias("later_total"),
+        )
+        .where("n > 0")
+    )
+
+
+def absence_forecast(shares: DataFrame) -> DataFrame:
+    """Each pair's absence share so far, that of its later days, and a forecast of it.
+
+    The forecast moves the share so far towards the average of all days, the more so the
+    fewer days are known: a few days say little about a student's habits. How much is
+    worked out from the known days alone, by comparing how absence varies from day to day
+    within a student (``within``) and between students (``between``). ``shares`` is
+    :func:`shares_around`, read twice; one row of sums comes to the driver. These are
+    decimals, so that the forecast doesn't depend on the order in which rows are added up.
+    """
+    exact = lambda column: F.sum(column.cast("decimal(30,12)")).cast("double")
+    n, total = F.col("n"), F.col("total")
+    sums = shares.agg(
+        F.count("*").cast("double").alias("pairs"),
+        F.sum("n").cast("double").alias("days"),
+        exact(n.cast("double") * n).alias("days_squared"),
+        exact(total).alias("absent"),
+        exact(F.col("squares")).alias("squares"),
+        exact(total * total / n).alias("explained"),
+    ).first()
+    within = between = average = 0.0
+    if sums.pairs:
+        average = sums.absent / sums.days
+        within = (sums.squares - sums.explained) / max(sums.days - sums.pairs, 1)
+        spread = sums.explained - sums.absent * average - (sums.pairs - 1) * within
+        between = max(spread, 0.0) / max(sums.days - sums.days_squared / sums.days, 1)
+    share = total / n
+    own = n * F.lit(between) / (n * F.lit(between) + F.lit(within or 1.0))
+    forecast = F.lit(average) + (share - F.lit(average)) * own
+    return shares.select(
+        *PAIR,
+        share.alias("share_to_date"),
+        F.greatest(F.lit(0.0), F.least(F.lit(1.0), forecast)).alias("predicted_share"),
+        (F.col("later_total") / F.when(F.col("later_n") > 0, F.col("later_n"))).alias("actual_share"),
+    )
+
+
 def attendance_rollup(daily: DataFrame, precision: int = 14) -> DataFrame:
     """Days, absences and different students of the district, each school, calendar and month.
 

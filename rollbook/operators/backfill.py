@@ -29,6 +29,8 @@ from rollbook.functions.formats import format_decimal, format_int, format_percen
 from rollbook.functions.text import text_key
 
 ENROLLMENT_GROUP = ["person_id", "calendar_id", "service_type"]
+#: Per block, the summary column whose absence calls for a backfill, and its enrollments' service type.
+BLOCKS = {"primary": ("primary_school", "P"), "secondary": ("secondary_school_id", "S")}
 
 
 def latest_starts(enrollment: DataFrame) -> DataFrame:
@@ -106,24 +108,18 @@ def daily_student_totals(daily: DataFrame) -> DataFrame:
     )
 
 
-def backfill_metrics(
-    totals: DataFrame,
-    reconciled: DataFrame,
-    enrollment: DataFrame,
-    needs_backfill: Column,
-    service_type: str,
-    with_absent_pct: bool = False,
-) -> DataFrame:
-    """Attendance figures for students with some reconciled row matching ``needs_backfill``.
+def backfill_sums(totals: DataFrame, reconciled: DataFrame, enrollment: DataFrame, block: str) -> DataFrame:
+    """Summed absences ``_s`` and greatest day number ``_m`` of students that need ``block``.
 
-    ``totals`` is :func:`daily_student_totals` of the daily feed. One row per (daily
-    person_id, summary student_number, last_name, first_name, daily school); see the
-    module docstring for the figures.
+    Those are the students with some reconciled row whose block misses its column in
+    ``BLOCKS``. ``totals`` is :func:`daily_student_totals` of the daily feed. One row per
+    (daily person_id, summary student_number, last_name, first_name, daily school).
     """
+    missing, service_type = BLOCKS[block]
     summary = reconciled.where(F.col("student_number").isNotNull()).withColumn(
         "_sn", text_key("student_number")
     )
-    students = summary.where(needs_backfill).select("_sn").distinct()
+    students = summary.where(F.col(missing).isNull()).select("_sn").distinct()
     summary_rows = summary.join(students, "_sn", "left_semi").groupBy(
         "_sn", "student_number", "last_name", "first_name"
     ).agg(F.count(F.lit(1)).alias("_summary_rows"))
@@ -133,12 +129,16 @@ def backfill_metrics(
         .agg(F.count(F.lit(1)).alias("_enrollments"))
     )
     weighted = totals.join(summary_rows, "_sn").join(enrolled, ["person_id", "calendar_id"])
-    grouped = weighted.groupBy(
+    return weighted.groupBy(
         "person_id", "student_number", "last_name", "first_name", "school"
     ).agg(
         F.sum(F.col("_absent") * F.col("_enrollments") * F.col("_summary_rows")).alias("_s"),
         F.max("_last_day").alias("_m"),
     )
+
+
+def backfill_metrics(sums: DataFrame, with_absent_pct: bool = False) -> DataFrame:
+    """The formatted figures of :func:`backfill_sums`; see the module docstring for them."""
     points = percent_points(F.col("_s"), F.col("_m"))
     out = [
         "person_id",
@@ -152,7 +152,7 @@ def backfill_metrics(
     ]
     if with_absent_pct:
         out.append(format_percent_points(points, 6).alias("absent_pct"))
-    return grouped.select(*out)
+    return sums.select(*out)
 
 
 def backfill_primary(
@@ -160,13 +160,8 @@ def backfill_primary(
 ) -> DataFrame:
     """Figures for students with a reconciled row lacking the primary school *name*,
     over current enrollments of service type ``P``."""
-    return backfill_metrics(
-        daily_student_totals(daily) if totals is None else totals,
-        reconciled,
-        enrollment,
-        F.col("primary_school").isNull(),
-        "P",
-    )
+    totals = daily_student_totals(daily) if totals is None else totals
+    return backfill_metrics(backfill_sums(totals, reconciled, enrollment, "primary"))
 
 
 def backfill_secondary(
@@ -174,11 +169,5 @@ def backfill_secondary(
 ) -> DataFrame:
     """Figures for students with a reconciled row lacking the secondary school *id*,
     over current enrollments of service type ``S``; adds ``absent_pct``."""
-    return backfill_metrics(
-        daily_student_totals(daily) if totals is None else totals,
-        reconciled,
-        enrollment,
-        F.col("secondary_school_id").isNull(),
-        "S",
-        with_absent_pct=True,
-    )
+    totals = daily_student_totals(daily) if totals is None else totals
+    return backfill_metrics(backfill_sums(totals, reconciled, enrollment, "secondary"), with_absent_pct=True)

@@ -83,3 +83,29 @@ reached AS (
     UNION SELECT r.a, t.b FROM reached r JOIN ties t ON t.a = r.b
 )
 SELECT a AS person_id, min(b) AS group_id, count(*) AS persons FROM reached GROUP BY a HAVING count(*) > 1"""
+
+#: A forecast is the average share plus a part of the student's own distance from it.
+ABSENCE_FORECAST = """
+WITH marked AS (
+    SELECT *, attendance_date >= DATE '2024-10-17' AS later FROM daily_attendance
+    WHERE attendance_date >= DATE '2024-10-17' OR loaded_at < TIMESTAMP '2024-10-17'
+), days AS (
+    SELECT person_id, calendar_id, later, coalesce(absence, 0)::DOUBLE AS absence FROM marked
+    QUALIFY row_number() OVER (
+        PARTITION BY person_id, calendar_id, day_no, later ORDER BY loaded_at DESC, absence DESC NULLS LAST) = 1
+), pairs AS (
+    SELECT person_id, calendar_id, count(*) FILTER (NOT later) AS n, avg(absence) FILTER (NOT later) AS share,
+        var_pop(absence) FILTER (NOT later) AS variance, avg(absence) FILTER (later) AS actual
+    FROM days GROUP BY ALL HAVING n > 0
+), average AS (
+    SELECT sum(n * share) / sum(n) AS mean, sum(n * variance) / (sum(n) - count(*)) AS within FROM pairs
+), habits AS (
+    SELECT any_value(mean) AS mean, any_value(within) AS within,
+        greatest(0, sum(n * (share - mean) ** 2) - (count(*) - 1) * any_value(within)) / (sum(n) - sum(n * n) / sum(n)) AS between_students
+    FROM pairs, average
+)
+SELECT person_id, calendar_id, share AS share_to_date,
+    least(1, greatest(0, mean + (share - mean) * n * between_students / (n * between_students + within))) AS predicted_share,
+    actual AS actual_share
+FROM pairs, habits
+"""

@@ -281,6 +281,20 @@ def backfill_change_preview(spark: SparkSession, tables: Tables) -> DataFrame:
     return refresh_plan.backfill_preview(refresh_plan.refresh(spark, inputs), inputs.person, inputs.identity)
 
 
+def letter_value_sources(
+    spark: SparkSession, tables: Tables, run_ts: dt.datetime = DEFAULT_RUN_TS
+) -> DataFrame:
+    """The pass that each letter value comes from after a refresh, for questions about a figure."""
+    return refresh_plan.value_sources(refresh_plan.refresh(spark, RefreshInputs.load(spark, tables), run_ts))
+
+
+def refresh_with_quarantine(
+    spark: SparkSession, tables: Tables, run_ts: dt.datetime = DEFAULT_RUN_TS, output: str | None = None
+) -> DataFrame:
+    """Refresh all students whose records allow it; returns the others with the reason."""
+    return refresh_plan.refresh_with_quarantine(spark, RefreshInputs.load(spark, tables), run_ts, output)
+
+
 def restamped_letter_keys(
     spark: SparkSession,
     tables: Tables,
@@ -511,6 +525,14 @@ def absence_threshold_crossings(
     return absence.threshold_crossings(read_table(spark, tables, "daily_attendance"), threshold, window)
 
 
+def absence_forecast(
+    spark: SparkSession, tables: Tables, forecast_from: dt.date = dt.date(2024, 10, 17)
+) -> DataFrame:
+    """Each student's absence share of the days from ``forecast_from`` on, forecast from the record before."""
+    shares = absence.shares_around(read_table(spark, tables, "daily_attendance"), forecast_from)
+    return absence.absence_forecast(write_snapshot(shares, new_location(spark, "absence-shares")))
+
+
 def attendance_rollup(spark: SparkSession, tables: Tables) -> DataFrame:
     """Attendance of the district, each school, calendar and month, with the number of students."""
     return absence.attendance_rollup(_both_feeds(spark, tables))

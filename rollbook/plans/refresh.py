@@ -26,7 +26,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +43,7 @@ from rollbook.operators.attributes import (
     unpivot_attributes,
 )
 from rollbook.operators.backfill import backfill_primary, backfill_secondary, daily_student_totals
+from rollbook.operators.faults import faulty_students, without_students
 from rollbook.operators.ids import assign_ids, next_id
 from rollbook.operators.reconcile import conflicting_records, extract_summary, reconcile_summary
 from rollbook.operators.sync import KEY, SyncResult, candidate_choices, chosen_value, sync_attributes
@@ -63,6 +64,9 @@ REFRESH_IDS: tuple[int, ...] = tuple(
     sorted({a.attribute_id for a in (*SUMMARY_LETTER, *PRIMARY_BACKFILL, *SECONDARY_BACKFILL)})
 )
 
+#: The passes of a refresh, in order.
+PASSES = ("summary", "primary", "secondary")
+
 
 @dataclass
 class RefreshInputs:
@@ -77,6 +81,8 @@ class RefreshInputs:
     district_id: int
     #: ``daily_student_totals`` already written, for several runs over the same feed.
     daily_totals: DataFrame | None = None
+    #: The reconciled summary, already written; ``summary`` is then not read.
+    reconciled: DataFrame | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, tables: Tables, store: DataFrame | None = None) -> RefreshInputs:
@@ -93,15 +99,17 @@ class RefreshInputs:
 
 @dataclass
 class RefreshRun:
-    """The new store, one row per change, and what each pass offered for absent keys; all lazy.
+    """The new store, one row per change, and what each pass offered; all lazy.
 
     ``changes`` has pass, action, custom_id (NULL for rows this run inserted), person_id,
-    attribute_id, old_value and new_value. ``offers`` has the pass and its candidates.
+    attribute_id, old_value and new_value. ``candidates`` has all candidates with the pass
+    that made them, ``offers`` those whose key was absent from the store.
     """
 
     store: DataFrame
     changes: DataFrame
     offers: DataFrame
+    candidates: DataFrame
 
 
 def summary_candidates(reconciled: DataFrame, person: DataFrame, identity: DataFrame) -> DataFrame:
@@ -174,6 +182,16 @@ def reconcile_once(summary: DataFrame, base: str, collation: str | None = None)
     return reconcile_summary(extracted, collation=collation, conflicts=conflicts)
 
 
+def written_once(inputs: RefreshInputs, base: str, collation: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The reconciled summary and the daily totals, written under ``base`` unless the inputs have them."""
+    reconciled, totals = inputs.reconciled, inputs.daily_totals
+    if reconciled is None:
+        reconciled = write_snapshot(reconcile_once(inputs.summary, base, collation), f"{base}/reconciled")
+    if totals is None:
+        totals = write_snapshot(daily_student_totals(inputs.daily), f"{base}/daily_totals")
+    return reconciled, totals
+
+
 def pass_candidates(
     inputs: RefreshInputs, base: str, collation: str | None = None
 ) -> list[tuple[str, Sequence[LetterAttribute], Callable[[], DataFrame]]]:
@@ -182,10 +200,7 @@ def pass_candidates(
     The reconciled summary and the daily totals are written under ``base`` first,
     since every pass reads them.
     """
-    reconciled = write_snapshot(reconcile_once(inputs.summary, base, collation), f"{base}/reconciled")
-    totals = inputs.daily_totals
-    if totals is None:
-        totals = write_snapshot(daily_student_totals(inputs.daily), f"{base}/daily_totals")
+    reconciled, totals = written_once(inputs, base, collation)
     return [
         ("summary", SUMMARY_LETTER,
          lambda: summary_candidates(reconciled, inputs.person, inputs.identity)),
@@ -307,7 +322,8 @@ def refresh(
         kept.append(later.select(*STORE_COLUMNS))
         if k + 1 < len(plan):
             changes.append(_updates(later, names, k + 1, no_id))
-    return RefreshRun(store=others.unionByName(_union(kept)), changes=_union(changes), offers=_union(offers))
+    made = _union([c.withColumn("pass", F.lit(name)) for c, name in zip(offered, names, strict=True)])
+    return RefreshRun(others.unionByName(_union(kept)), _union(changes), _union(offers), made)
 
 
 def single_pass(
@@ -390,6 +406,51 @@ def backfill_preview(run: RefreshRun, person: DataFrame, identity: DataFrame) ->
     return updates.unionByName(inserts.select(*columns))
 
 
+def value_sources(run: RefreshRun) -> DataFrame:
+    """For each letter value in the new store, the last pass that offers it and its last write.
+
+    A pass offers a value to the persons it was matched to and to the owners of their
+    identities, whether or not it had to write it; ``source`` is ``'none'`` if no pass does.
+    Values are told apart without their trailing spaces. Stored and offered values meet in
+    one aggregation, which also holds for rows without a person.
+    """
+    value = F.rtrim("value").alias("value")
+    letters = run.store.where(F.col("attribute_id").isin(list(REFRESH_IDS)) & F.col("value").isNotNull())
+    stored = letters.select(*KEY, value, "updated_at", F.lit(True).alias("_stored"), F.lit(0).alias("_pass"))
+    place = F.array_position(F.array(*map(F.lit, PASSES)), F.col("pass")).cast("int").alias("_pass")
+    persons = F.explode(F.array_distinct(F.array("person_id", "identity_person_id"))).alias("person_id")
+    offered = run.candidates.where(F.col("value").isNotNull()).select(
+        persons, "attribute_id", value, F.lit(None).cast("timestamp_ntz").alias("updated_at"), F.lit(False).alias("_stored"), place
+    )
+    return (
+        stored.unionByName(offered)
+        .groupBy(*KEY, "value")
+        .agg(F.max("_stored").alias("_stored"), F.max("_pass").alias("_pass"), F.max("updated_at").alias("last_written"))
+        .where("_stored")
+        .select(*KEY, "value", F.element_at(F.array(*map(F.lit, ("none", *PASSES))), F.col("_pass") + 1).alias("source"), "last_written")
+    )
+
+
+def refresh_with_quarantine(
+    spark: SparkSession, inputs: RefreshInputs, run_ts: dt.datetime = DEFAULT_RUN_TS, output: str | None = None
+) -> DataFrame:
+    """Refresh all students but those whose records would stop the run; returns these.
+
+    The new store is the snapshot ``store`` in ``output`` (default: a new folder under the
+    checkpoint directory), next to ``quarantined``, the list of faulty students with pass
+    and reason. Their stored letters stay as they are. The rules of the reconciliation look
+    at one student at a time, so students are taken out of the reconciled summary, which
+    is then not made twice.
+    """
+    base = output or new_location(spark, "quarantine")
+    reconciled, totals = written_once(inputs, base)
+    faulty = write_snapshot(faulty_students(totals, reconciled, inputs.enrollment), f"{base}/quarantined")
+    sound = write_snapshot(without_students(reconciled, faulty), f"{base}/sound")
+    run = refresh(spark, replace(inputs, reconciled=sound, daily_totals=totals), run_ts)
+    write_snapshot(run.store, f"{base}/store")
+    return faulty
+
+
 def restamped_keys(first: DataFrame, second: DataFrame, run_ts2: dt.datetime) -> DataFrame:
     """Rows a second refresh writes again: stamped ``run_ts2`` in ``second``.
 
