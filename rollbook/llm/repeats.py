@@ -199,17 +199,19 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     def each_string(found: Strings, place: Callable) -> dict[str, np.ndarray]:
         parts = unclear_parts(found, place)
         start = parts.where(in_bitmap(unclear_places.value, place(parts.start))).starts()
-        return {"start": start, "hash": found.hashes.of(start, start + length).view(np.int64)}
+        # The hash of the first half as well, for with one of 64 bits different strings would meet in a large corpus.
+        of = lambda size: found.hashes.of(start, start + size).view(np.int64)
+        return {"start": start, "hash": of(length), "half": of(length // 2)}
 
     run_columns = "start bigint, n bigint, bucket bigint, whole bigint, place bigint"
     copied_runs, unclear_runs = settled(listed(run_columns, "repeat_runs", described), "run")
     parts = listed(run_columns, "repeat_parts", lambda found, place: described(unclear_parts(found, place), place))
     copied_parts, unclear_places = settled(parts, "part")
-    edges = listed("start bigint, hash bigint", "repeat_strings", each_string)
-    repeated = saved(edges.groupBy("hash").count().where("count > 1").select("hash"), "repeated_strings")
+    edges = listed("start bigint, hash bigint, half bigint", "repeat_strings", each_string)
+    repeated = saved(edges.groupBy("hash", "half").count().where("count > 1").select("hash", "half"), "repeated_strings")
     # Only strings that may be repeated are moved to meet those that are.
-    again = maybe_in(broadcast(repeated), F.col("hash"))
-    copied_strings = edges.where(again).join(repeated, "hash", "left_semi").select("key", "start", F.lit(1).cast("long").alias("n"))
+    again = maybe_in(broadcast(repeated.select("hash")), F.col("hash"))
+    copied_strings = edges.where(again).join(repeated, ["hash", "half"], "left_semi").select("key", "start", F.lit(1).cast("long").alias("n"))
     starts = saved(
         copied_runs.union(copied_parts).union(copied_strings).groupBy("key").agg(F.collect_set(F.struct("start", "n")).alias("runs")),
         "repeated_starts",
