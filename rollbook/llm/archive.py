@@ -120,9 +120,15 @@ def read_archive(spark: SparkSession, archive: Archive) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
-    """Archive the table ``pages`` and list its records as read back."""
+    """Archive the table ``pages`` and list its records as read back, with a digest of each whole record."""
     pages = read_documents(spark, tables, "pages")
     archive = write_archive(pages, new_location(spark, "web_archive"))
     return read_archive(spark, archive).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+        "page_id",
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        "refers_to",
+        F.octet_length("record").cast("long").alias("record_bytes"),
+        F.sha2("record", 256).alias("record_sha256"),
     )
