@@ -58,7 +58,7 @@ class ChunkEncoder:
         """Encode the chunks that are new; their outer pieces may go on beyond the cuts."""
         if len(self.known) + len(found) > self.most_chunks:
             self.known = {c: self.known[c] for c in found & self.known.keys()}
-        new = {chunk: cut(chunk) for chunk in found - self.known.keys()}
+        new = {chunk: cut(chunk) for chunk in found.difference(self.known)}
         self.pieces.learn({p for ps in new.values() for p in ps[1:-1]})
         for chunk, ps in new.items():
             ids, text = self.joined(ps[1:-1])

@@ -7,6 +7,7 @@ the tokens of the pieces, put together, are those of the text.
 
 from __future__ import annotations
 
+import os
 import re
 from array import array
 from functools import lru_cache
@@ -19,9 +20,11 @@ cut = re.compile(r"\s*\S+|\s+").findall
 run_of_spaces = re.compile(r"\s[ \n]").search
 #: White space to Python but not to every tokenizer; a text with it is encoded whole.
 unclear = re.compile("[\x1c-\x1f\x85]").search
-#: A word after one space; such pieces may be encoded together with line ends between them.
+#: A word after one space; such pieces may be encoded together with marks between them.
 plain = re.compile(r" \S+").fullmatch
 TOGETHER = 64
+#: Texts that can stand between pieces; the first that the vocabulary has as one token is used.
+MARKS = ("\n", " ~")
 
 
 def words(text: str) -> list[str]:
@@ -43,9 +46,9 @@ class PieceEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.with_text = with_text
-        line_end = self.tokenizer.encode("\n", add_special_tokens=False).ids
-        #: The id of a line end, where the vocabulary has one.
-        self.line_end = line_end[0] if len(line_end) == 1 else None
+        marks = ((mark, self.tokenizer.encode(mark, add_special_tokens=False).ids) for mark in MARKS)
+        #: A text to put between pieces and its id, if the vocabulary has one.
+        self.mark, self.mark_id = next(((mark, ids[0]) for mark, ids in marks if len(ids) == 1), (None, None))
         self.most_pieces = most_pieces
         self.ids: dict[str, bytes] = {}
         self.text: dict[str, str] = {}
@@ -53,15 +56,15 @@ class PieceEncoder:
 
     def learn(self, pieces: set[str]) -> None:
         """Make sure that the tokens of ``pieces`` are at hand."""
-        new = pieces - self.ids.keys()
+        new = pieces.difference(self.ids)  # unlike "- keys()", doesn't walk through all of ids
         if len(self.ids) + len(new) > self.most_pieces // 2:
             self.older, self.ids, self.text, new = (self.ids, self.text), {}, {}, pieces
-        met = new & self.older[0].keys()
+        met = {p for p in new if p in self.older[0]}
         for now, before in zip((self.ids, self.text), self.older, strict=True):
             now.update((p, before[p]) for p in met if before)
         if not (unmet := list(new - met)):
             return
-        if self.line_end is not None and not self.with_text:
+        if self.mark is not None:
             unmet = self.learn_together(unmet)
         found = [e.ids for e in self.tokenizer.encode_batch_fast(unmet, add_special_tokens=False)]
         self.ids.update(zip(unmet, (array("I", ids).tobytes() for ids in found), strict=True))
@@ -75,16 +78,22 @@ class PieceEncoder:
         alone = [p for p in pieces if plain(p)]
         left = [p for p in pieces if not plain(p)]
         groups = [alone[at : at + TOGETHER] for at in range(0, len(alone), TOGETHER)]
-        encoded = self.tokenizer.encode_batch_fast(["\n".join(g) for g in groups], add_special_tokens=False)
+        encoded = self.tokenizer.encode_batch_fast([self.mark.join(g) for g in groups], add_special_tokens=False)
+        decode = self.tokenizer.decode
+        between = f" {decode([self.mark_id], skip_special_tokens=False)} "
         for group, encoding in zip(groups, encoded, strict=True):
-            ids = np.array(encoding.ids, dtype="<u4")
-            ends = np.flatnonzero(ids == self.line_end).tolist()
-            if len(ends) != len(group) - 1:  # a token of the vocabulary took a line end in
+            found = encoding.ids
+            ids = np.array(found, dtype="<u4")
+            ends = np.flatnonzero(ids == self.mark_id).tolist()
+            texts = decode(found, skip_special_tokens=False).split(between) if self.with_text else group
+            if len(ends) != len(group) - 1 or len(texts) != len(group):  # a piece holds the mark, or a token took it in
                 left += group
                 continue
             data = ids.tobytes()
             spans = zip([0, *(4 * end + 4 for end in ends)], [*(4 * end for end in ends), len(data)], strict=True)
             self.ids.update(zip(group, (data[a:b] for a, b in spans), strict=True))
+            if self.with_text:
+                self.text.update(zip(group, (text + " " for text in texts), strict=True))
         return left
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -97,4 +106,6 @@ class PieceEncoder:
 @lru_cache(maxsize=2)
 def encoder(path: str, with_text: bool = False) -> PieceEncoder:
     """This Python worker's encoder for the tokenizer file ``path``."""
+    # A task has one core; the tokenizer's own threads would take those of other tasks.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return PieceEncoder(path, with_text, 600_000 if with_text else 1_200_000)

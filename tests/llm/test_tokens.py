@@ -13,7 +13,7 @@ from rollbook.llm.pieces import PieceEncoder
 from rollbook.llm.token_files import file_system, read_frame, read_token_files, write_token_files
 from rollbook.sources.tables import new_location
 
-WORDS = ["the", "École", "don't", " ", "  ", "\n", "\n\n", "\t ", "é", "e\u0301", "42", "7x", "#", "&&", "...", "<|endoftext|>", "<|startoftext|>",
+WORDS = ["the", "École", "don't", " ", "  ", "\n", "\n\n", "\t ", "é", "e\u0301", "42", "7x", "#", "&&", "...", "~", "<|endoftext|>", "<|startoftext|>",
          "\xa0", "\u3000", "\u2028", "\x1c", "\x85", "\x0b", "\u200b", "😀", "ß", "İ", "Σ", "中文字", "\u0301", "'s", "'", "a" * 300]
 
 
