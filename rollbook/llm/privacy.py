@@ -133,7 +133,17 @@ def texts_with(docs: DataFrame, scanned: DataFrame, entities: DataFrame, text_co
         .mapInArrow(read, "text_hash bigint, entities array<bigint>, terms array<bigint>")
         .groupBy("text_hash")
         .agg(F.first("entities").alias("entities"), F.first("terms").alias("terms"), F.count("*").alias("copies"))
-        .select("copies", "entities", "terms")
+    )
+
+
+def alike(texts: DataFrame, lists: str, name: str, min_texts: int) -> DataFrame:
+    """The values in the ``lists`` of ``min_texts`` or more texts, each with ``met``, which only values of the very same texts share."""
+    return (
+        texts.select("text_hash", F.explode(lists).alias(name))
+        .groupBy(name)
+        .agg(F.count("*").alias("n"), F.bit_xor("text_hash").alias("x"), F.bit_xor(F.xxhash64("text_hash")).alias("y"))
+        .where(F.col("n") >= min_texts)
+        .select(name, F.struct("n", "x", "y").alias("met"))
     )
 
 
@@ -166,12 +176,19 @@ def disclosing_terms(docs: DataFrame, scanned: DataFrame, text_col: str, min_tex
     a term stands in every document of an entity, its share is too low once it is in more than
     ``entity_docs * (n_docs / entity_docs) ** (1 - disclosure)`` documents. Entities of like
     frequency (a band) have the limit of their most frequent one.
+
+    Entities of the same texts have equal shares with every term, so one stands for all of
+    them; so does one term for all that have the same texts and count. A list of thousands of
+    addresses and names, found in a few versions, thus makes a few pairs instead of millions.
     """
     n_docs = scanned.count()
-    entities = saved(repeated_entities(scanned, n_docs, min_texts), "repeated_entities")
-    texts = saved(texts_with(docs, scanned, entities, text_col), "entity_texts")
-    terms = term_counts(docs, texts.select(F.explode("terms").alias("term")), text_col)
-    terms = saved(terms.where(F.col("term_docs") >= min_texts), "term_counts")
+    repeated = saved(repeated_entities(scanned, n_docs, min_texts), "repeated_entities")
+    texts = saved(texts_with(docs, scanned, repeated, text_col), "entity_texts")
+    entities = repeated.join(alike(texts, "entities", "entity", min_texts), "entity")
+    entities = saved(entities.groupBy("met", "entity_docs", "band").agg(F.min("entity").alias("entity")), "entities_apart")
+    met_terms = saved(alike(texts, "terms", "term", min_texts), "met_terms")
+    counted = saved(met_terms.join(term_counts(docs, met_terms.select("term"), text_col), "term"), "term_counts")
+    terms = saved(counted.groupBy("met", "term_docs").agg(F.min("term").alias("term")), "terms_apart")
     bands = []
     for band, most in entities.groupBy("band").agg(F.max("entity_docs")).collect():
         limit = most * (n_docs / most) ** (1 - disclosure) * (1 + 1e-9)
@@ -186,7 +203,8 @@ def disclosing_terms(docs: DataFrame, scanned: DataFrame, text_col: str, min_tex
                 yield pa.RecordBatch.from_arrays(columns, ["band", "copies", "entities", "terms"])
 
     pairs = (
-        texts.mapInArrow(select, "band int, copies bigint, entities array<bigint>, terms array<bigint>")
+        texts.select("copies", "entities", "terms")
+        .mapInArrow(select, "band int, copies bigint, entities array<bigint>, terms array<bigint>")
         .select("band", "copies", "terms", F.explode("entities").alias("entity"))
         .select("band", "copies", "entity", F.explode("terms").alias("term"))
         .groupBy("band", "entity", "term")
@@ -194,13 +212,15 @@ def disclosing_terms(docs: DataFrame, scanned: DataFrame, text_col: str, min_tex
         .where(F.col("n_texts") >= min_texts)
     )
     held = F.log(F.lit(n_docs) / F.col("entity_docs"))
-    shared = F.log(F.col("together") * n_docs / (F.col("term_docs") * F.col("entity_docs")))
+    shared = F.log(F.col("together") / F.col("term_docs") * n_docs / F.col("entity_docs"))
     return (
-        pairs.join(entities, ["band", "entity"])
+        pairs.join(entities.drop("met"), ["band", "entity"])
         .join(terms, "term")
-        .groupBy("term")
+        .groupBy("met", "term_docs")
         .agg(F.max(shared / held).alias("share"))
         .where(F.col("share") >= disclosure)
+        .join(counted, ["met", "term_docs"])
+        .select("term", "share")
     )
 
 

@@ -1,11 +1,13 @@
 from __future__ import annotations
 
+import math
 import random
 import re
+from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from rollbook.llm.privacy import base_spans, find_private, sanitised
+from rollbook.llm.privacy import TERM, base_spans, find_private, sanitised
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -89,3 +91,46 @@ def test_texts_of_a_pair_are_counted_exactly(spark, make_docs):
     rows = find_private(make_docs([*texts, *["the mail of that"] * 60])).where(F.size("terms") > 0).collect()
     assert {texts[r.key.id][t.start : t.end] for r in rows for t in r.terms} == {"Marrowfat"}
     assert len(rows) == 3
+
+
+def plain_shares(texts, min_texts=3):
+    """The greatest share of each term, by looking at every pair of an entity and a term."""
+    holders, words = defaultdict(set), defaultdict(set)
+    for i, text in enumerate(texts):
+        for kind, start, end in base_spans(text):
+            holders[kind, text[start:end].lower()].add(i)
+        for word in TERM.findall(text):
+            words[word.lower()].add(i)
+    shares = defaultdict(float)
+    for own in holders.values():
+        for word, docs in words.items():
+            if len({texts[i] for i in own & docs}) >= min_texts and len(own) < len(texts):
+                shared = math.log(len(own & docs) * len(texts) / (len(docs) * len(own)))
+                shares[word] = max(shares[word], shared / math.log(len(texts) / len(own)))
+    return shares
+
+
+def test_terms_match_all_pairs(make_docs):
+    # Made-up names and addresses in random mixture, with copies.
+    rng = random.Random(3)
+    names = ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(40)]
+    texts = []
+    for _ in range(150):
+        some = rng.sample(range(40), rng.choice([0, 1, 2, 3]))
+        texts.append(" ".join(["the mail", *(names[i] for i in some), *(f"n{i // 2}@example.com" for i in some if rng.random() < 0.9), str(rng.random())]))
+    texts += texts[:20]
+    shares = plain_shares(texts)
+    expected = {w: "removed" if s >= 0.99 else "general" for w, s in shares.items() if s >= 0.9}
+    assert set(expected.values()) == {"removed", "general"}
+    found = {texts[r.key.id][t.start : t.end]: t.kind for r in find_private(make_docs(texts)).collect() for t in r.terms}
+    assert found == {w: kind for w, kind in expected.items() if w in names}
+
+
+def test_long_lists_of_addresses(spark, make_docs):
+    # A made-up directory in three versions: 36 million pairs a version if each were looked at.
+    name = lambda i: "".join(chr(97 + int(d)) for d in f"{i:05}")
+    page = " ".join(f"{name(i)} {i}@example.com" for i in range(6000))
+    texts = [f"{page} {i}" for i in range(3)] + ["the mail of that"] * 60
+    rows = {r.key.id: r for r in find_private(make_docs(texts)).collect()}
+    assert [len(rows[i].terms) for i in range(4)] == [6000, 6000, 6000, 0]
+    assert {t.kind for t in rows[0].terms} == {"removed"}
