@@ -18,6 +18,7 @@ from rollbook.sources.tables import (
     read_table,
     single_district,
     table_path,
+    temporary_tables,
     work_root,
     write_snapshot,
 )
@@ -38,6 +39,7 @@ __all__ = [
     "schema_of",
     "single_district",
     "table_path",
+    "temporary_tables",
     "work_root",
     "write_snapshot",
 ]

@@ -17,7 +17,9 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +28,10 @@ from pyspark.sql import functions as F
 from rollbook.sources.schemas import schema_of
 
 
+#: Folders named by :func:`new_location` since the innermost open :func:`temporary_tables`.
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary_tables", default=None)
+
+
 @dataclass(frozen=True)
 class Source:
     """A table stored in another format than Parquet.
@@ -116,7 +122,30 @@ def work_root(spark: SparkSession) -> str:
 def new_location(spark: SparkSession, label: str) -> str:
     """A fresh, never used folder under :func:`work_root` for one output."""
     stamp = dt.datetime.now(dt.UTC).strftime("%Y%m%dT%H%M%S")
-    return f"{work_root(spark)}/rollbook/{label}/{stamp}-{uuid.uuid4().hex[:12]}"
+    path = f"{work_root(spark)}/rollbook/{label}/{stamp}-{uuid.uuid4().hex[:12]}"
+    if (made := _temporary.get()) is not None:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that jobs write under :func:`work_root` within this block at its end.
+
+    Jobs leave such tables behind because their results are still read from them. Write a
+    result out, or collect it, before the block ends. Tables written to a given ``output``
+    stay, and so do those of other runs and of blocks further out. If the block fails, its
+    tables are removed too.
+    """
+    made: list[str] = []
+    outer = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for path in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def write_snapshot(df: DataFrame, path: str) -> DataFrame:
