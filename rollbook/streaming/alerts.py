@@ -8,9 +8,12 @@ or both. What a student's rows add up to never depends on the order in which the
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
+from io import BytesIO
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,19 +23,53 @@ from rollbook.sources.tables import Tables, new_location, read_stream
 from rollbook.streaming.changelog import read_parts, run_available, stream_options
 
 EVENTS = "person_id bigint, calendar_id int, version bigint, action string, day_no int, running_share double"
-STATE = "days array<int>, loaded array<bigint>, absences array<int>, day_no int, running_share double, version bigint"
+#: Both are compressed tables: the current days, and the last report and version of each student.
+STATE = "days binary, reports binary"
+STUDENT = ["person_id", "calendar_id"]
+#: Students share this many states, since a call and a state of its own for each take most of the time.
+GROUPS = 1024
 #: Absences are whole ten-thousandths of a day in the state; a missing one sorts below none.
 UNIT, MISSING = 10_000, -1
 
 
-def first_crossing(absences: dict[int, tuple[int, int]], threshold: Fraction, window: int) -> tuple[int, float] | None:
-    """Day and running share at which a student's absences first reach ``threshold``."""
-    total = 0
-    for n, day in enumerate(sorted(absences), start=1):
-        total += max(absences[day][1], 0)
-        if n >= window and total >= threshold * n * UNIT:
-            return day, total / UNIT / n
-    return None
+def packed(table: pd.DataFrame) -> bytes:
+    target = BytesIO()
+    table.reset_index(drop=True).to_feather(target, compression="zstd")
+    return target.getvalue()
+
+
+def current_days(deliveries: pd.DataFrame) -> pd.DataFrame:
+    """The latest delivery of each day, then the largest absence, in the order of students and days."""
+    ordered = deliveries.sort_values([*STUDENT, "day_no", "loaded", "absence"])
+    return ordered.drop_duplicates([*STUDENT, "day_no"], keep="last")
+
+
+def first_crossings(days: pd.DataFrame, threshold: Fraction, window: int) -> pd.DataFrame:
+    """Day and running share at which each student's absences first reach ``threshold``.
+
+    ``days`` is in the order of :func:`current_days`.
+    """
+    n = days.groupby(STUDENT, sort=False).cumcount().to_numpy() + 1
+    absences = days[STUDENT].assign(total=days["absence"].clip(lower=0).astype("int64"))
+    total = absences.groupby(STUDENT, sort=False)["total"].cumsum().to_numpy()
+    needed = np.array([math.ceil(threshold * k * UNIT) for k in range(1, n.max() + 1)])
+    crossed = (n >= window) & (total >= needed[n - 1])
+    found = days.loc[crossed, [*STUDENT, "day_no"]].assign(running_share=(total / UNIT / n)[crossed])
+    return found.drop_duplicates(STUDENT)
+
+
+def changed_reports(before: pd.DataFrame, now: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """The reports and versions after ``now`` was found, and the events that lead there from ``before``."""
+    both = before.merge(now, on=STUDENT, how="outer", suffixes=("_before", "")).fillna({"version": 0}).astype({"version": "int64"})
+    stood, stands = both["day_no_before"].notna(), both["day_no"].notna()
+    same = (both["day_no_before"] == both["day_no"]) & (both["running_share_before"] == both["running_share"])
+    withdrawn, reported = stood & ~same, stands & ~same
+    old = both[[*STUDENT, "version"]].assign(action="withdraw", day_no=both["day_no_before"], running_share=both["running_share_before"])
+    old["version"] += 1
+    both["version"] += withdrawn.astype("int64") + reported
+    columns = [*STUDENT, "version", "action", "day_no", "running_share"]
+    events = pd.concat([old.loc[withdrawn, columns], both.assign(action="report").loc[reported, columns]])
+    return both[[*STUDENT, "day_no", "running_share", "version"]], events.astype({"day_no": "int32"})
 
 
 def absence_alert_stream(
@@ -52,27 +89,27 @@ def absence_alert_stream(
     base = new_location(spark, "stream-alerts")
     limit = Fraction(str(threshold))
 
-    def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        days, loaded, absences, day_no, share, version = state.get if state.exists else ([], [], [], None, None, 0)
-        current = dict(zip(days, zip(loaded, absences, strict=True), strict=True))
-        for rows in batches:
-            for day, *delivery in rows[["day_no", "loaded", "absence"]].itertuples(index=False, name=None):
-                current[day] = max(tuple(delivery), current.get(day, (-(1 << 62), MISSING)))
-        before = None if day_no is None else (day_no, share)
-        now = first_crossing(current, limit, window)
-        events = []
-        if now != before:
-            events = [(action, *report) for action, report in (("withdraw", before), ("report", now)) if report]
-        state.update((list(current), [x for x, _ in current.values()], [x for _, x in current.values()], *(now or (None, None)), version + len(events)))
-        if events:
-            yield pd.DataFrame([(*key, version + i, *event) for i, event in enumerate(events, start=1)], columns=["person_id", "calendar_id", "version", "action", "day_no", "running_share"])
+    def follow(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = [batch[[*STUDENT, "day_no", "loaded", "absence"]] for batch in batches]
+        if state.exists:
+            days, reports = (pd.read_feather(BytesIO(table)) for table in state.get)
+            rows.append(days)
+        else:
+            reports = pd.DataFrame({"person_id": [], "calendar_id": [], "day_no": [], "running_share": [], "version": []})
+            reports = reports.astype({"person_id": "int64", "calendar_id": "int32"})
+        days = current_days(pd.concat(rows))
+        reports, events = changed_reports(reports, first_crossings(days, limit, window))
+        state.update((packed(days), packed(reports)))
+        if len(events):
+            yield events
 
     feed = read_stream(spark, tables, "daily_attendance", max_files_per_trigger)
     seconds = F.datediff(F.to_date("loaded_at"), F.lit("1970-01-01").cast("date")).cast("long") * 86_400 + F.hour("loaded_at") * 3_600 + F.minute("loaded_at") * 60
     micros = seconds * 1_000_000 + (F.expr("extract(SECOND FROM loaded_at)") * 1_000_000).cast("long")
     events = (
-        feed.select("person_id", "calendar_id", "day_no", micros.alias("loaded"), F.coalesce((F.col("absence") * UNIT).cast("int"), F.lit(MISSING)).alias("absence"))
-        .groupBy("person_id", "calendar_id")
+        feed.select(*STUDENT, "day_no", micros.alias("loaded"), F.coalesce((F.col("absence") * UNIT).cast("int"), F.lit(MISSING)).alias("absence"))
+        .withColumn("students", F.pmod(F.hash(*STUDENT), F.lit(GROUPS)))
+        .groupBy("students")
         .applyInPandasWithState(follow, EVENTS, STATE, "append", GroupStateTimeout.NoTimeout)
     )
     output = output or f"{base}/table"
@@ -81,5 +118,5 @@ def absence_alert_stream(
     if written is None:
         written = spark.createDataFrame([], EVENTS)
     latest = F.max_by(F.struct("action", "day_no", "running_share"), "version").alias("latest")
-    standing = written.groupBy("person_id", "calendar_id").agg(latest).where("latest.action = 'report'")
-    return standing.select("person_id", "calendar_id", "latest.day_no", "latest.running_share")
+    standing = written.groupBy(*STUDENT).agg(latest).where("latest.action = 'report'")
+    return standing.select(*STUDENT, "latest.day_no", "latest.running_share")
