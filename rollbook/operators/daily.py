@@ -154,7 +154,11 @@ def summary_daily_discrepancy(
     reconciled: DataFrame, daily: DataFrame, enrollment: DataFrame
 ) -> DataFrame:
     """The summary's primary absent days against the daily sum over current primary
-    enrollments, per (student number, person)."""
+    enrollments, per (student number, person).
+
+    The pairs enrolled are distinct, so an inner join finds the same rows as a semi-join,
+    which Spark would move before the aggregation of the feed.
+    """
     students = (
         reconciled.where(F.col("student_number").isNotNull() & F.col("primary_absent_days").isNotNull())
         .groupBy("student_number")
@@ -166,7 +170,7 @@ def summary_daily_discrepancy(
         daily.where(F.col("student_number").isNotNull())
         .groupBy("person_id", "calendar_id", text_key("student_number").alias("_sn"))
         .agg(F.sum("absence").alias("_absent"))
-        .join(enrolled, ["person_id", "calendar_id"], "left_semi")
+        .join(enrolled, ["person_id", "calendar_id"])
     )
     per_person = per_calendar.groupBy("_sn", "person_id").agg(
         F.coalesce(F.sum("_absent"), F.lit(0)).cast("decimal(19,4)").alias("daily_absent_days")
