@@ -133,14 +133,28 @@ def calendar_day_profile(daily: DataFrame) -> DataFrame:
 
 
 def daily_without_enrollment(daily: DataFrame, enrollment: DataFrame) -> DataFrame:
-    """(person, calendar) pairs of the feed with no enrollment row at all."""
-    pairs = daily.groupBy("person_id", "calendar_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.min("attendance_date").alias("first_date"),
-        F.max("attendance_date").alias("last_date"),
+    """(person, calendar) pairs of the feed with no enrollment row at all.
+
+    Enrollments join the feed's aggregation as marks. Spark would move an anti-join before
+    the aggregation, and then shuffle and sort every row of the feed.
+    """
+    pair = ["person_id", "calendar_id"]
+    marks = enrollment.dropna(subset=pair).select(
+        *pair, F.lit(None).cast("date").alias("attendance_date"), F.lit(True).alias("_enrolled")
+    )
+    return (
+        daily.select(*pair, "attendance_date", F.lit(False).alias("_enrolled"))
+        .unionByName(marks)
+        .groupBy(*pair)
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.min("attendance_date").alias("first_date"),
+            F.max("attendance_date").alias("last_date"),
+            F.max("_enrolled").alias("_enrolled"),
+        )
+        .where(~F.col("_enrolled"))
+        .drop("_enrolled")
     )
-    enrolled = enrollment.select("person_id", "calendar_id").distinct()
-    return pairs.join(enrolled, ["person_id", "calendar_id"], "left_anti")
 
 
 def enrollment_without_daily(enrollment: DataFrame, daily: DataFrame) -> DataFrame:

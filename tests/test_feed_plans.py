@@ -24,6 +24,6 @@ def steps_over_feed(df) -> list[str]:
     return found
 
 
-@pytest.mark.parametrize("name", ["summary_daily_discrepancy"])
+@pytest.mark.parametrize("name", ["daily_without_enrollment", "summary_daily_discrepancy"])
 def test_feed_is_reduced_before_it_is_joined(spark, name):
     assert steps_over_feed(getattr(jobs, name)(spark, tables_dir("sf0.001")))[0] == "Aggregate"
