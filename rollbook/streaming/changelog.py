@@ -3,10 +3,9 @@
 Each micro-batch writes the rows it changed into its own folder
 ``<table>/batch_id=<n>``, overwriting that folder if the batch is replayed after a
 failure, so a restart neither loses nor duplicates a batch. The current table is
-read by keeping, for each key, the row of the latest batch (or the row that wins a
-data-defined order, see :func:`merge_on_read`). Writing is proportional to the
-changed rows, never to the whole table, which keeps micro-batches cheap when the
-table is large.
+read by keeping, for each key, the row of the latest batch (or the row that wins an
+order defined by the data). Writing is proportional to the changed rows, never to the
+whole table, which keeps micro-batches cheap when the table is large.
 """
 
 from __future__ import annotations
@@ -54,21 +53,6 @@ def latest_rows(
     )
 
 
-def merge_on_read(
-    spark: SparkSession, table: str, keys: Sequence[str], order: Sequence[str],
-    columns: Sequence[str], schema: str,
-) -> DataFrame:
-    """Per key, the row greatest in ``order`` (then the other columns) over all parts."""
-    parts = read_parts(spark, table)
-    if parts is None:
-        return spark.createDataFrame([], schema)
-    rest = [c for c in columns if c not in keys and c not in order]
-    best = F.max(F.struct(*order, *rest)).alias("_row")
-    return parts.groupBy(*keys).agg(best).select(
-        *[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in columns]
-    )
-
-
 def run_available(query_builder: Callable[[], StreamingQuery]) -> None:
     """Start a query that processes everything available, and wait until it stops."""
     query = query_builder()

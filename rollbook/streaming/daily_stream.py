@@ -15,9 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.operators.daily import DAY_KEY, corrected_feed
 from rollbook.sources.schemas import DAILY_COLUMNS, TABLE_DDL
 from rollbook.sources.tables import Tables, new_location, read_stream
-from rollbook.streaming.changelog import latest_rows, merge_on_read, run_available, stream_options
+from rollbook.streaming.changelog import BATCH_COLUMN, latest_rows, read_parts, run_available, stream_options
 
 TOTALS_COLUMNS = ["person_id", "calendar_id", "school", "rows", "absent_total", "last_day"]
 TOTALS_DDL = (
@@ -29,7 +30,6 @@ SCHOOL_DAY_DDL = (
     "school string, attendance_date date, rows bigint, absent_rows bigint, "
     "absent_total decimal(19,4)"
 )
-DAY_KEY = ["person_id", "calendar_id", "day_no"]
 
 
 def _locations(spark: SparkSession, label: str, checkpoint: str | None, output: str | None):
@@ -93,15 +93,19 @@ def daily_correction_stream_merge(
     changelog part; the table is the per-key winner over all parts. The winner is
     defined by the data, not by arrival, so a row arriving after a newer one never
     replaces it, and no streaming state is needed.
+
+    Rows are shuffled before they are sorted, once for each batch, and again by the reader
+    only if there are several parts. Nothing is reduced before the shuffle: re-sends are
+    rare, and sorting each file's rows for that would spill most of them.
     """
     checkpoint, output = _locations(spark, "stream-corrected", checkpoint, output)
     feed = read_stream(spark, tables, "daily_attendance", max_files_per_trigger)
-    order = ["loaded_at", "absence"]
-    rest = [c for c in DAILY_COLUMNS if c not in (*DAY_KEY, *order)]
+
+    def current(rows: DataFrame) -> DataFrame:
+        return corrected_feed(rows.repartition(*DAY_KEY))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        best = batch.groupBy(*DAY_KEY).agg(F.max(F.struct(*order, *rest)).alias("_row"))
-        best.select(*DAY_KEY, "_row.*").write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        current(batch).write.mode("overwrite").parquet(f"{output}/{BATCH_COLUMN}={batch_id}")
 
     run_available(
         lambda: feed.writeStream.option("checkpointLocation", checkpoint)
@@ -109,4 +113,8 @@ def daily_correction_stream_merge(
         .trigger(availableNow=True)
         .start()
     )
-    return merge_on_read(spark, output, DAY_KEY, order, DAILY_COLUMNS, TABLE_DDL["daily_attendance"])
+    parts = read_parts(spark, output)
+    if parts is None:
+        return spark.createDataFrame([], TABLE_DDL["daily_attendance"])
+    several = parts.select(BATCH_COLUMN).distinct().count() > 1
+    return current(parts) if several else parts.select(*DAILY_COLUMNS)

@@ -51,6 +51,12 @@ def test_correction_merge_equals_batch(spark):
     assert_same_rows(out, duck_for(tables_dir("odd")), daily_sql.DAILY_CORRECTED_FEED)
 
 
+def test_correction_merge_of_one_batch_is_read_without_another_shuffle(spark):
+    out = daily_stream.daily_correction_stream_merge(spark, tables_dir("odd"))
+    assert "Exchange" not in out._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(out, duck_for(tables_dir("odd")), daily_sql.DAILY_CORRECTED_FEED)
+
+
 def test_restart_neither_loses_nor_double_counts(spark):
     full = split_feed(spark, 4, 4)
     live = tempfile.mkdtemp(prefix="live-")
