@@ -301,10 +301,14 @@ def restamped_letter_keys(
     run_ts: dt.datetime = DEFAULT_RUN_TS,
     run_ts2: dt.datetime | None = None,
 ) -> DataFrame:
-    """Rows a second refresh (default: one day later) writes again on its own output."""
+    """Rows a second refresh (default: one day later) writes again on its own output.
+
+    What the passes offer doesn't depend on the store, so both refreshes share it.
+    """
     second_ts = run_ts2 or run_ts + dt.timedelta(days=1)
-    first = refresh_plan.refresh_attendance_letters(spark, tables, run_ts)
-    second = refresh_plan.refresh_attendance_letters(spark, tables, second_ts, store=first)
+    offered = refresh_plan.pass_choices(RefreshInputs.load(spark, tables), new_location(spark, "restamped"))
+    first = refresh_plan.refresh_attendance_letters(spark, tables, run_ts, prepared=offered)
+    second = refresh_plan.refresh_attendance_letters(spark, tables, second_ts, store=first, prepared=offered)
     return refresh_plan.restamped_keys(first, second, second_ts)
 
 

@@ -68,6 +68,15 @@ REFRESH_IDS: tuple[int, ...] = tuple(
 PASSES = ("summary", "primary", "secondary")
 
 
+@dataclass(frozen=True)
+class PassChoices:
+    """What a pass offers: all its candidates, and its choices per key."""
+
+    name: str
+    candidates: DataFrame
+    choices: DataFrame
+
+
 @dataclass
 class RefreshInputs:
     """The tables one refresh reads, with their declared schemas."""
@@ -83,6 +92,8 @@ class RefreshInputs:
     daily_totals: DataFrame | None = None
     #: The reconciled summary, already written; ``summary`` is then not read.
     reconciled: DataFrame | None = None
+    #: :func:`pass_choices` already written, for several runs that differ only in store or time.
+    prepared: list[PassChoices] | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, tables: Tables, store: DataFrame | None = None) -> RefreshInputs:
@@ -213,6 +224,17 @@ def pass_candidates(
     ]
 
 
+def pass_choices(inputs: RefreshInputs, base: str, collation: str | None = None) -> list[PassChoices]:
+    """Candidates and choices of the three passes, written under ``base``; no store is read for them."""
+    made = []
+    for name, spec, make in pass_candidates(inputs, base, collation):
+        candidates = write_snapshot(make(), f"{base}/{name}-candidates")
+        # Written, because both the stored and the inserted rows are judged by them.
+        choices = candidate_choices(candidates, insert_only_ids(spec), collation)
+        made.append(PassChoices(name, candidates, write_snapshot(choices, f"{base}/{name}-choices")))
+    return made
+
+
 def pass_value_conflicts(spark: SparkSession, inputs: RefreshInputs) -> DataFrame:
     """Keys (person, attribute) for which the passes offer different values.
 
@@ -267,14 +289,9 @@ def refresh(
     spaces are ignored, case counts.
     """
     base = new_location(spark, label)
-    plan = pass_candidates(inputs, base, collation)
-    names = [name for name, _, _ in plan]
-    offered = [write_snapshot(make(), f"{base}/{name}-candidates") for name, _, make in plan]
-    # Written, because both the stored and the inserted rows are judged by them.
-    choices = [
-        write_snapshot(candidate_choices(c, insert_only_ids(spec), collation), f"{base}/{name}-choices")
-        for c, (name, spec, _) in zip(offered, plan)
-    ]
+    plan = inputs.prepared or pass_choices(inputs, base, collation)
+    names = [p.name for p in plan]
+    offered, choices = [p.candidates for p in plan], [p.choices for p in plan]
     stamp = ntz_literal(audit_stamp(run_ts))
 
     in_scope = F.col("attribute_id").isin(list(REFRESH_IDS))
@@ -296,7 +313,7 @@ def refresh(
         f"{base}/absent",
     )
     earlier: DataFrame | None = None
-    for k, (name, _, _) in enumerate(plan):
+    for k, name in enumerate(names):
         wanted = absent.where(F.col("_pass") == k)
         if earlier is not None:
             wanted = wanted.join(earlier, KEY, "left_anti")
@@ -363,10 +380,13 @@ def refresh_attendance_letters(
     output: str | None = None,
     store: DataFrame | None = None,
     collation: str | None = None,
+    prepared: list[PassChoices] | None = None,
 ) -> DataFrame:
     """The whole refresh; writes the new store to ``output`` (default: a new folder
-    under the checkpoint directory) and returns it read back from there."""
-    inputs = RefreshInputs.load(spark, tables, store)
+    under the checkpoint directory) and returns it read back from there.
+
+    ``prepared`` may pass the :func:`pass_choices` of the same tables and ``collation``."""
+    inputs = replace(RefreshInputs.load(spark, tables, store), prepared=prepared)
     run = refresh(spark, inputs, run_ts, collation=collation)
     return write_snapshot(run.store, output or new_location(spark, "store"))
 

@@ -99,3 +99,10 @@ def test_sync_reports_read_only_letter_rows_of_the_store(spark, name):
     stores = [part for part in plan.split("Scan parquet")[1:] if "custom_student.parquet" in part]
     assert stores and all("In(attribute_id, [" in part for part in stores)
     assert "attendance_summary.parquet" not in plan  # read once, when it was reconciled
+
+
+def test_two_refreshes_share_what_the_passes_offer(spark, monkeypatch):
+    calls, make = [], refresh.pass_candidates
+    monkeypatch.setattr(refresh, "pass_candidates", lambda *args: calls.append(args) or make(*args))
+    jobs.restamped_letter_keys(spark, tables_dir("sf0.001"))
+    assert len(calls) == 1
