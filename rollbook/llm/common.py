@@ -69,7 +69,7 @@ def hash_bitmap(hashes: DataFrame, bits: int = 1 << 25) -> np.ndarray:
         .mapInArrow(blocks, "block bigint, map binary")
     )
     bitmap = np.zeros(bits // 8, dtype=np.uint8)
-    for row in rows.toLocalIterator():
+    for row in rows.collect():
         start = row["block"] * block_bits // 8
         bitmap[start : start + block_bits // 8] |= np.frombuffer(row["map"], dtype=np.uint8)
     return bitmap
