@@ -82,11 +82,8 @@ def insert_only_ids(spec: Sequence[LetterAttribute]) -> list[int]:
     return [a.attribute_id for a in spec if a.insert_only]
 
 
-def unpivot_attributes(
-    wide: DataFrame, spec: Sequence[LetterAttribute], key: str = "student_number"
-) -> DataFrame:
-    """Wide rows to distinct (key, attribute_id, value) rows; NULL values are kept."""
-    entries = F.array(
+def _entries(spec: Sequence[LetterAttribute]) -> Column:
+    return F.array(
         *[
             F.struct(
                 F.lit(a.attribute_id).cast("int").alias("attribute_id"),
@@ -95,7 +92,13 @@ def unpivot_attributes(
             for a in spec
         ]
     )
-    return wide.select(F.col(key), F.inline(entries)).distinct()
+
+
+def unpivot_attributes(
+    wide: DataFrame, spec: Sequence[LetterAttribute], key: str = "student_number"
+) -> DataFrame:
+    """Wide rows to distinct (key, attribute_id, value) rows; NULL values are kept."""
+    return wide.select(F.col(key), F.inline(_entries(spec))).distinct()
 
 
 def summary_attributes(
@@ -145,3 +148,22 @@ def resolve_person(attrs: DataFrame, person: DataFrame, identity: DataFrame) ->
         "attribute_id",
         "value",
     )
+
+
+def offered_values(
+    wide: DataFrame, spec: Sequence[LetterAttribute], person: DataFrame, identity: DataFrame
+) -> DataFrame:
+    """Distinct (person_id, identity_person_id, attribute_id, value) that wide rows offer.
+
+    These are the values of :func:`resolve_person` without numbers and names. Wide rows are
+    shuffled by student before they are unpivoted, so the many attribute rows stay in place.
+    """
+    keyed = wide.where(F.col("student_number").isNotNull()).withColumn("_sn", text_key("student_number"))
+    persons = current_persons(person, identity).select("_sn", F.struct("person_id", "identity_person_id").alias("_who"))
+    return (
+        keyed.join(persons, "_sn")
+        .repartition("_sn")
+        .select("_sn", "_who", F.inline(_entries(spec)))
+        .distinct()
+        .select("_who.*", "attribute_id", "value")
+    )

@@ -133,8 +133,13 @@ def clean_store(
     identity: DataFrame,
     screen: str = LETTER_SCREEN,
     collation: str | None = None,
+    ghosts: DataFrame | None = None,
 ) -> DataFrame:
-    """Remove ghosted duplicates and in-scope NULL values, both judged on ``store``."""
+    """Remove ghosted duplicates and in-scope NULL values, both judged on ``store``.
+
+    ``ghosts`` may pass :func:`ghost_ids` already written.
+    """
     ids = scope_ids(catalog, screen)
-    ghosts = ghost_ids(duplicate_details(store, catalog, person, identity, screen, ids), collation)
+    if ghosts is None:
+        ghosts = ghost_ids(duplicate_details(store, catalog, person, identity, screen, ids), collation)
     return purge_null_values(remove_rows(store, ghosts), catalog, screen, ids)

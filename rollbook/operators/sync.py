@@ -28,7 +28,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.formats import audit_stamp
@@ -45,23 +45,23 @@ def candidate_choices(
 ) -> DataFrame:
     """Per (person_id, attribute_id): the greatest candidate value ``_top`` and the
     greatest one that differs from it ``_runner_up`` (trailing spaces ignored), plus
-    the names of the person's current identity."""
+    the names of the person's current identity if the candidates have them.
+
+    Candidates are shuffled once, by key, for both values."""
     usable = candidates.where(F.col("value").isNotNull())
     if insert_only:
         usable = usable.where(~F.col("attribute_id").isin(list(insert_only)))
-    top = usable.groupBy(*KEY).agg(
-        F.max("value").alias("_top"),
-        F.max("last_name").alias("_last_name"),
-        F.max("first_name").alias("_first_name"),
-    )
-    runner_up = (
-        usable.select(*KEY, "value")
-        .join(top.select(*KEY, "_top"), KEY)
-        .where(text_key("value", collation) != text_key("_top", collation))
+    names = [c for c in ("last_name", "first_name") if c in candidates.columns]
+    differs = text_key("value", collation) != text_key("_top", collation)
+    return (
+        usable.select(*KEY, "value", *names, F.max("value").over(Window.partitionBy(*KEY)).alias("_top"))
         .groupBy(*KEY)
-        .agg(F.max("value").alias("_runner_up"))
+        .agg(
+            F.max("_top").alias("_top"),
+            *(F.max(c).alias(f"_{c}") for c in names),
+            F.max(F.when(differs, F.col("value"))).alias("_runner_up"),
+        )
     )
-    return top.join(runner_up, KEY, "left")
 
 
 def chosen_value(

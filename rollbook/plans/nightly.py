@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.backfill import daily_student_totals
-from rollbook.operators.hygiene import clean_store, scope_ids
+from rollbook.operators.hygiene import clean_store, duplicate_details, ghost_ids, scope_ids
 from rollbook.operators.ids import next_id
 from rollbook.operators.store_reports import LETTER_COLUMNS, letter_values_wide
 from rollbook.operators.sync import KEY
@@ -22,17 +23,22 @@ ANY_CASE = "UTF8_LCASE_RTRIM"
 
 def clean_and_refresh(
     spark: SparkSession, inputs: RefreshInputs, catalog: DataFrame, run_ts: dt.datetime, base: str,
-    collation: str | None = None,
+    collation: str | None = None, details: DataFrame | None = None,
 ) -> tuple[DataFrame, int]:
-    """The store after clean-up and refresh, and the lowest id of the rows the refresh added.
+    """The store after clean-up and refresh, unwritten, and the lowest id of the rows the refresh added.
 
-    Both steps write a snapshot of their own under ``base``; ``inputs.store`` stays as it is.
+    The cleaned store is the snapshot ``cleaned`` under ``base``; ``inputs.store`` stays as it
+    is. ``details`` may pass its :func:`duplicate_details` already written.
     """
+    if details is None:
+        details = duplicate_details(inputs.store, catalog, inputs.person, inputs.identity)
+    # Written, because Spark then knows how few they are and need not shuffle the store.
+    ghosts = write_snapshot(ghost_ids(details, collation), f"{base}/ghosts")
     cleaned = write_snapshot(
-        clean_store(inputs.store, catalog, inputs.person, inputs.identity, collation=collation), f"{base}/cleaned"
+        clean_store(inputs.store, catalog, inputs.person, inputs.identity, collation=collation, ghosts=ghosts), f"{base}/cleaned"
     )
-    run = refresh(spark, RefreshInputs(**vars(inputs) | {"store": cleaned}), run_ts, collation=collation)
-    return write_snapshot(run.store, f"{base}/store"), next_id(cleaned, "custom_id")
+    run = refresh(spark, replace(inputs, store=cleaned), run_ts, collation=collation)
+    return run.store, next_id(cleaned, "custom_id")
 
 
 def letters_to_print(
@@ -74,8 +80,9 @@ def nightly_letter_run(
     """
     inputs = RefreshInputs.load(spark, tables)
     catalog = read_table(spark, tables, "attribute_catalog")
-    store, first_new_id = clean_and_refresh(spark, inputs, catalog, run_ts, output or new_location(spark, "nightly"))
-    return letters_to_print(inputs.store, store, first_new_id, inputs.person, inputs.identity)
+    base = output or new_location(spark, "nightly")
+    store, first_new_id = clean_and_refresh(spark, inputs, catalog, run_ts, base)
+    return letters_to_print(inputs.store, write_snapshot(store, f"{base}/store"), first_new_id, inputs.person, inputs.identity)
 
 
 def case_comparison_impact(spark: SparkSession, tables: Tables, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
@@ -84,6 +91,9 @@ def case_comparison_impact(spark: SparkSession, tables: Tables, run_ts: dt.datet
     The night's run is done twice on the same store, with and without case in every
     comparison of attribute names, stored values and school names. One row per (person,
     attribute) whose distinct non-NULL values, without trailing spaces, differ.
+
+    Both runs share the daily totals and the duplicated rows. Only attributes that a run can
+    change are carried along, without stamps and districts, which are not compared.
     """
     inputs = RefreshInputs.load(spark, tables)
     base = new_location(spark, "case-comparison")
@@ -91,10 +101,13 @@ def case_comparison_impact(spark: SparkSession, tables: Tables, run_ts: dt.datet
     catalog = read_table(spark, tables, "attribute_catalog")
     # No other attribute is ever written or removed.
     touched = F.col("attribute_id").isin(sorted({*scope_ids(catalog), *REFRESH_IDS}))
+    blank = {name: F.lit(None).cast(inputs.store.schema[name].dataType) for name in ("updated_at", "district_id")}
+    inputs.store = inputs.store.where(touched).withColumns(blank)
+    details = write_snapshot(duplicate_details(inputs.store, catalog, inputs.person, inputs.identity), f"{base}/duplicates")
     rows = None
     for name, collation in (("case_sensitive_values", None), ("case_insensitive_values", ANY_CASE)):
-        store, _ = clean_and_refresh(spark, inputs, catalog, run_ts, f"{base}/{name}", collation)
-        found = store.where(touched & F.col("value").isNotNull()).select(*KEY, F.rtrim("value").alias("value"), F.lit(name).alias("run"))
+        store, _ = clean_and_refresh(spark, inputs, catalog, run_ts, f"{base}/{name}", collation, details)
+        found = store.where(F.col("value").isNotNull()).select(*KEY, F.rtrim("value").alias("value"), F.lit(name).alias("run"))
         rows = found if rows is None else rows.union(found)
     values = lambda run: F.sort_array(F.collect_set(F.when(F.col("run") == run, F.col("value")))).alias(run)
     return (

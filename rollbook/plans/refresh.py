@@ -38,6 +38,7 @@ from rollbook.operators.attributes import (
     SUMMARY_LETTER,
     LetterAttribute,
     insert_only_ids,
+    offered_values,
     resolve_person,
     summary_attributes,
     unpivot_attributes,
@@ -214,11 +215,11 @@ def pass_candidates(
     reconciled, totals = written_once(inputs, base, collation)
     return [
         ("summary", SUMMARY_LETTER,
-         lambda: summary_candidates(reconciled, inputs.person, inputs.identity)),
-        ("primary", PRIMARY_BACKFILL, lambda: backfill_candidates(
+         lambda: offered_values(reconciled, SUMMARY_LETTER, inputs.person, inputs.identity)),
+        ("primary", PRIMARY_BACKFILL, lambda: offered_values(
             backfill_primary(inputs.daily, reconciled, inputs.enrollment, totals),
             PRIMARY_BACKFILL, inputs.person, inputs.identity)),
-        ("secondary", SECONDARY_BACKFILL, lambda: backfill_candidates(
+        ("secondary", SECONDARY_BACKFILL, lambda: offered_values(
             backfill_secondary(inputs.daily, reconciled, inputs.enrollment, totals),
             SECONDARY_BACKFILL, inputs.person, inputs.identity)),
     ]
@@ -416,6 +417,7 @@ def backfill_preview(run: RefreshRun, person: DataFrame, identity: DataFrame) ->
     inserts = (
         run.offers.where(backfills)
         .join(owners, "person_id")
+        .join(names, "identity_id")
         .groupBy("pass", F.col("identity_person_id").alias("person_id"), "attribute_id", F.col("value").alias("new_value"))
         .agg(F.min(F.struct("identity_id", "last_name", "first_name")).alias("_names"))
         .select(

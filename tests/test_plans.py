@@ -8,7 +8,7 @@ import io
 
 import pytest
 
-from rollbook.operators import backfill, hygiene, reconcile, sync
+from rollbook.operators import attributes, backfill, hygiene, reconcile, sync
 from rollbook.plans import jobs, refresh
 from rollbook.sources.tables import read_table
 from tests.conftest import tables_dir
@@ -106,3 +106,24 @@ def test_two_refreshes_share_what_the_passes_offer(spark, monkeypatch):
     monkeypatch.setattr(refresh, "pass_candidates", lambda *args: calls.append(args) or make(*args))
     jobs.restamped_letter_keys(spark, tables_dir("sf0.001"))
     assert len(calls) == 1
+
+
+def test_choices_shuffle_their_candidates_once(spark):
+    rows = [(1, 5, "a"), (1, 5, "b"), (1, 5, "B"), (1, 5, "b "), (2, 5, "c"), (2, 5, None), (3, 5, None), (4, 5, "d"), (4, 5, "D")]
+    offered = spark.createDataFrame(rows, "person_id long, attribute_id int, value string")
+    # Ignoring trailing spaces "b " is "b"; ignoring case too, it is also "B".
+    for collation, other in ((None, {1: "a", 2: None, 4: "D"}), ("UTF8_LCASE_RTRIM", {1: "a", 2: None, 4: None})):
+        choices = sync.candidate_choices(offered, collation=collation)
+        assert plan_of(choices).count("Arguments: hashpartitioning") == 1
+        got = {r["person_id"]: (r["_top"], r["_runner_up"]) for r in choices.collect()}
+        assert got == {1: ("b ", other[1]), 2: ("c", other[2]), 4: ("d", other[4])}
+
+
+def test_offered_values_are_not_shuffled_once_unpivoted(spark):
+    inputs = refresh.RefreshInputs.load(spark, tables_dir("sf0.001"))
+    spec = attributes.SUMMARY_LETTER
+    offered = attributes.offered_values(inputs.summary, spec, inputs.person, inputs.identity)
+    assert "Exchange" not in plan_of(offered).partition("Generate")[0]
+    resolved = attributes.resolve_person(attributes.summary_attributes(inputs.summary), inputs.person, inputs.identity)
+    same = resolved.select(*offered.columns)
+    assert offered.exceptAll(same).count() == same.exceptAll(offered).count() == 0
